@@ -6,6 +6,11 @@ range-partitions the rows on the sort key, sorts each partition, counts the
 rows of every partition, and adds to each row's position the number of rows in
 all earlier partitions.  The table of partition sizes has one row per
 partition, so it is small by construction and is broadcast.
+
+The numbered rows are checkpointed to the session's shared checkpoint folder
+before the sizes are counted: range boundaries come from a sample of the
+input, and without the checkpoint a recomputed input (a lost executor, or the
+second branch of the plan) could be cut at different boundaries.
 """
 
 from __future__ import annotations
@@ -15,6 +20,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwise.session import ensure_checkpoint_dir
+
 
 def sequential_ids(
     df: DataFrame,
@@ -38,6 +45,8 @@ def sequential_ids(
             F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33),
         )
     )
+    ensure_checkpoint_dir(spark)
+    ordered = ordered.checkpoint(eager=True)
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",
