@@ -361,3 +361,97 @@ def referential_integrity_report(spark: SparkSession, tables_dir: str) -> DataFr
 def duplicate_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = RawTables(spark, tables_dir)
     return quality.duplicate_row_report({n: r.get(n) for n in RAW_TABLES})
+
+
+# -- build, export and load --------------------------------------------------
+
+
+def build_inventory_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate, allocate, run the ledger, counts and shipments; write the ten output tables."""
+    from shelfwise.plans.build import build_inventory_tables as build
+
+    return build(spark, tables_dir, table_location(spark, "build"))
+
+
+def _built(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    from shelfwise.plans.build import built_tables
+
+    build_inventory_tables(spark, tables_dir)
+    return built_tables(spark, table_location(spark, "build"))
+
+
+def export_tables_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build, then write each output table as one headed CSV folder."""
+    from shelfwise.plans.csv_io import export_csv
+
+    return export_csv(_built(spark, tables_dir), table_location(spark, "csv"))
+
+
+def load_csv_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the build as CSV, then full-refresh load the folder into namespace ``raw``."""
+    from shelfwise.plans.csv_io import load_csv_directory as load
+
+    export_tables_csv(spark, tables_dir)
+    return load(spark, table_location(spark, "csv"), table_location(spark, "warehouse"), "raw")
+
+
+def csv_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column types inferred when reading the exported CSV files back."""
+    from shelfwise.plans.csv_io import infer_csv_schema
+
+    export_tables_csv(spark, tables_dir)
+    return infer_csv_schema(spark, table_location(spark, "csv"))
+
+
+JDBC_URL_CONF = "spark.shelfwise.jdbcUrl"
+JDBC_DRIVER_CONF = "spark.shelfwise.jdbcDriver"
+EMBEDDED_DERBY_URL = "jdbc:derby:memory:shelfwise;create=true"
+EMBEDDED_DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+
+
+def load_tables_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build, then replace the ten tables in schema ``raw`` of the database named by the session.
+
+    The URL comes from ``spark.shelfwise.jdbcUrl``; without it the tables go to
+    an embedded in-memory Derby database inside the Spark driver, which only
+    that process can see.
+    """
+    from shelfwise.plans.jdbc import _connect, connection_properties, load_tables_jdbc as load
+
+    url = spark.conf.get(JDBC_URL_CONF, None)
+    driver = spark.conf.get(JDBC_DRIVER_CONF, None)
+    if not url:
+        url, driver = EMBEDDED_DERBY_URL, EMBEDDED_DERBY_DRIVER
+        conn = _connect(spark, url, connection_properties(driver))
+        try:
+            rs = conn.getMetaData().getSchemas()
+            have = set()
+            while rs.next():
+                have.add(rs.getString(1).upper())
+            if "RAW" not in have:
+                conn.createStatement().executeUpdate("CREATE SCHEMA raw")
+        finally:
+            conn.close()
+    return load(spark, _built(spark, tables_dir), url, "raw", driver)
+
+
+def publish_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging and intermediate views and mart tables, each layer in its own namespace."""
+    from shelfwise.plans.layers import publish_layers as publish
+
+    m = _model(spark, tables_dir)
+    marts = {
+        "fill_rate_by_key": measures.fill_rate_by_key(m.allocated, H),
+        "supplier_scorecard": purchasing.supplier_scorecard(m.receipt_performance, m.raw.suppliers),
+        "carrier_scorecard": logistics.carrier_scorecard(m.shipments_with_plan, m.raw.carriers),
+        "monthly_kpi_mart": measures.monthly_kpi_mart(m.allocated, m.receipt_performance, m.shipments, m.raw.physical_counts, H),
+        "warehouse_flow_summary": measures.warehouse_flow_summary(m.ledger),
+    }
+    return publish(spark, tables_dir, marts, table_location(spark, "warehouse"))
+
+
+def generate_and_load_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the tables, then (only if the build succeeded) export them as CSV and load them."""
+    from shelfwise.plans.pipeline import build_then_load
+
+    return build_then_load(spark, tables_dir, table_location(spark, "run"))

@@ -195,7 +195,7 @@ def daily_positions(
         "*",
         R.alias("_R"),
         D.alias("_D"),
-        F.max("s0").over(Window.partitionBy(*KEY)).alias("opening_stock"),
+        F.col("s0").alias("opening_stock"),
     ).withColumn("_gap", F.col("_D") - F.greatest(F.col("opening_stock") + F.col("_R"), F.lit(0)))
     staged = staged.withColumn("_L", F.greatest(F.max("_gap").over(run), F.lit(0)))
     lost_today = F.col("_L") - F.lag("_L", 1, 0).over(w)
