@@ -455,3 +455,28 @@ def generate_and_load_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     from shelfwise.plans.pipeline import build_then_load
 
     return build_then_load(spark, tables_dir, table_location(spark, "run"))
+
+
+# -- streaming ---------------------------------------------------------------
+
+
+def stream_order_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream order lines into a clean table once per order id, quarantining bad lines."""
+    from shelfwise.streaming.orders import order_intake
+
+    clean, _ = order_intake(spark, tables_dir, table_location(spark, "streams", "order_intake"))
+    return clean
+
+
+def stream_daily_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested units per stock key and order day, kept current as lines stream in."""
+    from shelfwise.streaming.orders import daily_demand_stream
+
+    return daily_demand_stream(spark, tables_dir, table_location(spark, "streams", "daily_demand"))
+
+
+def stream_stock_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill of each valid order decided when it arrives, first come first served by arrival."""
+    from shelfwise.streaming.orders import allocation_stream
+
+    return allocation_stream(spark, tables_dir, table_location(spark, "streams", "stock_allocation"), H)
