@@ -480,3 +480,13 @@ def stream_stock_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
     from shelfwise.streaming.orders import allocation_stream
 
     return allocation_stream(spark, tables_dir, table_location(spark, "streams", "stock_allocation"), H)
+
+
+# -- incremental runs --------------------------------------------------------
+
+
+def incremental_stock_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger built month by month, resuming after the last finished month."""
+    from shelfwise.plans.incremental import incremental_stock_ledger as run
+
+    return run(spark, tables_dir, table_location(spark, "incremental", "stock_ledger"), H)
