@@ -490,3 +490,33 @@ def incremental_stock_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     from shelfwise.plans.incremental import incremental_stock_ledger as run
 
     return run(spark, tables_dir, table_location(spark, "incremental", "stock_ledger"), H)
+
+
+# -- models and planning -----------------------------------------------------
+
+
+LATENESS_CUTOFF = __import__("datetime").date(2026, 10, 1)
+
+
+def po_lateness_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late-arrival probability of POs promised from October 2026, learned from earlier receipts."""
+    from shelfwise.operators.lateness import train_and_score
+
+    m = _model(spark, tables_dir)
+    return train_and_score(m.valid_pos, m.raw.suppliers, LATENESS_CUTOFF, table_location(spark, "models", "po_lateness"))
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily requested units per stock key for the four weeks after the horizon."""
+    from shelfwise.operators.planning import demand_forecast as forecast
+
+    m = _model(spark, tables_dir)
+    return forecast(m.valid_orders, m.keys, H.end)
+
+
+def reorder_feedback_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily ledger with reorder points that place new POs as the year runs."""
+    from shelfwise.operators.planning import reorder_feedback_ledger as run
+
+    m = _model(spark, tables_dir)
+    return run(m.positions, m.policy, m.raw.products, m.raw.suppliers)
