@@ -318,7 +318,7 @@ def monthly_kpi_mart(
     otif = (
         performance.filter(F.col("received_date").isNotNull())
         .groupBy(month_start("promised_date").alias("month"))
-        .agg(F.avg(F.col("otif").cast("double")).alias("po_otif_rate"))
+        .agg(safe_ratio(F.count_if(F.coalesce("otif", F.lit(False))), F.count(F.lit(1))).alias("po_otif_rate"))
     )
     ship = shipments.groupBy(month_start("promised_delivery_date").alias("month")).agg(
         F.avg((F.col("actual_delivery_date") <= F.col("promised_delivery_date")).cast("double")).alias(

@@ -32,15 +32,23 @@ def receipt_performance(valid_pos: DataFrame) -> DataFrame:
     )
 
 
+def received_share(flag: str) -> F.Column:
+    """Share of received POs whose flag is true (an unknown flag counts as not true)."""
+    rec = F.col("received_date").isNotNull()
+    return safe_ratio(F.count_if(rec & F.coalesce(F.col(flag), F.lit(False))), F.count_if(rec))
+
+
+def _received_shares() -> list[F.Column]:
+    return [received_share(f).alias(f"{f}_rate") for f in ("on_time", "in_full", "otif")]
+
+
 def supplier_scorecard(performance: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Measured on-time, in-full and OTIF rates per supplier beside the declared values."""
     rec = F.col("received_date").isNotNull()
     agg = performance.filter(F.col("supplier_id").isNotNull()).groupBy("supplier_id").agg(
         F.count(F.lit(1)).alias("po_count"),
         F.count_if(rec).alias("received_count"),
-        F.avg(F.col("on_time").cast("double")).alias("on_time_rate"),
-        F.avg(F.col("in_full").cast("double")).alias("in_full_rate"),
-        F.avg(F.col("otif").cast("double")).alias("otif_rate"),
+        *_received_shares(),
         F.avg("lead_time_days").alias("mean_lead_time_days"),
         F.avg("delay_days").alias("mean_delay_days"),
     )
@@ -69,9 +77,7 @@ def po_otif_by_month(performance: DataFrame) -> DataFrame:
         .groupBy("warehouse_id", month_start("promised_date").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("received_count"),
-            F.avg(F.col("on_time").cast("double")).alias("on_time_rate"),
-            F.avg(F.col("in_full").cast("double")).alias("in_full_rate"),
-            F.avg(F.col("otif").cast("double")).alias("otif_rate"),
+            *_received_shares(),
             F.sum(F.when(~F.col("on_time"), F.col("ordered_qty")).otherwise(0)).cast("long").alias("late_units"),
             F.sum(F.greatest(F.col("short_qty"), F.lit(0))).cast("long").alias("short_units"),
         )

@@ -10,7 +10,7 @@ from tests.compare import assert_same, duck_rows, duck_tables, spark_rows
 SQL = oracle_queries()
 
 
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_job_matches_reference_sql(spark, data_root, scale, name):
     tables_dir = f"{data_root}/{scale}"
