@@ -520,3 +520,8 @@ def reorder_feedback_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     m = _model(spark, tables_dir)
     return run(m.positions, m.policy, m.raw.products, m.raw.suppliers)
+
+
+def unshipped_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filled orders that did not become a shipment, with the reason."""
+    return logistics.unshipped_orders(_model(spark, tables_dir).shipment_candidates)
