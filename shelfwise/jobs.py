@@ -24,6 +24,8 @@ KEY = ["sku_id", "warehouse_id"]
 
 
 def _model(spark: SparkSession, tables_dir: str, **kw) -> InventoryModel:
+    """The model of one job; its validated inputs are cached (memory, then disk) for its branches."""
+    kw.setdefault("persist_inputs", True)
     return InventoryModel(spark, tables_dir, H, **kw)
 
 
@@ -199,11 +201,11 @@ def shipment_distance_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def carrier_delay_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logistics.carrier_delay_distribution(_model(spark, tables_dir).shipments)
+    return logistics.carrier_delay_distribution(_model(spark, tables_dir).shipments_with_plan)
 
 
 def approx_delivery_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logistics.delivery_delay_quantiles(_model(spark, tables_dir).shipments)
+    return logistics.delivery_delay_quantiles(_model(spark, tables_dir).shipments_with_plan)
 
 
 def replenishment_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,7 +275,7 @@ def warehouse_flow_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_kpi_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline measures per month, written as a mart table."""
     m = _model(spark, tables_dir)
-    mart = measures.monthly_kpi_mart(m.allocated, m.receipt_performance, m.shipments, m.raw.physical_counts, H)
+    mart = measures.monthly_kpi_mart(m.allocated, m.receipt_performance, m.shipments_with_plan, m.raw.physical_counts, H)
     return write_table(mart, table_location(spark, "marts", "monthly_kpi_mart"))
 
 
@@ -444,7 +446,7 @@ def publish_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
         "fill_rate_by_key": measures.fill_rate_by_key(m.allocated, H),
         "supplier_scorecard": purchasing.supplier_scorecard(m.receipt_performance, m.raw.suppliers),
         "carrier_scorecard": logistics.carrier_scorecard(m.shipments_with_plan, m.raw.carriers),
-        "monthly_kpi_mart": measures.monthly_kpi_mart(m.allocated, m.receipt_performance, m.shipments, m.raw.physical_counts, H),
+        "monthly_kpi_mart": measures.monthly_kpi_mart(m.allocated, m.receipt_performance, m.shipments_with_plan, m.raw.physical_counts, H),
         "warehouse_flow_summary": measures.warehouse_flow_summary(m.ledger),
     }
     return publish(spark, tables_dir, marts, table_location(spark, "warehouse"))

@@ -27,7 +27,7 @@ PRIOR_WEIGHT = 20.0
 
 
 def labelled_receipts(valid_pos: DataFrame, suppliers: DataFrame) -> DataFrame:
-    sup = suppliers.select("supplier_id", "reliability_score").dropDuplicates(["supplier_id"])
+    sup = suppliers.select("supplier_id", "reliability_score")
     return (
         valid_pos.filter(F.col("received_date").isNotNull())
         .join(sup, "supplier_id", "left")

@@ -17,7 +17,7 @@ MIN_DELAY_FACTOR = 0.5
 
 def _dispatch_plans(dispatches: DataFrame, carriers: DataFrame) -> DataFrame:
     """One plan per order (repeats are copies) with whether its carrier exists."""
-    known = carriers.select("carrier_id", F.lit(True).alias("_carrier_known")).dropDuplicates(["carrier_id"])
+    known = carriers.select("carrier_id", F.lit(True).alias("_carrier_known"))
     return dispatches.dropDuplicates(["order_id"]).join(known, "carrier_id", "left")
 
 
@@ -44,10 +44,14 @@ def delivery_date(promised: str, base_delay: str, early: str, distance: str) ->
     )
 
 
-def build_shipments(candidates: DataFrame, keep_plan: bool = False) -> DataFrame:
-    """One shipment per shippable filled order, ``shipment_id`` 1..n in (order_date, order_id) order."""
+def shipment_rows(candidates: DataFrame) -> DataFrame:
+    """Shippable filled orders with ship and delivery dates, not yet numbered.
+
+    Carries the unrounded distance (``raw_distance_km``) and the planned delay
+    for the carrier measures, which need no shipment ids.
+    """
     ok = candidates.filter(F.col("unshipped_reason").isNull())
-    shaped = ok.select(
+    return ok.select(
         "order_id",
         "order_date",
         "carrier_id",
@@ -62,12 +66,18 @@ def build_shipments(candidates: DataFrame, keep_plan: bool = False) -> DataFrame
         F.col("distance_km").alias("raw_distance_km"),
         "base_delay_days",
     )
-    numbered = sequential_ids(shaped, ["order_date", "order_id"], "shipment_id")
-    cols = [
-        "shipment_id", "order_id", "carrier_id", "warehouse_id", "store_id", "ship_date",
-        "promised_delivery_date", "actual_delivery_date", "distance_km",
-    ]
-    return numbered.select(*cols, *(["raw_distance_km", "base_delay_days"] if keep_plan else []))
+
+
+SHIPMENT_COLUMNS = [
+    "shipment_id", "order_id", "carrier_id", "warehouse_id", "store_id", "ship_date",
+    "promised_delivery_date", "actual_delivery_date", "distance_km",
+]
+
+
+def build_shipments(candidates: DataFrame) -> DataFrame:
+    """One shipment per shippable filled order, ``shipment_id`` 1..n in (order_date, order_id) order."""
+    numbered = sequential_ids(shipment_rows(candidates), ["order_date", "order_id"], "shipment_id")
+    return numbered.select(*SHIPMENT_COLUMNS)
 
 
 def unshipped_orders(candidates: DataFrame) -> DataFrame:
@@ -171,7 +181,7 @@ def replenishment_calendar(
     n = orders_per_year
     lead = F.col("promised_lead_time_days")
     span = F.lit((horizon.end - horizon.start).days) - lead - F.lit(end_margin_days)
-    sup = suppliers.select("supplier_id", "promised_lead_time_days").dropDuplicates(["supplier_id"])
+    sup = suppliers.select("supplier_id", "promised_lead_time_days")
     base = products.select("sku_id", "supplier_id").join(sup, "supplier_id").withColumn(
         "slot", F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     )

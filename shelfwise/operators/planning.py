@@ -97,7 +97,7 @@ def reorder_feedback_ledger(
     volume, because demand and receipts arrive pre-aggregated per day.
     """
     lead = products.select("sku_id", "supplier_id").join(
-        suppliers.select("supplier_id", "promised_lead_time_days").dropDuplicates(["supplier_id"]), "supplier_id", "left"
+        suppliers.select("supplier_id", "promised_lead_time_days"), "supplier_id", "left"
     ).select("sku_id", F.coalesce("promised_lead_time_days", F.lit(default_lead_days)).cast("int").alias("lead_days"))
     daily = (
         positions.select(*KEY, "snapshot_date", "opening_stock", "received_qty", "requested_qty", "in_transit_qty")

@@ -105,7 +105,7 @@ def open_purchase_orders(valid_pos: DataFrame, horizon: Horizon) -> DataFrame:
 
 def purchase_spend_by_month(valid_pos: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Ordered units and spend at unit cost per supplier region and order month."""
-    sup = suppliers.select("supplier_id", F.trim("region").alias("_region")).dropDuplicates(["supplier_id"])
+    sup = suppliers.select("supplier_id", F.trim("region").alias("_region"))
     cost = products.select("sku_id", "unit_cost")
     return (
         valid_pos.join(sup, "supplier_id", "left")
@@ -121,7 +121,7 @@ def purchase_spend_by_month(valid_pos: DataFrame, products: DataFrame, suppliers
 
 
 def _supplier_leads(valid_pos: DataFrame, suppliers: DataFrame) -> DataFrame:
-    known = suppliers.select("supplier_id", "promised_lead_time_days").dropDuplicates(["supplier_id"])
+    known = suppliers.select("supplier_id", "promised_lead_time_days")
     return (
         valid_pos.filter(F.col("received_date").isNotNull())
         .join(known, "supplier_id")

@@ -1,6 +1,9 @@
 """Checks on raw order and purchase-order rows.
 
 Every distinct row gets a status: the first check it fails, or ``valid``.
+Master tables (products, stores, warehouses) have unique ids, so lookups
+against them are plain left joins that Spark may broadcast after checking
+their size.
 Valid rows feed the ledger; the rest go to a quarantine table with their
 status, so that no input row is silently dropped.  Exact repeats collapse to
 one row; rows that share an id are promised to be copies, so de-duplication is
@@ -18,10 +21,9 @@ PO_STATUSES = ("bad_qty", "unknown_sku", "unknown_warehouse", "received_before_o
 
 def store_locations(stores: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Stores with their warehouse, and whether that warehouse exists."""
-    wh = warehouses.select("warehouse_id", F.lit(True).alias("_wh_known")).dropDuplicates(["warehouse_id"])
+    wh = warehouses.select("warehouse_id", F.lit(True).alias("_wh_known"))
     return (
         stores.select("store_id", F.col("warehouse_id").alias("store_warehouse_id"), F.col("region").alias("store_region"))
-        .dropDuplicates(["store_id"])
         .join(wh, F.col("store_warehouse_id") == wh.warehouse_id, "left")
         .select(
             "store_id",
@@ -44,8 +46,10 @@ def validate_sales_orders(
     ``warehouse_id`` is the store's warehouse for valid rows, else null.
     ``store_warehouse_id`` keeps the store's stored warehouse whatever the status.
     """
-    skus = products.select("sku_id", F.lit(True).alias("_sku_known")).dropDuplicates(["sku_id"])
-    orders = sales_orders.dropDuplicates(["order_id"])
+    skus = products.select("sku_id", F.lit(True).alias("_sku_known"))
+    # Order ids are nearly unique, so a map-side partial aggregate would not
+    # shrink anything: shuffle by id first and de-duplicate after the exchange.
+    orders = sales_orders.repartition("order_id").dropDuplicates(["order_id"])
     locs = store_locations(stores, warehouses)
     joined = orders.join(skus, "sku_id", "left").join(locs, "store_id", "left")
     status = (
@@ -76,8 +80,8 @@ def validate_purchase_orders(purchase_orders: DataFrame, products: DataFrame, wa
     ``unknown_warehouse``, ``received_before_order``; else ``valid``.  An open
     PO (no receipt yet) is valid; a null supplier does not invalidate it.
     """
-    skus = products.select("sku_id", F.lit(True).alias("_sku_known")).dropDuplicates(["sku_id"])
-    wh = warehouses.select("warehouse_id", F.lit(True).alias("_wh_known")).dropDuplicates(["warehouse_id"])
+    skus = products.select("sku_id", F.lit(True).alias("_sku_known"))
+    wh = warehouses.select("warehouse_id", F.lit(True).alias("_wh_known"))
     pos = purchase_orders.dropDuplicates(["po_id"])
     joined = pos.join(skus, "sku_id", "left").join(wh, "warehouse_id", "left")
     status = (

@@ -6,6 +6,12 @@ or collected.  With ``persist=True`` the two tables that many outputs reuse
 (the daily positions and the per-order allocation) are kept in memory and on
 disk after their first use, so a build that writes ten tables computes them
 once.
+
+With ``stage_dir`` set, the validated orders and POs are written there once
+and read back: every later use scans those files (with column pruning and
+filter pushdown) instead of repeating the de-duplication shuffle and the
+master-data lookups, and the lineage of everything downstream starts at the
+stored rows, so a lost executor does not send Spark back to the raw scans.
 """
 
 from __future__ import annotations
@@ -33,12 +39,33 @@ class InventoryModel:
         horizon: Horizon = YEAR_2026,
         persist: bool = False,
         literal_transit: bool = False,
+        stage_dir: str | None = None,
+        persist_inputs: bool = False,
     ):
         self.spark = spark
         self.raw = RawTables(spark, tables_dir)
         self.horizon = horizon
         self.persist = persist
         self.literal_transit = literal_transit
+        self.stage_dir = stage_dir
+        self.persist_inputs = persist_inputs or persist
+
+    def _keep_inputs(self, df: DataFrame) -> DataFrame:
+        """Validated inputs feed several branches of every plan; keep one copy of them."""
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist_inputs else df
+
+    def release(self) -> None:
+        """Drop every cached table of this model."""
+        for name in ("validated_orders", "validated_pos", "positions", "allocated"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
+
+    def _stage(self, name: str, df: DataFrame) -> DataFrame:
+        if not self.stage_dir:
+            return df
+        path = f"{self.stage_dir.rstrip('/')}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     def _keep(self, df: DataFrame) -> DataFrame:
         return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
@@ -47,7 +74,9 @@ class InventoryModel:
     @cached_property
     def validated_orders(self) -> DataFrame:
         r = self.raw
-        return validation.validate_sales_orders(r.sales_orders, r.products, r.stores, r.warehouses)
+        return self._keep_inputs(self._stage(
+            "validated_orders", validation.validate_sales_orders(r.sales_orders, r.products, r.stores, r.warehouses)
+        ))
 
     @cached_property
     def valid_orders(self) -> DataFrame:
@@ -56,7 +85,9 @@ class InventoryModel:
     @cached_property
     def validated_pos(self) -> DataFrame:
         r = self.raw
-        return validation.validate_purchase_orders(r.purchase_orders, r.products, r.warehouses)
+        return self._keep_inputs(
+            self._stage("validated_pos", validation.validate_purchase_orders(r.purchase_orders, r.products, r.warehouses))
+        )
 
     @cached_property
     def valid_pos(self) -> DataFrame:
@@ -140,11 +171,13 @@ class InventoryModel:
 
     @cached_property
     def shipments_with_plan(self) -> DataFrame:
-        return self._keep(logistics.build_shipments(self.shipment_candidates, keep_plan=True))
+        """Shipment rows with the unrounded distance and planned delay, without ids."""
+        return logistics.shipment_rows(self.shipment_candidates)
 
     @cached_property
     def shipments(self) -> DataFrame:
-        return self.shipments_with_plan.drop("raw_distance_km", "base_delay_days")
+        """The numbered shipment table."""
+        return logistics.build_shipments(self.shipment_candidates)
 
     @cached_property
     def receipt_performance(self) -> DataFrame:

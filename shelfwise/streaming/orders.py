@@ -54,7 +54,7 @@ def checked_stream(spark: SparkSession, tables_dir: str, lines: DataFrame) -> Da
     failing check of bad quantity, unknown SKU, unknown store, or a store
     without a known warehouse; else ``valid``.
     """
-    products = read_raw(spark, tables_dir, "products").select("sku_id", F.lit(True).alias("_sku_known")).dropDuplicates(["sku_id"])
+    products = read_raw(spark, tables_dir, "products").select("sku_id", F.lit(True).alias("_sku_known"))
     locs = store_locations(read_raw(spark, tables_dir, "stores"), read_raw(spark, tables_dir, "warehouses"))
     unique = lines.dropDuplicates(["order_id"])
     joined = unique.join(products, "sku_id", "left").join(locs, "store_id", "left")
