@@ -17,7 +17,9 @@ It is solved on *daily totals*, so a key's window holds one row per day of the
 horizon however many orders the key has: a hot SKU with a third of all order
 lines does not create an oversized window task.  The day's available stock is
 then split between that day's orders with a running sum partitioned by
-``(K, order_date)``, which spreads a hot key over the days of the year.
+``(K, order_date)``, which spreads a hot key over the days of the year; a
+single (key, day) with more orders than a threshold is further cut into
+range-partitioned slices with exact offsets (``_earlier_same_day``).
 
 Receipts, demand and purchase-order intervals are folded into one union and
 one aggregate per ``(K, day)``, then one window per ``K`` produces book stock,
@@ -217,7 +219,56 @@ def daily_positions(
     )
 
 
-def allocate_orders(valid_orders: DataFrame, positions: DataFrame, horizon: Horizon) -> DataFrame:
+HOT_DAY_ROWS = 2_000_000
+
+
+def _earlier_same_day(orders: DataFrame, hot_day_rows: int) -> DataFrame:
+    """Add ``_before``: units requested by earlier orders (by ``order_id``) of the same key and day.
+
+    Ordinary (key, day) groups use a running sum partitioned by (key, day).
+    A group with more than ``hot_day_rows`` orders would make one task sort
+    all of them, so such groups are found with a partial aggregate, range
+    partitioned on (key, day, order_id) into balanced slices, summed within
+    each slice, and offset by the totals of the earlier slices of the same
+    group.  The slice table has one row per slice and hot group, so it is
+    small by construction.
+    """
+    day = KEY + ["order_date"]
+    sizes = orders.groupBy(*day).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = sizes.filter(F.col("_rows") > hot_day_rows).select(*day, F.lit(True).alias("_hot"))
+    tagged = orders.join(F.broadcast(hot), day, "left")
+    normal = tagged.filter(F.col("_hot").isNull()).drop("_hot")
+    earlier = Window.partitionBy(*day).orderBy("order_id").rowsBetween(Window.unboundedPreceding, -1)
+    normal = normal.withColumn("_before", F.coalesce(F.sum("requested_qty").over(earlier), F.lit(0)))
+
+    spark = orders.sparkSession
+    from shelfwise.session import ensure_checkpoint_dir
+
+    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    sliced = (
+        tagged.filter(F.col("_hot").isNotNull())
+        .drop("_hot")
+        .repartitionByRange(n, *day, "order_id")
+        .withColumn("_slice", F.spark_partition_id())
+    )
+    in_slice = Window.partitionBy("_slice", *day).orderBy("order_id").rowsBetween(Window.unboundedPreceding, -1)
+    sliced = sliced.withColumn("_local", F.coalesce(F.sum("requested_qty").over(in_slice), F.lit(0)))
+    if hot.take(1):
+        # Range boundaries come from a sample; pin the slices before counting them.
+        ensure_checkpoint_dir(spark)
+        sliced = sliced.checkpoint(eager=True)
+    totals = sliced.groupBy("_slice", *day).agg(F.sum("requested_qty").alias("_slice_units"))
+    prior = Window.partitionBy(*day).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_slice", *day, F.coalesce(F.sum("_slice_units").over(prior), F.lit(0)).alias("_offset"))
+    hot_rows = sliced.join(F.broadcast(offsets), ["_slice"] + day).select(
+        *orders.columns, (F.col("_offset") + F.col("_local")).alias("_before")
+    )
+    return normal.select(*orders.columns, "_before").unionByName(hot_rows)
+
+
+def allocate_orders(
+    valid_orders: DataFrame, positions: DataFrame, horizon: Horizon, hot_day_rows: int = HOT_DAY_ROWS
+) -> DataFrame:
     """First come, first served fill of every valid order.
 
     Within a day and key, orders are served in ascending ``order_id`` from the
@@ -229,15 +280,14 @@ def allocate_orders(valid_orders: DataFrame, positions: DataFrame, horizon: Hori
     avail = positions.filter(F.col("requested_qty") > 0).select(
         *KEY, F.col("snapshot_date").alias("order_date"), "available_qty"
     )
-    inside = valid_orders.filter(horizon.contains("order_date")).join(avail, KEY + ["order_date"], "left")
-    earlier = Window.partitionBy(*KEY, "order_date").orderBy("order_id").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    before = F.coalesce(F.sum("requested_qty").over(earlier), F.lit(0))
+    inside = _earlier_same_day(valid_orders.filter(horizon.contains("order_date")), hot_day_rows)
+    inside = inside.join(avail, KEY + ["order_date"], "left")
     filled_inside = inside.withColumn(
         "fulfilled_qty",
-        F.least(F.col("requested_qty"), F.greatest(F.coalesce("available_qty", F.lit(0)) - before, F.lit(0))).cast("long"),
-    ).drop("available_qty")
+        F.least(
+            F.col("requested_qty"), F.greatest(F.coalesce("available_qty", F.lit(0)) - F.col("_before"), F.lit(0))
+        ).cast("long"),
+    ).drop("available_qty", "_before")
     outside = valid_orders.filter(~horizon.contains("order_date")).withColumn("fulfilled_qty", F.lit(0).cast("long"))
     allocated = filled_inside.unionByName(outside)
     return allocated.select(
