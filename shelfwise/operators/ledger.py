@@ -227,40 +227,35 @@ def _earlier_same_day(orders: DataFrame, hot_day_rows: int) -> DataFrame:
 
     Ordinary (key, day) groups use a running sum partitioned by (key, day).
     A group with more than ``hot_day_rows`` orders would make one task sort
-    all of them, so such groups are found with a partial aggregate, range
-    partitioned on (key, day, order_id) into balanced slices, summed within
-    each slice, and offset by the totals of the earlier slices of the same
-    group.  The slice table has one row per slice and hot group, so it is
-    small by construction.
+    all of them, so such groups (found with a partial aggregate that also
+    returns their order-id range) are cut into about ``rows / hot_day_rows``
+    slices of consecutive order-id ranges.  Each slice runs its own running
+    sum and is offset by the exact totals of the earlier slices of its group,
+    so the result does not depend on how evenly the ids spread.  The table of
+    hot groups and the table of slice totals are small by construction.
     """
     day = KEY + ["order_date"]
-    sizes = orders.groupBy(*day).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = sizes.filter(F.col("_rows") > hot_day_rows).select(*day, F.lit(True).alias("_hot"))
+    sizes = orders.groupBy(*day).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("order_id").alias("_lo"), F.max("order_id").alias("_hi")
+    )
+    hot = sizes.filter(F.col("_rows") > hot_day_rows).select(
+        *day, "_lo", "_hi", F.ceil(F.col("_rows") / F.lit(hot_day_rows)).alias("_slices")
+    )
     tagged = orders.join(F.broadcast(hot), day, "left")
-    normal = tagged.filter(F.col("_hot").isNull()).drop("_hot")
+    normal = tagged.filter(F.col("_slices").isNull()).select(*orders.columns)
     earlier = Window.partitionBy(*day).orderBy("order_id").rowsBetween(Window.unboundedPreceding, -1)
     normal = normal.withColumn("_before", F.coalesce(F.sum("requested_qty").over(earlier), F.lit(0)))
 
-    spark = orders.sparkSession
-    from shelfwise.session import ensure_checkpoint_dir
-
-    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    sliced = (
-        tagged.filter(F.col("_hot").isNotNull())
-        .drop("_hot")
-        .repartitionByRange(n, *day, "order_id")
-        .withColumn("_slice", F.spark_partition_id())
+    width = (F.col("_hi") - F.col("_lo") + 1).cast("double")
+    sliced = tagged.filter(F.col("_slices").isNotNull()).withColumn(
+        "_slice", F.floor((F.col("order_id") - F.col("_lo")).cast("double") * F.col("_slices") / width)
     )
-    in_slice = Window.partitionBy("_slice", *day).orderBy("order_id").rowsBetween(Window.unboundedPreceding, -1)
+    in_slice = Window.partitionBy(*day, "_slice").orderBy("order_id").rowsBetween(Window.unboundedPreceding, -1)
     sliced = sliced.withColumn("_local", F.coalesce(F.sum("requested_qty").over(in_slice), F.lit(0)))
-    if hot.take(1):
-        # Range boundaries come from a sample; pin the slices before counting them.
-        ensure_checkpoint_dir(spark)
-        sliced = sliced.checkpoint(eager=True)
-    totals = sliced.groupBy("_slice", *day).agg(F.sum("requested_qty").alias("_slice_units"))
+    totals = sliced.groupBy(*day, "_slice").agg(F.sum("requested_qty").alias("_slice_units"))
     prior = Window.partitionBy(*day).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_slice", *day, F.coalesce(F.sum("_slice_units").over(prior), F.lit(0)).alias("_offset"))
-    hot_rows = sliced.join(F.broadcast(offsets), ["_slice"] + day).select(
+    offsets = totals.select(*day, "_slice", F.coalesce(F.sum("_slice_units").over(prior), F.lit(0)).alias("_offset"))
+    hot_rows = sliced.join(offsets, day + ["_slice"]).select(
         *orders.columns, (F.col("_offset") + F.col("_local")).alias("_before")
     )
     return normal.select(*orders.columns, "_before").unionByName(hot_rows)
