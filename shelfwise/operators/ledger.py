@@ -19,7 +19,7 @@ lines does not create an oversized window task.  The day's available stock is
 then split between that day's orders with a running sum partitioned by
 ``(K, order_date)``, which spreads a hot key over the days of the year; a
 single (key, day) with more orders than a threshold is further cut into
-range-partitioned slices with exact offsets (``_earlier_same_day``).
+order-id slices with exact offsets (``_sliced_before``).
 
 Receipts, demand and purchase-order intervals are folded into one union and
 one aggregate per ``(K, day)``, then one window per ``K`` produces book stock,
@@ -113,10 +113,15 @@ def _movements(
     """All per-day movements of the horizon as one union, one row per event."""
     spark = keys.sparkSession
     zero = F.lit(0).cast("long")
-    cols = ["s0", "r", "d", "t", "n"] + (["tl"] if literal_transit else [])
+    none = F.lit(None).cast("long")
+    cols = ["s0", "r", "d", "t", "n", "oc", "lo", "hi"] + (["tl"] if literal_transit else [])
 
     def pad(df: DataFrame) -> DataFrame:
-        return df.select(*KEY, "snapshot_date", *[(F.col(c) if c in df.columns else zero).alias(c) for c in cols])
+        return df.select(
+            *KEY,
+            "snapshot_date",
+            *[(F.col(c) if c in df.columns else (none if c in ("lo", "hi") else zero)).alias(c) for c in cols],
+        )
 
     grid = (
         keys.select(*KEY)
@@ -125,7 +130,12 @@ def _movements(
         .crossJoin(F.broadcast(date_spine(spark, horizon.start, horizon.end)))
     )
     demand = valid_orders.filter(horizon.contains("order_date")).select(
-        *KEY, F.col("order_date").alias("snapshot_date"), F.col("requested_qty").alias("d")
+        *KEY,
+        F.col("order_date").alias("snapshot_date"),
+        F.col("requested_qty").alias("d"),
+        F.lit(1).cast("long").alias("oc"),
+        F.col("order_id").alias("lo"),
+        F.col("order_id").alias("hi"),
     )
 
     # One scan of the POs gives every PO event: the start of its transit (from
@@ -186,8 +196,8 @@ def daily_positions(
     summed and floored at 0.
     """
     moves = _movements(keys, valid_orders, valid_pos, opening, horizon, literal_transit)
-    sums = [F.sum(c).cast("long").alias(c) for c in ["s0", "r", "d", "t", "n"] + (["tl"] if literal_transit else [])]
-    daily = moves.groupBy(*KEY, "snapshot_date").agg(*sums)
+    sums = [F.sum(c).cast("long").alias(c) for c in ["s0", "r", "d", "t", "n", "oc"] + (["tl"] if literal_transit else [])]
+    daily = moves.groupBy(*KEY, "snapshot_date").agg(*sums, F.min("lo").alias("lo"), F.max("hi").alias("hi"))
 
     w = Window.partitionBy(*KEY).orderBy("snapshot_date")
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -212,6 +222,9 @@ def daily_positions(
         F.greatest(F.sum("t").over(run), F.lit(0)).cast("long").alias("in_transit_qty"),
         F.greatest(F.sum("n").over(run), F.lit(0)).cast("long").alias("open_po_count"),
         *([F.greatest(F.sum("tl").over(run), F.lit(0)).cast("long").alias("literal_transit_qty")] if literal_transit else []),
+        F.col("oc").alias("order_count"),
+        F.col("lo").alias("min_order_id"),
+        F.col("hi").alias("max_order_id"),
     )
     # Stock usable by the day's orders: end-of-day stock plus what they took, floored at 0.
     return out.withColumn(
@@ -222,43 +235,41 @@ def daily_positions(
 HOT_DAY_ROWS = 2_000_000
 
 
-def _earlier_same_day(orders: DataFrame, hot_day_rows: int) -> DataFrame:
-    """Add ``_before``: units requested by earlier orders (by ``order_id``) of the same key and day.
+def _sliced_before(orders: DataFrame, hot: DataFrame, hot_day_rows: int) -> DataFrame:
+    """Units requested earlier the same day, with hot (key, day) groups cut into order-id slices.
 
-    Ordinary (key, day) groups use a running sum partitioned by (key, day).
-    A group with more than ``hot_day_rows`` orders would make one task sort
-    all of them, so such groups (found with a partial aggregate that also
-    returns their order-id range) are cut into about ``rows / hot_day_rows``
-    slices of consecutive order-id ranges.  Each slice runs its own running
-    sum and is offset by the exact totals of the earlier slices of its group,
-    so the result does not depend on how evenly the ids spread.  The table of
-    hot groups and the table of slice totals are small by construction.
+    ``hot`` lists the (key, day) groups with more than ``hot_day_rows`` orders
+    and their order-id range; it has at most ``total orders / hot_day_rows``
+    rows, so it is broadcast.  A hot group is cut into about
+    ``rows / hot_day_rows`` slices of consecutive order-id ranges; the window
+    is partitioned by (key, day, slice), so each slice is its own task-sized
+    group, and each slice is offset by the exact totals of the earlier slices
+    of its group.  Other groups form a single slice 0 with offset 0.
     """
     day = KEY + ["order_date"]
-    sizes = orders.groupBy(*day).agg(
-        F.count(F.lit(1)).alias("_rows"), F.min("order_id").alias("_lo"), F.max("order_id").alias("_hi")
-    )
-    hot = sizes.filter(F.col("_rows") > hot_day_rows).select(
-        *day, "_lo", "_hi", F.ceil(F.col("_rows") / F.lit(hot_day_rows)).alias("_slices")
-    )
-    tagged = orders.join(F.broadcast(hot), day, "left")
-    normal = tagged.filter(F.col("_slices").isNull()).select(*orders.columns)
-    earlier = Window.partitionBy(*day).orderBy("order_id").rowsBetween(Window.unboundedPreceding, -1)
-    normal = normal.withColumn("_before", F.coalesce(F.sum("requested_qty").over(earlier), F.lit(0)))
-
+    slices = F.ceil(F.col("_rows") / F.lit(hot_day_rows))
     width = (F.col("_hi") - F.col("_lo") + 1).cast("double")
-    sliced = tagged.filter(F.col("_slices").isNotNull()).withColumn(
-        "_slice", F.floor((F.col("order_id") - F.col("_lo")).cast("double") * F.col("_slices") / width)
+    tagged = orders.join(F.broadcast(hot), day, "left").withColumn(
+        "_slice",
+        F.when(
+            F.col("_rows").isNotNull(),
+            F.floor((F.col("order_id") - F.col("_lo")).cast("double") * slices / width),
+        ).otherwise(F.lit(0)).cast("long"),
+    ).drop("_rows", "_lo", "_hi")
+    totals = (
+        tagged.join(F.broadcast(hot.select(*day)), day, "left_semi")
+        .groupBy(*day, "_slice")
+        .agg(F.sum("requested_qty").alias("_slice_units"))
     )
-    in_slice = Window.partitionBy(*day, "_slice").orderBy("order_id").rowsBetween(Window.unboundedPreceding, -1)
-    sliced = sliced.withColumn("_local", F.coalesce(F.sum("requested_qty").over(in_slice), F.lit(0)))
-    totals = sliced.groupBy(*day, "_slice").agg(F.sum("requested_qty").alias("_slice_units"))
     prior = Window.partitionBy(*day).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*day, "_slice", F.coalesce(F.sum("_slice_units").over(prior), F.lit(0)).alias("_offset"))
-    hot_rows = sliced.join(offsets, day + ["_slice"]).select(
-        *orders.columns, (F.col("_offset") + F.col("_local")).alias("_before")
+    in_slice = Window.partitionBy(*day, "_slice").orderBy("order_id").rowsBetween(Window.unboundedPreceding, -1)
+    local = tagged.repartition(*day, "_slice").withColumn(
+        "_local", F.coalesce(F.sum("requested_qty").over(in_slice), F.lit(0))
+    )
+    return local.join(F.broadcast(offsets), day + ["_slice"], "left").select(
+        *orders.columns, (F.coalesce("_offset", F.lit(0)) + F.col("_local")).alias("_before")
     )
-    return normal.select(*orders.columns, "_before").unionByName(hot_rows)
 
 
 def allocate_orders(
@@ -271,12 +282,31 @@ def allocate_orders(
     ``fulfilled_qty = min(requested, max(available - requested by earlier orders, 0))``.
     Orders dated outside the horizon get 0.  ``actual_delivery_date`` is the
     order date plus ``delivery_lag_days`` when anything was filled.
+
+    The daily ledger knows how many orders each (key, day) has.  When no group
+    exceeds ``hot_day_rows``, one exchange on (key, day) serves both the
+    running sum and the join with the day's available stock.  Otherwise the
+    running sum is computed per order-id slice (``_sliced_before``) and the
+    join relies on adaptive execution to split the skewed partition.
     """
-    avail = positions.filter(F.col("requested_qty") > 0).select(
+    day = KEY + ["order_date"]
+    avail = positions.filter(F.col("order_count") > 0).select(
         *KEY, F.col("snapshot_date").alias("order_date"), "available_qty"
     )
-    inside = _earlier_same_day(valid_orders.filter(horizon.contains("order_date")), hot_day_rows)
-    inside = inside.join(avail, KEY + ["order_date"], "left")
+    hot = positions.filter(F.col("order_count") > F.lit(hot_day_rows)).select(
+        *KEY,
+        F.col("snapshot_date").alias("order_date"),
+        F.col("order_count").alias("_rows"),
+        F.col("min_order_id").alias("_lo"),
+        F.col("max_order_id").alias("_hi"),
+    )
+    inside = valid_orders.filter(horizon.contains("order_date"))
+    if hot.isEmpty():
+        earlier = Window.partitionBy(*day).orderBy("order_id").rowsBetween(Window.unboundedPreceding, -1)
+        inside = inside.withColumn("_before", F.coalesce(F.sum("requested_qty").over(earlier), F.lit(0)))
+    else:
+        inside = _sliced_before(inside, hot, hot_day_rows)
+    inside = inside.join(avail, day, "left")
     filled_inside = inside.withColumn(
         "fulfilled_qty",
         F.least(

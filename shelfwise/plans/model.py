@@ -108,7 +108,8 @@ class InventoryModel:
 
     @cached_property
     def positions(self) -> DataFrame:
-        return self._keep(
+        """Dense daily ledger; kept when inputs are kept, since allocation reads it twice."""
+        return self._keep_inputs(
             ledger.daily_positions(
                 self.keys, self.valid_orders, self.valid_pos, self.opening, self.horizon, self.literal_transit
             )
