@@ -9,6 +9,8 @@ stored rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -497,7 +499,7 @@ def incremental_stock_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- models and planning -----------------------------------------------------
 
 
-LATENESS_CUTOFF = __import__("datetime").date(2026, 10, 1)
+LATENESS_CUTOFF = dt.date(2026, 10, 1)
 
 
 def po_lateness_model(spark: SparkSession, tables_dir: str) -> DataFrame:

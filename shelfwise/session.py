@@ -17,12 +17,19 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session."""
+    """The shared checkpoint folder named by the session.
+
+    ``spark.checkpoint.dir`` when set; else the SparkContext's checkpoint
+    folder; else ``_checkpoints`` below the SQL warehouse location, which a
+    cluster keeps on shared storage.
+    """
     path = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_CONF} is not set; point it at a folder every executor can reach"
-        )
+        current = spark.sparkContext.getCheckpointDir()
+        if current:
+            path = current.rsplit("/", 1)[0]
+    if not path:
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     return path.rstrip("/")
 
 
@@ -34,10 +41,11 @@ def output_dir(spark: SparkSession, sub: str = "") -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Register the session's checkpoint folder with the SparkContext."""
-    path = checkpoint_dir(spark)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    """Make sure the SparkContext has a checkpoint folder, the session's own when it names one."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_dir(spark))
+    return sc.getCheckpointDir()
 
 
 def recommended_conf(cores: int = 8) -> dict[str, str]:
@@ -71,7 +79,7 @@ def local_session(app: str = "shelfwise", cores: int = 8, work_dir: str | None =
     if work_dir:
         builder = builder.config(CHECKPOINT_DIR_CONF, work_dir)
     spark = builder.getOrCreate()
-    if work_dir and not spark.conf.get(CHECKPOINT_DIR_CONF, None):
-        spark.conf.set(CHECKPOINT_DIR_CONF, work_dir)
+    if work_dir and not spark.conf.get(OUTPUT_DIR_CONF, None):
+        spark.conf.set(OUTPUT_DIR_CONF, f"{work_dir.rstrip('/')}/outputs")
     spark.sparkContext.setLogLevel("ERROR")
     return spark
