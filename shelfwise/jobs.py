@@ -26,8 +26,8 @@ KEY = ["sku_id", "warehouse_id"]
 
 
 def _model(spark: SparkSession, tables_dir: str, **kw) -> InventoryModel:
-    """The model of one job; its validated inputs are cached (memory, then disk) for its branches."""
-    kw.setdefault("persist_inputs", True)
+    """The model of one job; jobs that allocate cache the inputs that allocation reads repeatedly."""
+    kw.setdefault("cache_for_allocation", True)
     return InventoryModel(spark, tables_dir, H, **kw)
 
 

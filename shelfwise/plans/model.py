@@ -41,6 +41,7 @@ class InventoryModel:
         literal_transit: bool = False,
         stage_dir: str | None = None,
         persist_inputs: bool = False,
+        cache_for_allocation: bool = False,
     ):
         self.spark = spark
         self.raw = RawTables(spark, tables_dir)
@@ -49,6 +50,7 @@ class InventoryModel:
         self.literal_transit = literal_transit
         self.stage_dir = stage_dir
         self.persist_inputs = persist_inputs or persist
+        self.cache_for_allocation = cache_for_allocation
 
     def _keep_inputs(self, df: DataFrame) -> DataFrame:
         """Validated inputs feed several branches of every plan; keep one copy of them."""
@@ -121,6 +123,12 @@ class InventoryModel:
 
     @cached_property
     def allocated(self) -> DataFrame:
+        """Per-order fills.  Allocation reads the validated orders three times and the
+        daily ledger twice, so with ``cache_for_allocation`` both are cached first."""
+        if self.cache_for_allocation:
+            for df in (self.validated_orders, self.positions):
+                if not df.is_cached:
+                    df.persist(StorageLevel.MEMORY_AND_DISK)
         return self._keep(ledger.allocate_orders(self.valid_orders, self.positions, self.horizon))
 
     @cached_property
