@@ -58,38 +58,47 @@ def validate_purchase_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stock_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stock key seen in valid orders or valid POs."""
     return _model(spark, tables_dir).keys
 
 
 def stock_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Demand rate, safety stock and reorder point per stock key."""
     return _model(spark, tables_dir).policy
 
 
 def daily_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units received per stock key and day from valid POs."""
     return ledger.daily_receipts(_model(spark, tables_dir).valid_pos)
 
 
 def allocate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill of every valid order, served first come first served from book stock; unmet demand is lost."""
     return _model(spark, tables_dir).allocated
 
 
 def daily_stock_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """End-of-day book stock for every stock key on every day of 2026, idle days included."""
     return _model(spark, tables_dir).ledger
 
 
 def in_transit_qty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units on order but not yet received per stock key and day of 2026."""
     return _model(spark, tables_dir).positions.select(*KEY, "snapshot_date", "in_transit_qty", "open_po_count")
 
 
 def daily_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested, filled and lost units per stock key and order day."""
     return ledger.daily_demand(_model(spark, tables_dir).allocated)
 
 
 def route_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid orders with their store's warehouse, region and promised delivery date."""
     return ledger.route_orders(_model(spark, tables_dir).validated_orders)
 
 
 def ledger_balance_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per key, opening plus receipts minus fills against the ledger's closing stock."""
     m = _model(spark, tables_dir)
     return ledger.ledger_balance_check(m.positions, m.allocated, m.valid_pos, H)
 
@@ -115,6 +124,7 @@ def carry_in_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def in_transit_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units and value in transit per warehouse and day."""
     m = _model(spark, tables_dir)
     cost = m.raw.products.select("sku_id", "unit_cost")
     return (
@@ -132,16 +142,19 @@ def in_transit_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def count_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows with the SKU's class, whether the day is a count day, and days since the last one."""
     return _model(spark, tables_dir).scheduled
 
 
 def expected_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected shelf quantity on each count day after linear shrinkage."""
     return _model(spark, tables_dir).expected.select(
         *KEY, "snapshot_date", "theoretical_stock", "days_since_count", "counted_qty", "shrinkage_qty"
     )
 
 
 def count_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The emitted count table: one numbered row per expected count."""
     return counts.count_events(_model(spark, tables_dir).expected)
 
 
@@ -152,33 +165,40 @@ def _attached(m: InventoryModel) -> DataFrame:
 
 
 def attach_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily ledger with the observed count of each key and day, when there is one."""
     return _attached(_model(spark, tables_dir))
 
 
 def last_known_physical(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest observed count carried forward per key and day."""
     return counts.last_known_physical(_attached(_model(spark, tables_dir)))
 
 
 def count_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net and absolute count variance and accuracy per count type."""
     return counts.count_accuracy(RawTables(spark, tables_dir).physical_counts)
 
 
 def count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each observed count beside the ledger's book stock for its key and day."""
     m = _model(spark, tables_dir)
     return counts.count_reconciliation(m.raw.physical_counts, m.ledger)
 
 
 def count_schedule_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scheduled, done, missed and extra count days per counting key."""
     r = RawTables(spark, tables_dir)
     return counts.count_schedule_compliance(r.physical_counts, r.products, H)
 
 
 def shrinkage_by_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly shrinkage per warehouse from observed counts, in units and at cost."""
     r = RawTables(spark, tables_dir)
     return counts.shrinkage_by_warehouse(r.physical_counts, r.products)
 
 
 def days_since_last_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stock key, the last observed count of 2026 and the days without one at year end."""
     m = _model(spark, tables_dir)
     return counts.days_since_last_count(m.keys, m.raw.physical_counts, H)
 
@@ -194,23 +214,28 @@ def build_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def carrier_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measured carrier punctuality from the built shipments beside the declared reliability."""
     m = _model(spark, tables_dir)
     return logistics.carrier_scorecard(m.shipments_with_plan, m.raw.carriers)
 
 
 def shipment_distance_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """On-time rate and lateness of shipments by distance band."""
     return logistics.shipment_distance_bands(_model(spark, tables_dir).shipments_with_plan)
 
 
 def carrier_delay_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Histogram of days late per carrier with share and cumulative share."""
     return logistics.carrier_delay_distribution(_model(spark, tables_dir).shipments_with_plan)
 
 
 def approx_delivery_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of days late per carrier, in one aggregate pass."""
     return logistics.delivery_delay_quantiles(_model(spark, tables_dir).shipments_with_plan)
 
 
 def replenishment_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twelve evenly spaced planned POs per SKU from its supplier's lead time, with jitter."""
     r = RawTables(spark, tables_dir)
     return logistics.replenishment_calendar(r.products, r.suppliers, H, jitter=r.calendar_jitter)
 
@@ -219,58 +244,71 @@ def replenishment_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fill_rate_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unit fill rate, lost units and stock-out orders per stock key over 2026."""
     return measures.fill_rate_by_key(_model(spark, tables_dir).allocated, H)
 
 
 def store_service_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly fill rate, full orders and on-time delivery per store."""
     return measures.store_service_level(_model(spark, tables_dir).allocated, H)
 
 
 def lost_sales_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lost units and their value at unit cost per category and month."""
     m = _model(spark, tables_dir)
     return measures.lost_sales_value(m.allocated, m.raw.products, H)
 
 
 def order_delivery_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Early, on-day and late deliveries of filled orders per warehouse and month."""
     return measures.order_delivery_performance(_model(spark, tables_dir).allocated)
 
 
 def top_lost_sales_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 SKUs that lost the most units to stock-outs in 2026."""
     return measures.top_lost_sales_skus(_model(spark, tables_dir).allocated, H)
 
 
 def stockout_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock-out days per key, the longest run of them, and lost units."""
     return measures.stockout_days(_model(spark, tables_dir).ledger, H)
 
 
 def reorder_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key-days where stock plus stock on order is at or below the reorder point."""
     return measures.reorder_alerts(_model(spark, tables_dir).snapshots)
 
 
 def days_of_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-end stock per key as days of that month's mean daily demand."""
     return measures.days_of_cover(_model(spark, tables_dir).ledger)
 
 
 def inventory_value_by_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-end units and value of book stock per warehouse and category."""
     m = _model(spark, tables_dir)
     return measures.inventory_value_by_warehouse(m.ledger, m.raw.products)
 
 
 def warehouse_capacity_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily book stock per warehouse against its capacity."""
     m = _model(spark, tables_dir)
     return measures.warehouse_capacity_utilisation(m.ledger, m.raw.warehouses, H)
 
 
 def inventory_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filled units over mean daily book stock per key, with implied days of cover."""
     return measures.inventory_turnover(_model(spark, tables_dir).ledger, H)
 
 
 def slow_moving_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys holding stock at year end with no fill in the last 90 days."""
     m = _model(spark, tables_dir)
     return measures.slow_moving_keys(m.ledger, m.raw.products, H)
 
 
 def warehouse_flow_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly received, requested, filled and lost units and month-end stock per warehouse."""
     return measures.warehouse_flow_summary(_model(spark, tables_dir).ledger)
 
 
@@ -282,14 +320,17 @@ def monthly_kpi_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def demand_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 SKUs with the most requested units and their share of all demand."""
     return measures.demand_concentration(_model(spark, tables_dir).valid_orders)
 
 
 def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many days after their order date order lines reach the system."""
     return measures.late_arrival_profile(RawTables(spark, tables_dir).sales_orders)
 
 
 def approx_distinct_skus_per_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and distinct SKUs per store in 2026 from one aggregate pass."""
     return measures.distinct_skus_per_store(_model(spark, tables_dir).valid_orders, H)
 
 
@@ -297,35 +338,42 @@ def approx_distinct_skus_per_store(spark: SparkSession, tables_dir: str) -> Data
 
 
 def receipt_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid PO: days late, units short, on time, in full, OTIF and lead time."""
     return _model(spark, tables_dir).receipt_performance.select(
         "po_id", "supplier_id", "sku_id", "warehouse_id", "delay_days", "on_time", "short_qty", "in_full", "otif", "lead_time_days"
     )
 
 
 def supplier_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measured supplier reliability from POs beside the declared score and lead time."""
     m = _model(spark, tables_dir)
     return purchasing.supplier_scorecard(m.receipt_performance, m.raw.suppliers)
 
 
 def po_otif_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly on-time, in-full and OTIF rates of received POs per warehouse."""
     return purchasing.po_otif_by_month(_model(spark, tables_dir).receipt_performance)
 
 
 def open_purchase_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """POs still in transit at the end of 2026 with how long they have been open."""
     return purchasing.open_purchase_orders(_model(spark, tables_dir).valid_pos, H)
 
 
 def purchase_spend_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordered units and spend per supplier region and order month."""
     m = _model(spark, tables_dir)
     return purchasing.purchase_spend_by_month(m.valid_pos, m.raw.products, m.raw.suppliers)
 
 
 def supplier_lead_time_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact lead-time distribution per supplier: min, median, 90th percentile, max, mean."""
     m = _model(spark, tables_dir)
     return purchasing.supplier_lead_time_stats(m.valid_pos, m.raw.suppliers)
 
 
 def approx_lead_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of supplier lead time per supplier and warehouse."""
     m = _model(spark, tables_dir)
     return purchasing.lead_time_quantiles(m.valid_pos, m.raw.suppliers)
 
@@ -334,35 +382,42 @@ def approx_lead_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def classify_abc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ABC classes from measured demand value (20% A, 30% B, 50% C of products)."""
     m = _model(spark, tables_dir)
     return master_data.classify_abc(m.raw.products, m.valid_orders)
 
 
 def abc_class_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared against measured ABC classes: SKU counts, demand value and share per pair."""
     m = _model(spark, tables_dir)
     return master_data.abc_class_drift(m.raw.products, master_data.classify_abc(m.raw.products, m.valid_orders))
 
 
 def conform_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products with rounded cost and weight, trimmed category and class, and the coded label."""
     return master_data.conform_products(RawTables(spark, tables_dir).products)
 
 
 def conform_partner_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Supplier and carrier reliability scores clamped to their ranges and rounded."""
     r = RawTables(spark, tables_dir)
     return master_data.conform_partner_scores(r.suppliers, r.carriers)
 
 
 def conform_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warehouse and store labels, with each store's warehouse when that warehouse exists."""
     r = RawTables(spark, tables_dir)
     return master_data.conform_locations(r.warehouses, r.stores)
 
 
 def referential_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dangling references for every foreign key among the raw tables."""
     r = RawTables(spark, tables_dir)
     return quality.dangling_references({n: r.get(n) for n in RAW_TABLES})
 
 
 def duplicate_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact repeats and conflicting key values per raw table."""
     r = RawTables(spark, tables_dir)
     return quality.duplicate_row_report({n: r.get(n) for n in RAW_TABLES})
 
