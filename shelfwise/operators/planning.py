@@ -45,36 +45,6 @@ FEEDBACK_SCHEMA = (
 )
 
 
-def _run_key(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Day-by-day ledger of one key where reaching the reorder point places a PO."""
-    pdf = pdf.sort_values("snapshot_date")
-    stock = int(pdf["opening_stock"].iloc[0])
-    rop = int(pdf["reorder_point"].iloc[0])
-    lead = int(pdf["lead_days"].iloc[0])
-    up_to = rop + int(-(-float(pdf["avg_daily_demand"].iloc[0]) * (lead + pdf["review_days"].iloc[0]) // 1))
-    arriving: dict[int, int] = {}
-    outstanding = 0
-    rows = []
-    for i, r in enumerate(pdf.itertuples(index=False)):
-        extra = arriving.pop(i, 0)
-        outstanding -= extra
-        stock += int(r.received_qty) + extra
-        fill = min(int(r.requested_qty), max(stock, 0))
-        stock -= fill
-        position = stock + int(r.in_transit_qty) + outstanding
-        placed = 0
-        if position <= rop:
-            placed = max(up_to - position, 0)
-            if placed:
-                arriving[i + lead] = arriving.get(i + lead, 0) + placed
-                outstanding += placed
-        rows.append(
-            (r.sku_id, r.warehouse_id, r.snapshot_date, int(r.requested_qty), int(r.received_qty), extra,
-             fill, stock, int(r.in_transit_qty) + outstanding, placed)
-        )
-    return pd.DataFrame(rows, columns=[c.split()[0] for c in FEEDBACK_SCHEMA.split(", ")])
-
-
 def reorder_feedback_ledger(
     positions: DataFrame,
     policy: DataFrame,
@@ -111,4 +81,35 @@ def reorder_feedback_ledger(
             F.lit(review_days).alias("review_days"),
         )
     )
+    # Defined here so that Spark ships the function itself to the Python
+    # workers, which need not have this package installed.
+    def _run_key(pdf: pd.DataFrame) -> pd.DataFrame:
+        """Day-by-day ledger of one key where reaching the reorder point places a PO."""
+        pdf = pdf.sort_values("snapshot_date")
+        stock = int(pdf["opening_stock"].iloc[0])
+        rop = int(pdf["reorder_point"].iloc[0])
+        lead = int(pdf["lead_days"].iloc[0])
+        up_to = rop + int(-(-float(pdf["avg_daily_demand"].iloc[0]) * (lead + pdf["review_days"].iloc[0]) // 1))
+        arriving: dict[int, int] = {}
+        outstanding = 0
+        rows = []
+        for i, r in enumerate(pdf.itertuples(index=False)):
+            extra = arriving.pop(i, 0)
+            outstanding -= extra
+            stock += int(r.received_qty) + extra
+            fill = min(int(r.requested_qty), max(stock, 0))
+            stock -= fill
+            position = stock + int(r.in_transit_qty) + outstanding
+            placed = 0
+            if position <= rop:
+                placed = max(up_to - position, 0)
+                if placed:
+                    arriving[i + lead] = arriving.get(i + lead, 0) + placed
+                    outstanding += placed
+            rows.append(
+                (r.sku_id, r.warehouse_id, r.snapshot_date, int(r.requested_qty), int(r.received_qty), extra,
+                 fill, stock, int(r.in_transit_qty) + outstanding, placed)
+            )
+        return pd.DataFrame(rows, columns=[c.split()[0] for c in FEEDBACK_SCHEMA.split(", ")])
+
     return daily.groupBy(*KEY).applyInPandas(_run_key, FEEDBACK_SCHEMA)

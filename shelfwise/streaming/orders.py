@@ -194,34 +194,6 @@ def supply_by_day(spark: SparkSession, tables_dir: str, horizon) -> DataFrame:
     )
 
 
-def _allocate_group(key, batches, state):
-    """Serve one key's newly arrived orders in arrival order from the stock not yet given out."""
-    import pandas as pd
-
-    from pyspark.sql.streaming.state import GroupState  # noqa: F401  (type of ``state``)
-
-    given = int(state.get[0]) if state.exists else 0
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    df = pd.concat(frames).sort_values(["loaded_at", "order_id"], kind="stable")
-    supply = df["supply"].to_numpy()
-    has_supply = df["supply"].notna().to_numpy()
-    requested = df["requested_qty"].to_numpy()
-    avail_out, fill_out = [], []
-    for s, ok, q in zip(supply, has_supply, requested):
-        avail = max(int(s) - given, 0) if ok else 0
-        fill = min(int(q), avail)
-        given += fill
-        avail_out.append(avail)
-        fill_out.append(fill)
-    state.update((given,))
-    out = df[["order_id", "sku_id", "warehouse_id", "order_date", "loaded_at", "requested_qty"]].copy()
-    out["available_qty"] = avail_out
-    out["fulfilled_qty"] = fill_out
-    yield out
-
-
 def allocation_stream(spark: SparkSession, tables_dir: str, folder: str, horizon) -> DataFrame:
     """Allocate stock to valid orders as they arrive, emitting each order's fill in its micro-batch.
 
@@ -241,6 +213,33 @@ def allocation_stream(spark: SparkSession, tables_dir: str, folder: str, horizon
         "order_id", "sku_id", "warehouse_id", "order_date", "loaded_at", "requested_qty"
     )
     supplied = valid.join(supply_by_day(spark, tables_dir, horizon), ["sku_id", "warehouse_id", "order_date"], "left")
+    # Defined here so that Spark ships the function itself to the Python
+    # workers, which need not have this package installed.
+    def _allocate_group(key, batches, state):
+        """Serve one key's newly arrived orders in arrival order from the stock not yet given out."""
+        import pandas as pd
+
+        given = int(state.get[0]) if state.exists else 0
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        df = pd.concat(frames).sort_values(["loaded_at", "order_id"], kind="stable")
+        supply = df["supply"].to_numpy()
+        has_supply = df["supply"].notna().to_numpy()
+        requested = df["requested_qty"].to_numpy()
+        avail_out, fill_out = [], []
+        for s, ok, q in zip(supply, has_supply, requested):
+            avail = max(int(s) - given, 0) if ok else 0
+            fill = min(int(q), avail)
+            given += fill
+            avail_out.append(avail)
+            fill_out.append(fill)
+        state.update((given,))
+        out = df[["order_id", "sku_id", "warehouse_id", "order_date", "loaded_at", "requested_qty"]].copy()
+        out["available_qty"] = avail_out
+        out["fulfilled_qty"] = fill_out
+        yield out
+
     fills = supplied.groupBy("sku_id", "warehouse_id").applyInPandasWithState(
         _allocate_group,
         outputStructType=ALLOCATION_SCHEMA,
