@@ -35,9 +35,12 @@ def sequential_ids(
     same if a task is re-run.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    # Without a fixed count, adaptive execution may merge neighbouring range
+    # partitions; merged partitions are still contiguous ranges, so positions
+    # and offsets stay in order.
+    ranged = df.repartitionByRange(num_partitions, *order_by) if num_partitions else df.repartitionByRange(*order_by)
     ordered = (
-        df.repartitionByRange(n, *order_by)
+        ranged
         .sortWithinPartitions(*order_by)
         .withColumn("_part", F.spark_partition_id())
         .withColumn(
