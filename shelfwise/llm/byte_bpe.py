@@ -140,12 +140,12 @@ def encode_texts(
     tokens = read_ranks(ranks_path)
     table = PerfectHash(tokens)
 
-    def encode(columns: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
+    def encode(rows: Iterator[list[pa.Array]]) -> Iterator[list[pa.Array]]:
         split = regex.compile(split_pattern).findall
         merges = merge_table(tokens)
         byte_ids = [tokens.index(bytes([b])) for b in range(256)]
         merged: dict[str, bytes] = {}
-        for texts in columns:
+        for (texts,) in rows:
             ids, counts = [], []
             for text in texts:
                 words = split(text.as_py() or "")
@@ -170,8 +170,8 @@ def decode_ids(docs: DataFrame, ranks_path: str, ids_col: str = "token_ids") ->
     """``docs`` with ``decoded``, the UTF-8 bytes that each row's packed ids stand for; null ids give no bytes."""
     tokens = read_ranks(ranks_path)
 
-    def decode(columns: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
-        for column in columns:
+    def decode(rows: Iterator[list[pa.Array]]) -> Iterator[list[pa.Array]]:
+        for (column,) in rows:
             ids = (np.frombuffer(x.as_py() or b"", "<u4").tolist() for x in column)
             yield [pa.array([b"".join([tokens[i] for i in row]) for row in ids], pa.binary())]
 

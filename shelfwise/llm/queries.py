@@ -6,12 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.byte_bpe import decode_ids, encode_texts, ranks_file
+from shelfwise.llm.components import stored
+from shelfwise.llm.simhash import add_fingerprints, group_near_duplicates
+from shelfwise.llm.window_dedup import remove_repeated_windows
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint and group of every document, over 3-word shingles and links of at most 2 bits."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    marked = stored(add_fingerprints(docs, shingle=3).select("doc_id", "fingerprint"), "fingerprints")
+    groups = group_near_duplicates(marked, radius=2)
+    return groups.select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    )
+
+
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes of every document."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
@@ -21,3 +34,11 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_ids(ids, ranks_file()).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def repeated_windows_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document lie in 20-word windows seen earlier, and a digest of the rest."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return remove_repeated_windows(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )

@@ -102,36 +102,43 @@ def word_spans(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def append_columns(
     docs: DataFrame,
     text_col: str,
-    function: Callable[[Iterator[pa.Array]], Iterator[list[pa.Array]]],
+    function: Callable[[Iterator[list[pa.Array]]], Iterator[list[pa.Array]]],
     schema: T.StructType,
+    facts: DataFrame | None = None,
+    keys: dict[str, Column] | None = None,
 ) -> DataFrame:
     """``docs`` with the columns that ``function`` computes from each whole text.
 
-    ``function`` gets an iterator of text arrays and yields, for each, the new
-    columns.  All columns of ``docs`` are kept; one that has a new column's
-    name (in any case) is replaced.
+    ``function`` gets an iterator of Arrow columns, the texts first, and yields
+    the new columns for each.  ``facts`` holds at most one row of further
+    columns per ``keys`` value; they follow the texts, null where there are
+    none.  All columns of ``docs`` are kept; one that has a new column's name
+    (in any case) is replaced.
     """
     new = {f.name.lower() for f in schema}
     kept = [c for c in docs.columns if c.lower() not in new]
-    packed = docs.select(
-        F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(kept)]).alias("row"),
-        *([] if text_col in kept else [F.col(f"`{text_col}`").alias("text")]),
-    )
-    at = kept.index(text_col) + 1 if text_col in kept else None
+    carried = [text_col, *(c for c in kept if c != text_col)]
+    row = F.struct(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(carried)]).alias("row")
+    packed = docs.select(row, *[c.alias(k) for k, c in (keys or {}).items()])
+    extras = []
+    if facts is not None:
+        extras = [c for c in facts.columns if c not in keys]
+        packed = packed.join(facts, list(keys), "left").select("row", *extras)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
 
-        def texts() -> Iterator[pa.Array]:
+        def columns() -> Iterator[list[pa.Array]]:
             for b in batches:
                 rows.append(b.column(0))
-                yield b.column(0).field(at) if at else b.column(1)
+                yield [b.column(0).field(0), *b.columns[1:]]
 
-        for columns in function(texts()):
-            yield pa.RecordBatch.from_arrays([rows.pop(), *columns], names=["row", *schema.names])
+        for made in function(columns()):
+            yield pa.RecordBatch.from_arrays([rows.pop(), *made], names=["row", *schema.names])
 
     out = packed.mapInArrow(run, T.StructType([packed.schema["row"], *schema.fields]))
-    return out.select(*[F.col("row").getField(f"c{i}").alias(c) for i, c in enumerate(kept)], *schema.names)
+    place = {c: i for i, c in enumerate(carried)}
+    return out.select(*[F.col("row").getField(f"c{place[c]}").alias(c) for c in kept], *schema.names)
 
 
 def fold(key: Column, folds: int) -> Column:
