@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.byte_bpe import decode_ids, encode_texts, ranks_file
 from shelfwise.llm.components import stored
 from shelfwise.llm.simhash import add_fingerprints, group_near_duplicates
+from shelfwise.llm.suffix_dedup import remove_repeated_strings
 from shelfwise.llm.window_dedup import remove_repeated_windows
 
 
@@ -25,6 +26,14 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def repeated_strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many bytes of each document lie in 200-byte strings that occur more than once, and a digest of the rest."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return remove_repeated_strings(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes of every document."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
