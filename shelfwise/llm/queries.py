@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.byte_bpe import decode_ids, encode_texts, ranks_file
 from shelfwise.llm.components import stored
+from shelfwise.llm.decontaminate import mark_benchmark_passages
 from shelfwise.llm.simhash import add_fingerprints, group_near_duplicates
 from shelfwise.llm.suffix_dedup import remove_repeated_strings
 from shelfwise.llm.window_dedup import remove_repeated_windows
@@ -45,6 +46,20 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document belong to benchmark passages, and of how many and which items."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = mark_benchmark_passages(docs, table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
 def repeated_windows_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document lie in 20-word windows seen earlier, and a digest of the rest."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
