@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from shelfwise.llm.byte_bpe import decode_ids, encode_texts, ranks_file
 from shelfwise.llm.components import stored
 from shelfwise.llm.decontaminate import mark_benchmark_passages
+from shelfwise.llm.language import identify_language, learn_languages
 from shelfwise.llm.simhash import add_fingerprints, group_near_duplicates
 from shelfwise.llm.suffix_dedup import remove_repeated_strings
+from shelfwise.llm.text import fold
 from shelfwise.llm.window_dedup import remove_repeated_windows
 
 
@@ -60,6 +62,15 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document; a third of them is held out from training."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = F.coalesce(fold(F.col("doc_id"), 3) == 1, F.lit(True))
+    model = learn_languages(docs.where(~held_out))
+    found = identify_language(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def repeated_windows_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document lie in 20-word windows seen earlier, and a digest of the rest."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")

@@ -30,8 +30,8 @@ class TextBlock:
         return self.data[self.offsets[i] : self.offsets[i + 1]].tobytes()
 
 
-def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[TextBlock]:
-    """Cut an Arrow string column into blocks of whole texts, about ``limit`` bytes each; null counts as empty."""
+def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES, most: int = 1 << 14) -> Iterator[TextBlock]:
+    """Cut an Arrow string column into blocks of at most ``most`` whole texts, about ``limit`` bytes; null counts as empty."""
     if len(texts) == 0:
         return
     texts = texts.fill_null("").cast(pa.large_binary())
@@ -40,6 +40,7 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[TextBlock
     lo = 0
     while lo < len(texts):
         hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + limit, "right")) - 1)
+        hi = min(hi, lo + most)
         yield TextBlock(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo])
         lo = hi
 
