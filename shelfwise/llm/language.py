@@ -118,7 +118,7 @@ class LanguageModel:
 def learn_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> LanguageModel | None:
     """Fit on at most ``2 * PER_LANGUAGE`` rows of each language; None if no row has a language and a text."""
     x, languages = labelled_features(docs, lang_col, PER_LANGUAGE, profile, text_col)
-    return LanguageModel.fit(x, languages) if languages else None
+    return LanguageModel.fit(np.array(x), languages) if languages else None
 
 
 def _has_letter(text: bytes) -> bool:

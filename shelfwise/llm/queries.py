@@ -9,9 +9,11 @@ from shelfwise.llm.byte_bpe import decode_ids, encode_texts, ranks_file
 from shelfwise.llm.components import stored
 from shelfwise.llm.decontaminate import mark_benchmark_passages
 from shelfwise.llm.language import identify_language, learn_languages
+from shelfwise.llm.quality import learn_quality, score_quality
 from shelfwise.llm.simhash import add_fingerprints, group_near_duplicates
 from shelfwise.llm.suffix_dedup import remove_repeated_strings
 from shelfwise.llm.text import fold
+from shelfwise.llm.toxicity import grade_toxicity, learn_severity
 from shelfwise.llm.window_dedup import remove_repeated_windows
 
 
@@ -19,6 +21,26 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def toxicity_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected toxicity severity of every document, from 0 (none) to 3, and whether it counts as toxic."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = table(spark, tables_dir, "labels").select("doc_id", "toxic").where("toxic in (0, 1)")
+    model = learn_severity(docs.join(labels, "doc_id"), "toxic", levels=3)
+    found = grade_toxicity(docs, model)
+    return found.select("doc_id", "severity", "grade", (F.col("severity") >= 0.5).alias("toxic"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of them is held out from training."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(fold(F.col("doc_id"), 5) == 0, F.lit(True))
+    labels = table(spark, tables_dir, "labels").select("doc_id", "quality").where("quality in (0, 1)")
+    found = score_quality(docs, learn_quality(docs.where(~held_out).join(labels, "doc_id")))
+    return found.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and group of every document, over 3-word shingles and links of at most 2 bits."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")

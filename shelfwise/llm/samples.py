@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +19,11 @@ def labelled_features(
     docs: DataFrame,
     label_col: str,
     per_label: int,
-    features: Callable[[TextBlock], np.ndarray],
+    features: Callable[[TextBlock], Iterable[np.ndarray]],
     text_col: str = "text",
-) -> tuple[np.ndarray, list]:
-    """Feature vectors and labels of about ``per_label`` rows of each label, never over twice that number a label.
+    kind: str = "<f4",
+) -> tuple[list[np.ndarray], list]:
+    """Feature vectors, of element type ``kind``, and labels of about ``per_label`` rows of each label, never over twice that number a label.
 
     Rows are picked by a hash of their text and label count, so the same table
     gives the same sample.  Null labels and null texts are left out.
@@ -30,7 +31,7 @@ def labelled_features(
     known = docs.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
     counts = [tuple(r) for r in known.groupBy(label_col).count().collect()]
     if not counts:
-        return np.zeros((0, 0), np.float32), []
+        return [], []
     dial = F.pmod(F.xxhash64(text_col, F.lit(1)), F.lit(STEPS))
     picked = F.lit(False)
     for label, n in counts:
@@ -41,14 +42,14 @@ def labelled_features(
         for batch in batches:
             lo = 0
             for block in text_blocks(batch.column(1), most=TEXTS_AT_ONCE):
-                rows = [r.astype("<f4").tobytes() for r in features(block)]
+                rows = [r.tobytes() for r in features(block)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, len(block)), pa.array(rows, pa.binary())], names=["label", "x"])
                 lo += len(block)
 
     schema = f"label {chosen.schema['label'].dataType.simpleString()}, x binary"
     rows = chosen.mapInArrow(measure, schema).limit(2 * per_label * len(counts)).collect()
     rows = sorted((r["x"], r["label"]) for r in rows)
-    return np.array([np.frombuffer(x, "<f4") for x, _ in rows], np.float32), [label for _, label in rows]
+    return [np.frombuffer(x, kind) for x, _ in rows], [label for _, label in rows]
 
 
 def unit_rows(x: np.ndarray) -> np.ndarray:
