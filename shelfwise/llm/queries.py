@@ -12,6 +12,7 @@ from shelfwise.llm.language import identify_language, learn_languages
 from shelfwise.llm.quality import learn_quality, score_quality
 from shelfwise.llm.simhash import add_fingerprints, group_near_duplicates
 from shelfwise.llm.suffix_dedup import remove_repeated_strings
+from shelfwise.llm.suffix_tree_lm import score_texts
 from shelfwise.llm.text import fold
 from shelfwise.llm.toxicity import grade_toxicity, learn_severity
 from shelfwise.llm.window_dedup import remove_repeated_windows
@@ -99,3 +100,15 @@ def repeated_windows_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return remove_repeated_windows(docs).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log10 probability of every document under a suffix tree and a word baseline; a seventh is held out from training."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(fold(F.col("doc_id"), 7) == 2, F.lit(True))
+    found = score_texts(docs, docs.where(~held_out))
+    return found.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        *("n_tokens", "n_known", "train_tokens", "base_score", "score"),
+    )
