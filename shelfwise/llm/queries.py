@@ -14,6 +14,7 @@ from shelfwise.llm.simhash import add_fingerprints, group_near_duplicates
 from shelfwise.llm.suffix_dedup import remove_repeated_strings
 from shelfwise.llm.suffix_tree_lm import score_texts
 from shelfwise.llm.text import fold
+from shelfwise.llm.topk import top_k
 from shelfwise.llm.toxicity import grade_toxicity, learn_severity
 from shelfwise.llm.window_dedup import remove_repeated_windows
 
@@ -112,3 +113,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         held_out.alias("held_out"),
         *("n_tokens", "n_known", "train_tokens", "base_score", "score"),
     )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors of highest integer inner product for every twentieth vector id."""
+    return top_k(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
