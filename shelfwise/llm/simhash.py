@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.llm.components import connected_components
+from shelfwise.llm.components import connected_components, stored
 from shelfwise.llm.text import append_columns
 
 SHINGLE_SEED = 42
@@ -161,3 +161,16 @@ def group_near_duplicates(docs: DataFrame, radius: int, id_col: str = "doc_id")
     groups = rooted.groupBy("group_root").agg(F.min("smallest").alias("component_id"))
     facts = rooted.select("fingerprint", "group_root").join(groups, "group_root")
     return docs.drop("group_root", "component_id").join(facts, "fingerprint")
+
+
+def one_per_group(docs: DataFrame, radius: int, id_col: str = "doc_id") -> DataFrame:
+    """The row of smallest id of each near-duplicate group of ``docs``, which must have ``fingerprint``.
+
+    Exactly one row of each group stays, also if ids repeat or are null; null
+    ids come last.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    marked = stored(docs.select(row, "fingerprint", F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("at")), "marked")
+    groups = group_near_duplicates(marked.select("fingerprint", "id", "at"), radius, "id")
+    first = groups.groupBy("group_root").agg(F.min(F.struct(F.col("id").isNull(), "id", "at"))["at"].alias("at"))
+    return marked.join(first.select("at"), "at", "left_semi").select("row.*")
