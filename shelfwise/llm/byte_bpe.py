@@ -11,8 +11,8 @@ import base64
 import heapq
 import itertools
 import os
-import struct
 from collections.abc import Iterator
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 from shelfwise.llm.text import BYTE_CODES, RollingHash, append_columns, mix
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 400_000
+TEXTS_AT_ONCE = 64
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -146,20 +147,18 @@ def encode_texts(
         byte_ids = [tokens.index(bytes([b])) for b in range(256)]
         merged: dict[str, bytes] = {}
         for (texts,) in rows:
-            ids, counts = [], []
-            for text in texts:
-                words = split(text.as_py() or "")
-                new = [w for w in set(words) if w not in merged]
-                if new:
-                    raw = [w.encode() for w in new]
-                    for w, b, i in zip(new, raw, table.candidates(raw).tolist(), strict=True):
-                        found = [i] if tokens[i] == b else merge_bytes(b, byte_ids, merges)
-                        merged[w] = struct.pack(f"<{len(found)}I", *found)
-                packed = b"".join([merged[w] for w in words])
-                ids.append(packed)
-                counts.append(len(packed) // 4)
+            ids: list[bytes] = []
+            for lo in range(0, len(texts), TEXTS_AT_ONCE):
+                words = [split(t or "") for t in texts[lo : lo + TEXTS_AT_ONCE].to_pylist()]
+                new = list(set().union(*words).difference(merged))
+                raw = [w.encode() for w in new]
+                for w, b, i in zip(new, raw, table.candidates(raw).tolist()):
+                    found = [i] if tokens[i] == b else merge_bytes(b, byte_ids, merges)
+                    merged[w] = pack(f"<{len(found)}I", *found)
+                ids += [b"".join(map(merged.__getitem__, w)) for w in words]
                 if len(merged) > KNOWN_WORDS:
                     merged.clear()
+            counts = [len(x) // 4 for x in ids]
             yield [pa.array(ids, pa.binary()), pa.array(counts, pa.int64())]
 
     schema = T.StructType([T.StructField("token_ids", T.BinaryType()), T.StructField("n_tokens", T.LongType())])
@@ -173,7 +172,7 @@ def decode_ids(docs: DataFrame, ranks_path: str, ids_col: str = "token_ids") ->
     def decode(rows: Iterator[list[pa.Array]]) -> Iterator[list[pa.Array]]:
         for (column,) in rows:
             ids = (np.frombuffer(x.as_py() or b"", "<u4").tolist() for x in column)
-            yield [pa.array([b"".join([tokens[i] for i in row]) for row in ids], pa.binary())]
+            yield [pa.array([b"".join(map(tokens.__getitem__, row)) for row in ids], pa.binary())]
 
     return append_columns(docs, ids_col, decode, T.StructType([T.StructField("decoded", T.BinaryType())]))
 
