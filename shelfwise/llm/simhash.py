@@ -76,6 +76,11 @@ def shard_keys(fingerprint: Column, radius: int) -> Column:
     return F.array(*keys)
 
 
+def bits_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Hamming distance of fingerprints held as signed 64-bit integers."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def close_pairs(points: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of distinct fingerprints within ``radius`` bits, found with a vantage-point tree.
 
@@ -87,14 +92,14 @@ def close_pairs(points: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, n
     while todo:
         p = todo.pop()
         if len(p) > LEAF:
-            far = np.bitwise_count(p ^ p[0])
+            far = bits_apart(p, p[:1])
             middle = np.median(far)
             near, beyond = p[far <= middle + radius], p[far > middle]
             if len(near) < 0.9 * len(p):
                 todo += [near, beyond]
                 continue
         for lo in range(0, len(p), 256):
-            i, j = np.nonzero(np.bitwise_count(p[lo : lo + 256, None] ^ p[None, lo:]) <= radius)
+            i, j = np.nonzero(bits_apart(p[lo : lo + 256, None], p[None, lo:]) <= radius)
             yield p[lo + i[i < j]], p[lo + j[i < j]]
 
 
@@ -111,7 +116,7 @@ def fingerprint_links(fingerprints: DataFrame, radius: int) -> DataFrame:
         small = np.repeat(sizes <= LEAF, sizes)
         for step in range(1, min(LEAF, int(sizes.max()))):
             close = (shard[step:] == shard[:-step]) & small[step:]
-            close &= np.bitwise_count(points[step:] ^ points[:-step]) <= radius
+            close &= bits_apart(points[step:], points[:-step]) <= radius
             a.append(points[:-step][close])
             b.append(points[step:][close])
         for k in np.flatnonzero(sizes > LEAF):
