@@ -11,13 +11,12 @@ def col(c: Column | str) -> Column:
 
 
 def round_half_up(c: Column | str, digits: int) -> Column:
-    """Round half up on the double value: ``floor(x * 10^n + 0.5) / 10^n``.
+    """Round half up, judging ties by the value's decimal form: 1.005 gives 1.01 at two digits.
 
-    Spark's ``round`` rounds half away from zero on a decimal view of the
-    value; this rule is the one the project's published numbers follow.
+    For values of zero or more; a computed ratio whose ties matter should be
+    rounded from its whole numbers instead.
     """
-    scale = float(10**digits)
-    return F.floor(col(c) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+    return F.round(col(c).cast("double"), digits)
 
 
 def month_start(c: Column | str) -> Column:

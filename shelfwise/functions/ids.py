@@ -1,4 +1,4 @@
-"""Gap-free sequential ids and bounded helper tables.
+"""Gap-free sequential ids, running totals of large groups, and bounded helper tables.
 
 A global ``row_number()`` with no partition runs in one task, and
 ``monotonically_increasing_id`` leaves gaps.  ``sequential_ids`` instead
@@ -20,6 +20,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwise.plans.storage import stage_table
 from shelfwise.session import ensure_checkpoint_dir
 
 
@@ -65,6 +66,28 @@ def sequential_ids(
     )
 
 
+def earlier_total(df: DataFrame, group: list[str], order_by: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the group's rows before this one in ``order_by`` order.
+
+    ``order_by`` must be unique in its group.  Rows are range-partitioned on
+    group and order, so a group of any size is spread over as many tasks as it
+    needs: each sums its own piece, and is offset by the pieces before it.
+    The partitioned rows are staged first, so that both steps see the same cut.
+    """
+    ranged = df.repartitionByRange(*group, order_by).withColumn("_piece", F.spark_partition_id())
+    staged = stage_table(ranged, "ranges")
+    pieces = staged.groupBy(*group, "_piece").agg(F.sum(value).alias("_units"))
+    offsets = pieces.withColumn(
+        "_offset", F.sum("_units").over(Window.partitionBy(*group).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1))
+    ).drop("_units")
+    inner = F.sum(value).over(
+        Window.partitionBy(*group, "_piece").orderBy(order_by).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    summed = staged.withColumn("_inner", inner).join(offsets, [*group, "_piece"])
+    total = F.coalesce("_offset", F.lit(0)) + F.coalesce("_inner", F.lit(0))
+    return summed.select(*df.columns, total.alias(name))
+
+
 def date_spine(spark: SparkSession, start: dt.date, end: dt.date, name: str = "snapshot_date") -> DataFrame:
     """Every day from ``start`` to ``end``, both included (at most a few thousand rows)."""
     if start > end:

@@ -26,8 +26,7 @@ KEY = ["sku_id", "warehouse_id"]
 
 
 def _model(spark: SparkSession, tables_dir: str, **kw) -> InventoryModel:
-    """The model of one job; jobs that allocate cache the inputs that allocation reads repeatedly."""
-    kw.setdefault("cache_for_allocation", True)
+    """The model of one job."""
     return InventoryModel(spark, tables_dir, H, **kw)
 
 

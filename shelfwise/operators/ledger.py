@@ -16,10 +16,9 @@ day ``t``::
 It is solved on *daily totals*, so a key's window holds one row per day of the
 horizon however many orders the key has: a hot SKU with a third of all order
 lines does not create an oversized window task.  The day's available stock is
-then split between that day's orders with a running sum partitioned by
-``(K, order_date)``, which spreads a hot key over the days of the year; a
-single (key, day) with more orders than a threshold is further cut into
-order-id slices with exact offsets (``_sliced_before``).
+then split between that day's orders.  Only days that run out midway need a
+running sum over their orders; it is computed in range partitions with exact
+offsets, so that no day is too large for one task.
 
 Receipts, demand and purchase-order intervals are folded into one union and
 one aggregate per ``(K, day)``, then one window per ``K`` produces book stock,
@@ -33,7 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import add_days, round_half_up
-from shelfwise.functions.ids import date_spine
+from shelfwise.functions.ids import date_spine, earlier_total
 from shelfwise.horizon import Horizon
 
 KEY = ["sku_id", "warehouse_id"]
@@ -57,7 +56,7 @@ def stock_policy(
     valid_orders: DataFrame,
     safety_stock_days: int = 5,
     fallback_mean: float = 5.0,
-    demand_divisor: float = 30.0,
+    demand_divisor: int = 30,
     demand_floor: float = 0.5,
     reorder_multiplier: float = 1.5,
 ) -> DataFrame:
@@ -70,7 +69,18 @@ def stock_policy(
     trunc(safety_stock * 1.5)`` from the truncated safety stock.
     ``avg_daily_demand`` is ``d`` rounded half up to 2 decimals.
     """
-    means = valid_orders.groupBy(*KEY).agg(F.avg("requested_qty").alias("_mean"))
+    means = valid_orders.groupBy(*KEY).agg(
+        F.avg("requested_qty").alias("_mean"),
+        F.sum("requested_qty").alias("_units"),
+        F.count("requested_qty").alias("_orders"),
+    )
+    # Hundredths of units / (orders * divisor), rounded half up in whole numbers.
+    hundredths = F.expr(
+        f"(200 * _units + {demand_divisor} * _orders) div (2 * {demand_divisor} * _orders)"
+    )
+    rounded = F.when(F.col("_d") > demand_floor, F.coalesce(hundredths / 100, round_half_up("_d", 2))).otherwise(
+        round_half_up("_d", 2)
+    )
     d = F.greatest(
         F.coalesce(F.col("_mean"), F.lit(float(fallback_mean))) / F.lit(float(demand_divisor)),
         F.lit(float(demand_floor)),
@@ -83,7 +93,7 @@ def stock_policy(
         .withColumn("safety_stock", ss)
         .select(
             *KEY,
-            round_half_up("_d", 2).alias("avg_daily_demand"),
+            rounded.alias("avg_daily_demand"),
             "safety_stock",
             (F.col("safety_stock") * F.lit(float(reorder_multiplier))).cast("long").alias("reorder_point"),
         )
@@ -113,14 +123,13 @@ def _movements(
     """All per-day movements of the horizon as one union, one row per event."""
     spark = keys.sparkSession
     zero = F.lit(0).cast("long")
-    none = F.lit(None).cast("long")
-    cols = ["s0", "r", "d", "t", "n", "oc", "lo", "hi"] + (["tl"] if literal_transit else [])
+    cols = ["s0", "r", "d", "t", "n", "oc"] + (["tl"] if literal_transit else [])
 
     def pad(df: DataFrame) -> DataFrame:
         return df.select(
             *KEY,
             "snapshot_date",
-            *[(F.col(c) if c in df.columns else (none if c in ("lo", "hi") else zero)).alias(c) for c in cols],
+            *[(F.col(c) if c in df.columns else zero).alias(c) for c in cols],
         )
 
     grid = (
@@ -134,8 +143,6 @@ def _movements(
         F.col("order_date").alias("snapshot_date"),
         F.col("requested_qty").alias("d"),
         F.lit(1).cast("long").alias("oc"),
-        F.col("order_id").alias("lo"),
-        F.col("order_id").alias("hi"),
     )
 
     # One scan of the POs gives every PO event: the start of its transit (from
@@ -197,7 +204,7 @@ def daily_positions(
     """
     moves = _movements(keys, valid_orders, valid_pos, opening, horizon, literal_transit)
     sums = [F.sum(c).cast("long").alias(c) for c in ["s0", "r", "d", "t", "n", "oc"] + (["tl"] if literal_transit else [])]
-    daily = moves.groupBy(*KEY, "snapshot_date").agg(*sums, F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    daily = moves.groupBy(*KEY, "snapshot_date").agg(*sums)
 
     w = Window.partitionBy(*KEY).orderBy("snapshot_date")
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -223,8 +230,6 @@ def daily_positions(
         F.greatest(F.sum("n").over(run), F.lit(0)).cast("long").alias("open_po_count"),
         *([F.greatest(F.sum("tl").over(run), F.lit(0)).cast("long").alias("literal_transit_qty")] if literal_transit else []),
         F.col("oc").alias("order_count"),
-        F.col("lo").alias("min_order_id"),
-        F.col("hi").alias("max_order_id"),
     )
     # Stock usable by the day's orders: end-of-day stock plus what they took, floored at 0.
     return out.withColumn(
@@ -232,49 +237,7 @@ def daily_positions(
     )
 
 
-HOT_DAY_ROWS = 2_000_000
-
-
-def _sliced_before(orders: DataFrame, hot: DataFrame, hot_day_rows: int) -> DataFrame:
-    """Units requested earlier the same day, with hot (key, day) groups cut into order-id slices.
-
-    ``hot`` lists the (key, day) groups with more than ``hot_day_rows`` orders
-    and their order-id range; it has at most ``total orders / hot_day_rows``
-    rows, so it is broadcast.  A hot group is cut into about
-    ``rows / hot_day_rows`` slices of consecutive order-id ranges; the window
-    is partitioned by (key, day, slice), so each slice is its own task-sized
-    group, and each slice is offset by the exact totals of the earlier slices
-    of its group.  Other groups form a single slice 0 with offset 0.
-    """
-    day = KEY + ["order_date"]
-    slices = F.ceil(F.col("_rows") / F.lit(hot_day_rows))
-    width = (F.col("_hi") - F.col("_lo") + 1).cast("double")
-    tagged = orders.join(F.broadcast(hot), day, "left").withColumn(
-        "_slice",
-        F.when(
-            F.col("_rows").isNotNull(),
-            F.floor((F.col("order_id") - F.col("_lo")).cast("double") * slices / width),
-        ).otherwise(F.lit(0)).cast("long"),
-    ).drop("_rows", "_lo", "_hi")
-    totals = (
-        tagged.join(F.broadcast(hot.select(*day)), day, "left_semi")
-        .groupBy(*day, "_slice")
-        .agg(F.sum("requested_qty").alias("_slice_units"))
-    )
-    prior = Window.partitionBy(*day).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*day, "_slice", F.coalesce(F.sum("_slice_units").over(prior), F.lit(0)).alias("_offset"))
-    in_slice = Window.partitionBy(*day, "_slice").orderBy("order_id").rowsBetween(Window.unboundedPreceding, -1)
-    local = tagged.repartition(*day, "_slice").withColumn(
-        "_local", F.coalesce(F.sum("requested_qty").over(in_slice), F.lit(0))
-    )
-    return local.join(F.broadcast(offsets), day + ["_slice"], "left").select(
-        *orders.columns, (F.coalesce("_offset", F.lit(0)) + F.col("_local")).alias("_before")
-    )
-
-
-def allocate_orders(
-    valid_orders: DataFrame, positions: DataFrame, horizon: Horizon, hot_day_rows: int = HOT_DAY_ROWS
-) -> DataFrame:
+def allocate_orders(valid_orders: DataFrame, positions: DataFrame, horizon: Horizon) -> DataFrame:
     """First come, first served fill of every valid order.
 
     Within a day and key, orders are served in ascending ``order_id`` from the
@@ -283,38 +246,32 @@ def allocate_orders(
     Orders dated outside the horizon get 0.  ``actual_delivery_date`` is the
     order date plus ``delivery_lag_days`` when anything was filled.
 
-    The daily ledger knows how many orders each (key, day) has.  When no group
-    exceeds ``hot_day_rows``, one exchange on (key, day) serves both the
-    running sum and the join with the day's available stock.  Otherwise the
-    running sum is computed per order-id slice (``_sliced_before``) and the
-    join relies on adaptive execution to split the skewed partition.
+    The daily ledger already tells how much of each (key, day) is filled, which
+    settles the orders of days with enough stock or none.  Only days that run
+    out midway need a running sum over their orders (``earlier_total``).
     """
     day = KEY + ["order_date"]
     avail = positions.filter(F.col("order_count") > 0).select(
-        *KEY, F.col("snapshot_date").alias("order_date"), "available_qty"
-    )
-    hot = positions.filter(F.col("order_count") > F.lit(hot_day_rows)).select(
         *KEY,
         F.col("snapshot_date").alias("order_date"),
-        F.col("order_count").alias("_rows"),
-        F.col("min_order_id").alias("_lo"),
-        F.col("max_order_id").alias("_hi"),
+        "available_qty",
+        F.when(F.col("fulfilled_qty") == F.col("requested_qty"), "all")
+        .when(F.col("fulfilled_qty") == 0, "none")
+        .otherwise("some")
+        .alias("_filled"),
+    )
+    inside = valid_orders.filter(horizon.contains("order_date")).join(avail, day)
+    settled = inside.filter(F.col("_filled") != "some").withColumn(
+        "fulfilled_qty", F.when(F.col("_filled") == "all", F.col("requested_qty")).otherwise(F.lit(0)).cast("long")
     )
-    inside = valid_orders.filter(horizon.contains("order_date"))
-    if hot.isEmpty():
-        earlier = Window.partitionBy(*day).orderBy("order_id").rowsBetween(Window.unboundedPreceding, -1)
-        inside = inside.withColumn("_before", F.coalesce(F.sum("requested_qty").over(earlier), F.lit(0)))
-    else:
-        inside = _sliced_before(inside, hot, hot_day_rows)
-    inside = inside.join(avail, day, "left")
-    filled_inside = inside.withColumn(
+    short = earlier_total(inside.filter(F.col("_filled") == "some"), day, "order_id", "requested_qty", "_before")
+    shared = short.withColumn(
         "fulfilled_qty",
-        F.least(
-            F.col("requested_qty"), F.greatest(F.coalesce("available_qty", F.lit(0)) - F.col("_before"), F.lit(0))
-        ).cast("long"),
-    ).drop("available_qty", "_before")
+        F.least("requested_qty", F.greatest(F.col("available_qty") - F.col("_before"), F.lit(0))).cast("long"),
+    ).drop("_before")
     outside = valid_orders.filter(~horizon.contains("order_date")).withColumn("fulfilled_qty", F.lit(0).cast("long"))
-    allocated = filled_inside.unionByName(outside)
+    served = settled.unionByName(shared).drop("available_qty", "_filled")
+    allocated = served.unionByName(outside)
     return allocated.select(
         "order_id",
         "sku_id",

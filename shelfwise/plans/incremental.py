@@ -4,26 +4,30 @@ Each batch covers one calendar month.  It starts every stock key from the
 closing stock of the previous batch (the opening stock before the first
 month), uses only that month's receipts and orders, and writes its ledger
 rows and closing stock into month partitions, replacing them if the month is
-redone.  A progress table records finished months; a restarted run skips
-them, so no month is counted twice.  Because allocation only carries the book
+redone.  A progress table records finished months with a digest of the input
+they used; a restarted run skips them, so no month is counted twice.  If the
+input of a finished month has changed since, by late orders or other tables, the
+run starts again from that month.  Because allocation only carries the book
 stock from day to day, chaining months this way gives exactly the ledger of
 a single run over the year.
 
-The validated orders and POs are written once, partitioned by month, so each
-batch reads only its own month's files.
+The validated orders and POs are staged partitioned by month, so each batch
+reads only its own month's files.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import month_start
 from shelfwise.horizon import Horizon
 from shelfwise.operators import ledger
 from shelfwise.plans.model import LEDGER_COLUMNS, InventoryModel
+from shelfwise.plans.storage import stage_table
 
 KEY = ["sku_id", "warehouse_id"]
 
@@ -37,36 +41,34 @@ def month_batches(horizon: Horizon) -> list[Horizon]:
     return out
 
 
-def _finished(spark: SparkSession, folder: str) -> set[dt.date]:
+def month_of(batch: Horizon) -> dt.date:
+    return batch.start.replace(day=1)
+
+
+def _finished(spark: SparkSession, folder: str) -> dict[dt.date, str]:
+    """Digest of the input by finished month."""
     try:
-        return {r.batch_start for r in spark.read.parquet(f"{folder}/_progress").select("batch_start").collect()}
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return set()
+        done = spark.read.parquet(f"{folder}/_progress").select("month", "digest").collect()
+        return {r.month: r.digest for r in done}
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return {}
         raise
 
 
-def _stage_inputs(model: InventoryModel, folder: str) -> None:
-    """Write validated orders, POs, keys and opening stock once, partitioned by month where dated."""
-    spark = model.spark
-    if _finished(spark, folder) and _exists(spark, f"{folder}/_inputs/keys"):
-        return
-    model.valid_orders.select(*KEY, "order_id", "order_date", "requested_qty").withColumn(
-        "month", month_start("order_date")
-    ).write.mode("overwrite").partitionBy("month").parquet(f"{folder}/_inputs/orders")
-    model.valid_pos.select(*KEY, "po_id", "order_date", "received_date", "ordered_qty", "received_qty").withColumn(
-        "month", month_start("received_date")
-    ).write.mode("overwrite").partitionBy("month").parquet(f"{folder}/_inputs/pos")
-    model.keys.select(*KEY).write.mode("overwrite").parquet(f"{folder}/_inputs/keys")
-    model.opening.write.mode("overwrite").parquet(f"{folder}/_inputs/opening")
+def _digest(df: DataFrame) -> Column:
+    """An order-independent digest of all rows, as an aggregate."""
+    rows = F.xxhash64(*df.columns).cast("decimal(38,0)")
+    return F.concat_ws("/", F.count(F.lit(1)), F.coalesce(F.sum(rows), F.lit(0)))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
+def _month_digests(orders: DataFrame, pos: DataFrame) -> dict[dt.date, str]:
+    """Digest of each month's orders and receipts."""
+    out: dict[dt.date, str] = {}
+    for df in (orders, pos):
+        for month, digest in df.groupBy("month").agg(_digest(df)).collect():
+            out[month] = f"{out.get(month, '')} {digest}"
+    return out
 
 
 def incremental_stock_ledger(
@@ -77,25 +79,40 @@ def incremental_stock_ledger(
     ``stop_after`` ends the run after that many batches of this call, as a
     stop between batches would; calling again resumes with the next month.
     """
-    model = InventoryModel(spark, tables_dir, horizon)
-    _stage_inputs(model, folder)
+    model = InventoryModel(spark, tables_dir, horizon, staged=True)
+    orders = stage_table(
+        model.valid_orders.select(*KEY, "order_id", "order_date", "requested_qty").withColumn("month", month_start("order_date")),
+        "monthly_orders",
+        ["month"],
+    )
+    pos = stage_table(
+        model.valid_pos.select(*KEY, "po_id", "order_date", "received_date", "ordered_qty", "received_qty").withColumn(
+            "month", month_start("received_date")
+        ),
+        "monthly_pos",
+        ["month"],
+    )
+    keys = stage_table(model.keys.select(*KEY), "keys")
+    # Every month has a row for every key, and starts from the opening stock in the end.
+    common = " ".join(df.agg(_digest(df)).first()[0] for df in (keys, model.opening))
+    digests = _month_digests(orders, pos)
     done = _finished(spark, folder)
-    keys = spark.read.parquet(f"{folder}/_inputs/keys")
-    orders = spark.read.parquet(f"{folder}/_inputs/orders")
-    pos = spark.read.parquet(f"{folder}/_inputs/pos")
     ran = 0
+    current = True
     previous: dt.date | None = None
     for batch in month_batches(horizon):
-        if batch.start in done:
+        digest = f"{common}{digests.get(month_of(batch), '')}"
+        current = current and done.get(batch.start) == digest
+        if current:
             previous = batch.start
             continue
         if stop_after is not None and ran >= stop_after:
             break
         if previous is None:
-            opening = spark.read.parquet(f"{folder}/_inputs/opening")
+            opening = model.opening
         else:
             opening = spark.read.parquet(f"{folder}/closing/batch_start={previous.isoformat()}")
-        month = F.lit(batch.start)
+        month = F.lit(month_of(batch))
         rows = ledger.daily_positions(
             keys,
             orders.filter(F.col("month") == month),
@@ -108,7 +125,7 @@ def incremental_stock_ledger(
         spark.read.parquet(f"{folder}/ledger/{part}").filter(F.col("snapshot_date") == F.lit(batch.end)).select(
             *KEY, F.col("theoretical_stock").alias("opening_stock")
         ).write.mode("overwrite").parquet(f"{folder}/closing/{part}")
-        spark.createDataFrame([(batch.start,)], "batch_start date").write.mode("overwrite").parquet(
+        spark.createDataFrame([(batch.start, digest)], "month date, digest string").write.mode("overwrite").parquet(
             f"{folder}/_progress/{part}"
         )
         previous = batch.start

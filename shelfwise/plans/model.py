@@ -2,28 +2,24 @@
 
 ``InventoryModel`` wires the operators together once, so that every job and
 the full build share the same plans.  Nothing runs until a result is written
-or collected.  With ``persist=True`` the two tables that many outputs reuse
-(the daily positions and the per-order allocation) are kept in memory and on
-disk after their first use, so a build that writes ten tables computes them
-once.
-
-With ``stage_dir`` set, the validated orders and POs are written there once
-and read back: every later use scans those files (with column pruning and
-filter pushdown) instead of repeating the de-duplication shuffle and the
-master-data lookups, and the lineage of everything downstream starts at the
-stored rows, so a lost executor does not send Spark back to the raw scans.
+or collected, except that tables which several branches of a plan read are
+staged: written once to a new folder and read back.  Every later use scans
+those files, with column pruning and filter pushdown, and a lost executor does
+not send Spark back to the raw scans.  With ``staged=True``, as for the full
+build, that holds for all shared tables; otherwise only allocation stages its
+inputs.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.horizon import YEAR_2026, Horizon
 from shelfwise.operators import counts, ledger, logistics, purchasing, validation
+from shelfwise.plans.storage import stage_table
 from shelfwise.sources.raw import RawTables
 
 LEDGER_COLUMNS = [
@@ -37,48 +33,25 @@ class InventoryModel:
         spark: SparkSession,
         tables_dir: str,
         horizon: Horizon = YEAR_2026,
-        persist: bool = False,
         literal_transit: bool = False,
-        stage_dir: str | None = None,
-        persist_inputs: bool = False,
-        cache_for_allocation: bool = False,
+        staged: bool = False,
     ):
         self.spark = spark
         self.raw = RawTables(spark, tables_dir)
         self.horizon = horizon
-        self.persist = persist
         self.literal_transit = literal_transit
-        self.stage_dir = stage_dir
-        self.persist_inputs = persist_inputs or persist
-        self.cache_for_allocation = cache_for_allocation
-
-    def _keep_inputs(self, df: DataFrame) -> DataFrame:
-        """Validated inputs feed several branches of every plan; keep one copy of them."""
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist_inputs else df
-
-    def release(self) -> None:
-        """Drop every cached table of this model."""
-        for name in ("validated_orders", "validated_pos", "positions", "allocated"):
-            if name in self.__dict__:
-                self.__dict__[name].unpersist()
+        self.staged = staged
 
     def _stage(self, name: str, df: DataFrame) -> DataFrame:
-        if not self.stage_dir:
-            return df
-        path = f"{self.stage_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def _keep(self, df: DataFrame) -> DataFrame:
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
+        return stage_table(df, name) if self.staged else df
 
     # -- validated inputs -------------------------------------------------
     @cached_property
     def validated_orders(self) -> DataFrame:
         r = self.raw
-        return self._keep_inputs(self._stage(
+        return self._stage(
             "validated_orders", validation.validate_sales_orders(r.sales_orders, r.products, r.stores, r.warehouses)
-        ))
+        )
 
     @cached_property
     def valid_orders(self) -> DataFrame:
@@ -87,8 +60,8 @@ class InventoryModel:
     @cached_property
     def validated_pos(self) -> DataFrame:
         r = self.raw
-        return self._keep_inputs(
-            self._stage("validated_pos", validation.validate_purchase_orders(r.purchase_orders, r.products, r.warehouses))
+        return self._stage(
+            "validated_pos", validation.validate_purchase_orders(r.purchase_orders, r.products, r.warehouses)
         )
 
     @cached_property
@@ -110,11 +83,12 @@ class InventoryModel:
 
     @cached_property
     def positions(self) -> DataFrame:
-        """Dense daily ledger; kept when inputs are kept, since allocation reads it twice."""
-        return self._keep_inputs(
+        """Dense daily ledger."""
+        return self._stage(
+            "positions",
             ledger.daily_positions(
                 self.keys, self.valid_orders, self.valid_pos, self.opening, self.horizon, self.literal_transit
-            )
+            ),
         )
 
     @cached_property
@@ -123,13 +97,13 @@ class InventoryModel:
 
     @cached_property
     def allocated(self) -> DataFrame:
-        """Per-order fills.  Allocation reads the validated orders three times and the
-        daily ledger twice, so with ``cache_for_allocation`` both are cached first."""
-        if self.cache_for_allocation:
-            for df in (self.validated_orders, self.positions):
-                if not df.is_cached:
-                    df.persist(StorageLevel.MEMORY_AND_DISK)
-        return self._keep(ledger.allocate_orders(self.valid_orders, self.positions, self.horizon))
+        """Per-order fills, from staged orders and a staged ledger, as allocation reads both repeatedly."""
+        if not self.staged:
+            self.validated_orders = stage_table(self.validated_orders, "validated_orders")
+            for name in ("valid_orders", "keys", "policy", "positions"):
+                self.__dict__.pop(name, None)
+            self.positions = stage_table(self.positions, "positions")
+        return self._stage("allocated", ledger.allocate_orders(self.valid_orders, self.positions, self.horizon))
 
     @cached_property
     def resolved_orders(self) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.session import output_dir
@@ -17,8 +19,19 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     Reading the written files back cuts the lineage: later steps start from
     the stored rows instead of recomputing the plan.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def stage_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` to a new folder of its own and read it back.
+
+    Unlike a cached table, a staged one is never mistaken for the same plan
+    over newer input files, and it outlives a lost executor.  Staged folders
+    lie below ``staging`` in the output folder and may be deleted when no job
+    runs.
+    """
+    return write_table(df, table_location(df.sparkSession, "staging", f"{name}-{uuid.uuid4().hex}"), partition_by)

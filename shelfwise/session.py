@@ -20,8 +20,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
     ``spark.checkpoint.dir`` when set; else the SparkContext's checkpoint
-    folder; else ``_checkpoints`` below the SQL warehouse location, which a
-    cluster keeps on shared storage.
+    folder.  A local session may do without and uses ``_checkpoints`` below
+    the SQL warehouse folder; on a cluster that could be one machine's disk,
+    so a cluster session without a checkpoint folder is an error.
     """
     path = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if not path:
@@ -29,10 +30,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if current:
             path = current.rsplit("/", 1)[0]
     if not path:
+        if not is_local(spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_DIR_CONF} to a folder that the driver and all executors share")
         path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     return path.rstrip("/")
 
 
+def is_local(master: str) -> bool:
+    """Whether driver and executors are one process on one machine."""
+    return master == "local" or master.startswith("local[")
+
+
 def output_dir(spark: SparkSession, sub: str = "") -> str:
     """Folder under which jobs write their tables."""
     base = spark.conf.get(OUTPUT_DIR_CONF, None) or f"{checkpoint_dir(spark)}/outputs"
@@ -49,21 +57,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def recommended_conf(cores: int = 8) -> dict[str, str]:
-    """Settings for the workloads of this library.
+    """Settings for the workloads of this library on one machine.
 
-    Adaptive execution coalesces small shuffle partitions and splits skewed
+    Shuffles start with several partitions a core, so that larger inputs
+    still get partitions that fit in memory.  Adaptive execution coalesces small shuffle partitions and splits skewed
     join partitions at run time; the session time zone is UTC so that load
     timestamps map to calendar days the same way on every machine.
     """
     return {
-        "spark.sql.shuffle.partitions": str(max(cores, 8)),
+        "spark.sql.shuffle.partitions": str(8 * max(cores, 8)),
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.sources.partitionOverwriteMode": "dynamic",
     }
 
 

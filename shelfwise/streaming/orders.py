@@ -17,10 +17,13 @@ heap.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.validation import store_locations
+from shelfwise.plans.storage import stage_table
 from shelfwise.sources.raw import RAW_SCHEMAS, read_raw
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,20 +36,27 @@ def _use_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def order_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 1) -> DataFrame:
+def order_stream(spark: SparkSession, tables_dir: str, bytes_per_batch: int = 1 << 30) -> DataFrame:
     """Sales order lines as a stream.
 
-    Files named ``sales_orders*.parquet`` in ``tables_dir`` are the input; new
-    files dropped there later are picked up by the next run, oldest first.
+    The input is every Parquet file or folder of ``tables_dir`` whose name
+    starts with ``sales_orders``; files added later are picked up by the next
+    run, oldest first.  A folder without any is an error.
     """
+    path = f"{tables_dir.rstrip('/')}/sales_orders*.parquet"
+    spark.read.schema(RAW_SCHEMAS["sales_orders"]).parquet(path)
     return (
         spark.readStream.schema(RAW_SCHEMAS["sales_orders"])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", "sales_orders*.parquet")
-        .parquet(tables_dir)
+        .option("maxBytesPerTrigger", bytes_per_batch)
+        .parquet(path)
     )
 
 
+def input_folder(folder: str, tables_dir: str) -> str:
+    """Where the stream over ``tables_dir`` keeps its progress and results, apart from those over other inputs."""
+    return f"{folder}/{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def checked_stream(spark: SparkSession, tables_dir: str, lines: DataFrame) -> DataFrame:
     """De-duplicated order lines with the store's warehouse and a validation status.
 
@@ -114,6 +124,7 @@ def _read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
 def order_intake(spark: SparkSession, tables_dir: str, folder: str) -> tuple[DataFrame, DataFrame]:
     """Run the intake stream; return the final clean and quarantine tables."""
     _use_rocksdb(spark)
+    folder = input_folder(folder, tables_dir)
     checked = checked_stream(spark, tables_dir, order_stream(spark, tables_dir))
     _run(checked, folder, _batch_writer(folder, split=True))
     clean_schema = checked.drop("status").schema
@@ -130,6 +141,7 @@ def daily_demand_stream(spark: SparkSession, tables_dir: str, folder: str) -> Da
     Late lines update the day they belong to; no watermark drops them.
     """
     _use_rocksdb(spark)
+    folder = input_folder(folder, tables_dir)
     checked = checked_stream(spark, tables_dir, order_stream(spark, tables_dir))
     agg = (
         checked.filter(F.col("status") == "valid")
@@ -208,11 +220,13 @@ def allocation_stream(spark: SparkSession, tables_dir: str, folder: str, horizon
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     _use_rocksdb(spark)
+    folder = input_folder(folder, tables_dir)
     checked = checked_stream(spark, tables_dir, order_stream(spark, tables_dir))
     valid = checked.filter(F.col("status") == "valid").select(
         "order_id", "sku_id", "warehouse_id", "order_date", "loaded_at", "requested_qty"
     )
-    supplied = valid.join(supply_by_day(spark, tables_dir, horizon), ["sku_id", "warehouse_id", "order_date"], "left")
+    supply = stage_table(supply_by_day(spark, tables_dir, horizon), "supply")
+    supplied = valid.join(supply, ["sku_id", "warehouse_id", "order_date"], "left")
     # Defined here so that Spark ships the function itself to the Python
     # workers, which need not have this package installed.
     def _allocate_group(key, batches, state):

@@ -115,19 +115,12 @@ def test_ledger_is_dense_and_in_transit_matches_open_pos(spark):
         assert qty == expected
 
 
-def test_hot_days_split_into_slices_give_the_same_fills(spark):
-    from shelfwise.horizon import YEAR_2026
-    from shelfwise.operators import ledger
-    from shelfwise.plans.model import InventoryModel
-
+def test_one_day_holding_most_orders_is_served_in_order(spark):
     rows = _random_rows(seed=13, n_skus=40)
-    # One made-up hot key and day with many small orders.
-    rows["sales_orders"] += [order(900_000 + i, 1, 100, D(2026, 6, 1), 1 + i % 3) for i in range(400)]
+    # Made-up hot key and day: many small orders with clustered ids, and two far apart.
+    hot = [*range(900_000, 900_400), 5_000_000_000, 5_000_000_001]
+    rows["sales_orders"] += [order(i, 1, 100, D(2026, 6, 1), 1 + i % 3) for i in hot]
     rows["purchase_orders"].append(po(99_999, 1, 10, D(2026, 5, 1), D(2026, 5, 8), D(2026, 6, 1), 500, 450))
-    model = InventoryModel(spark, write_tables(spark, rows), YEAR_2026)
-    plain = ledger.allocate_orders(model.valid_orders, model.positions, YEAR_2026)
-    sliced = ledger.allocate_orders(model.valid_orders, model.positions, YEAR_2026, hot_day_rows=50)
-    assert set(map(tuple, plain.collect())) == set(map(tuple, sliced.collect()))
     fills, _, _ = _simulate(rows)
-    got = {r.order_id: r.fulfilled_qty for r in sliced.collect()}
+    got = {r.order_id: r.fulfilled_qty for r in jobs.allocate_orders(spark, write_tables(spark, rows)).collect()}
     assert all(got[k] == v for k, v in fills.items())

@@ -3,10 +3,13 @@
 import os
 import tempfile
 
+import pytest
+
 from shelfwise import jobs
 from shelfwise.horizon import YEAR_2026
 from shelfwise.plans.incremental import incremental_stock_ledger
 from shelfwise.streaming.orders import daily_demand_stream, order_intake
+from tests.tables import D, base_rows, order, po, write_tables
 
 
 def test_order_intake_once_per_order_and_rerun_safe(spark, data_root):
@@ -39,3 +42,44 @@ def test_monthly_ledger_resumes_and_equals_full_run(spark, data_root):
     expected = set(map(tuple, jobs.daily_stock_ledger(spark, tables).collect()))
     assert set(map(tuple, full.collect())) == expected
     assert again.count() == len(expected)
+
+
+def _two_orders() -> dict[str, list[tuple]]:
+    rows = base_rows()
+    rows["sales_orders"] = [order(1, 1, 100, D(2026, 3, 2), 5), order(2, 1, 100, D(2026, 5, 2), 4)]
+    rows["purchase_orders"] = [po(1, 1, 10, D(2026, 1, 2), D(2026, 1, 9), D(2026, 1, 9), 8, 8)]
+    return rows
+
+
+def test_streams_read_folders_of_files_and_keep_inputs_apart(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = _two_orders()
+    first = write_tables(spark, rows)
+    second = write_tables(spark, rows | {"sales_orders": [order(i, 1, 100, D(2026, 3, 2), 1) for i in range(9)]})
+    extra = spark.read.parquet(f"{second}/sales_orders.parquet").repartition(3)
+    extra.write.mode("append").parquet(f"{second}/sales_orders.parquet")
+    for tables, orders in ((first, 2), (second, 9)):
+        clean, _ = order_intake(spark, tables, f"{folder}/intake")
+        assert clean.count() == orders
+        demand = daily_demand_stream(spark, tables, f"{folder}/demand").collect()
+        assert sum(r.order_count for r in demand) == orders
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        order_intake(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), f"{folder}/intake")
+
+
+def test_replaced_input_files_give_fresh_results(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = _two_orders()
+    tables = write_tables(spark, rows)
+
+    def results():
+        ledger = incremental_stock_ledger(spark, tables, folder, YEAR_2026)
+        assert set(map(tuple, ledger.collect())) == set(map(tuple, jobs.daily_stock_ledger(spark, tables).collect()))
+        return [(r.requested_units, r.filled_units) for r in jobs.fill_rate_by_key(spark, tables).collect()]
+
+    assert results() == [(9, 8)]
+    # A late order for a month that is already finished.
+    rows["sales_orders"].append(order(3, 1, 100, D(2026, 2, 1), 6))
+    write_tables(spark, rows, tables)
+    assert results() == [(15, 8)]
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
