@@ -583,3 +583,15 @@ def reorder_feedback_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unshipped_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Filled orders that did not become a shipment, with the reason."""
     return logistics.unshipped_orders(_model(spark, tables_dir).shipment_candidates)
+
+
+def count_cost_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cycle-count effort per ABC class against the shrinkage it finds."""
+    raw = RawTables(spark, tables_dir)
+    return counts.count_cost_by_class(raw.physical_counts, raw.products)
+
+
+def delivery_date_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per carrier and month, how often a shipment's delivery date is the one its order gives."""
+    m = _model(spark, tables_dir, staged=True)
+    return logistics.delivery_date_agreement(m.shipments_with_plan, m.allocated)

@@ -236,3 +236,36 @@ def days_since_last_count(keys: DataFrame, physical_counts: DataFrame, horizon:
         F.coalesce(F.datediff(horizon.end_lit(), "last_count_date"), F.lit(horizon.days)).cast("int").alias("days_without_count"),
         F.col("last_count_date").isNull().alias("never_counted"),
     )
+
+
+def count_cost_by_class(physical_counts: DataFrame, products: DataFrame) -> DataFrame:
+    """Cycle-count effort per ABC class against the shrinkage it finds, to tune how often a class is counted.
+
+    Effort takes every count; shrinkage only counts with both quantities.
+    ``shortfall`` is book stock minus counted stock, negative where more was
+    found; a null or unknown unit cost adds no value.  The class is ``none``
+    where the product or its class is unknown.
+    """
+    classes = products.select("sku_id", clean_class("abc_curve").alias("curve"), "unit_cost")
+    short = F.col("theoretical_qty_at_count") - F.col("counted_qty")
+    out = (
+        physical_counts.join(classes, "sku_id", "left")
+        .groupBy(F.coalesce("curve", F.lit("none")).alias("curve"))
+        .agg(
+            F.count_distinct("sku_id", "warehouse_id").alias("key_count"),
+            F.count(F.lit(1)).alias("count_n"),
+            F.count(short).alias("measured_n"),
+            F.coalesce(F.sum(short), F.lit(0)).cast("long").alias("shortfall_units"),
+            F.coalesce(F.sum(short * F.coalesce("unit_cost", F.lit(0.0))), F.lit(0.0)).alias("shortfall_value"),
+        )
+    )
+    return out.select(
+        "curve",
+        "key_count",
+        "count_n",
+        safe_ratio("count_n", "key_count").alias("counts_per_key"),
+        "measured_n",
+        "shortfall_units",
+        "shortfall_value",
+        safe_ratio("shortfall_units", "measured_n").alias("shortfall_per_count"),
+    )

@@ -201,3 +201,30 @@ def replenishment_calendar(
     ).withColumn("promised_date", F.date_add("order_date", F.col("_lead")))
     numbered = sequential_ids(planned, ["sku_id", "slot"], "po_id")
     return numbered.select("po_id", "sku_id", "supplier_id", "slot", "order_date", "promised_date")
+
+
+def delivery_date_agreement(shipments: DataFrame, allocated: DataFrame) -> DataFrame:
+    """Per carrier and order month, how often a shipment's delivery date is the one its order gives.
+
+    The two are computed apart: from the dispatch plan, and from the order's own
+    delivery lag.  Orders without a date of their own are counted, not compared.
+    """
+    own = allocated.select("order_id", "order_date", F.col("actual_delivery_date").alias("order_day"))
+    gap = F.datediff("actual_delivery_date", "order_day")
+    out = (
+        shipments.select("order_id", "carrier_id", "actual_delivery_date")
+        .join(own, "order_id")
+        .groupBy("carrier_id", F.trunc("order_date", "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("shipment_count"),
+            F.count(gap).alias("compared"),
+            F.count_if(gap == 0).alias("agreed"),
+            F.count_if(gap < 0).alias("earlier"),
+            F.count_if(gap > 0).alias("later"),
+            F.avg(gap).alias("mean_gap_days"),
+        )
+    )
+    return out.select(
+        "carrier_id", "month", "shipment_count", "compared", "agreed", "earlier", "later",
+        safe_ratio("agreed", "compared").alias("agreement_rate"), "mean_gap_days",
+    )

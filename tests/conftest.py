@@ -16,5 +16,6 @@ def data_root() -> str:
 def spark():
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     s = local_session("shelfwise-tests", cores=8, work_dir=work)
+    s.conf.set("spark.sql.shuffle.partitions", "8")
     yield s
     s.stop()

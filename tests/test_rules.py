@@ -25,6 +25,14 @@ def test_stock_policy_examples(spark):
     assert (got[(3, 10)].avg_daily_demand, got[(3, 10)].safety_stock, got[(3, 10)].reorder_point) == (0.5, 2, 3)
 
 
+def test_demand_rate_ties_round_up(spark):
+    rows = base_rows()
+    # 798 units in 40 orders: 798 / 40 / 30 is exactly 0.665.
+    rows["sales_orders"] = [order(i, 1, 100, D(2026, 3, 1), 20 - (i < 2)) for i in range(40)]
+    (row,) = jobs.stock_policy(spark, write_tables(spark, rows)).collect()
+    assert row.avg_daily_demand == 0.67
+
+
 def test_count_calendar_examples(spark):
     days = spark.createDataFrame(
         [("B", D(2026, 1, 5)), ("B", D(2026, 1, 12)), ("B", D(2026, 1, 19)), ("B", D(2026, 1, 26)),
@@ -79,7 +87,7 @@ def test_product_label_example(spark):
                                  "sku_id bigint, sku_name string, category string, supplier_id bigint, "
                                  "unit_cost double, weight_kg double, abc_curve string")
     r = master_data.conform_products(prod).first()
-    assert r.sku_label == "ÓPT-Lumor-123456"
+    assert (r.sku_label, r.unit_cost, r.weight_kg) == ("ÓPT-Lumor-123456", 2.68, 1.01)
 
 
 def test_partner_scores_clamp_and_keep_nulls(spark):
