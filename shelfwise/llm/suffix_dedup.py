@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.llm.components import stored
-from shelfwise.llm.text import BASE, BYTE_CODES, RollingHash, TextBlock, append_columns, mix, text_blocks
+from shelfwise.llm.text import BYTE_CODES, RollingHash, TextBlock, append_columns, mix, text_blocks
 
 GRAM = 64
 FILTER_BITS = 27
 LARGE_ANCHOR = 500
-SORT_BYTES = 1 << 20
+SORT_BYTES = 1 << 19
 PLACE = np.uint64(2**30 - 1)
 ALL_BITS = 2**64 - 1
 
@@ -229,14 +229,19 @@ def remove_repeated_strings(
         roll = RollingHash()
         names = ["key", "copies", "doc", "windows", "before", "text"]
         for batch in batches:
+            distinct: dict[int, list] = {}
             for block, ids in _batches(batch):
                 s = Segments(block, width, roll)
                 picked = np.flatnonzero(_in_filter(s.gram, some.value))
                 often = _in_filter(s.gram[picked], large.value)
                 k = picked[~often]
-                made = (s.gram[k].view(np.int64), np.ones(len(k), np.int64), ids[s.text[k]], s.place[k] << 16 | s.count[k], s.anchor[k] - s.start[k])
-                slices = [block.data[a:b].tobytes() for a, b in zip(s.start[k], s.start[k] + s.count[k] + width - 1)]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, made), pa.array(slices, pa.binary())], names=names)
+                made = (s.gram[k].view(np.int64), ids[s.text[k]], s.place[k] << 16 | s.count[k], s.anchor[k] - s.start[k])
+                spans = zip(s.start[k].tolist(), (s.start[k] + s.count[k] + width - 1).tolist())
+                for body, (lo, hi), *row in zip(s.body[k].tolist(), spans, *(c.tolist() for c in made)):
+                    if body in distinct:
+                        distinct[body][1] += 1
+                    else:
+                        distinct[body] = [row[0], 1, *row[1:], block.data[lo:hi].tobytes()]
                 k = picked[often]
                 if len(k):
                     own = np.repeat(k, s.count[k])
@@ -246,6 +251,9 @@ def remove_repeated_strings(
                     _, at, copies = np.unique(hashes, return_index=True, return_counts=True)
                     made = (hashes[at].view(np.int64), copies, ids[s.text[own[at]]], (s.place[own] + step)[at] << 16 | 1, np.zeros(len(at), np.int64))
                     yield pa.RecordBatch.from_arrays([*map(pa.array, made), pa.nulls(len(at), pa.binary())], names=names)
+            if distinct:
+                kinds = [pa.int64()] * 5 + [pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*distinct.values()), kinds)], names=names)
 
     rows = stored(
         texts.mapInArrow(contested, "key long, copies long, doc long, windows long, before long, text binary"), "segments"
@@ -256,8 +264,13 @@ def remove_repeated_strings(
 
     def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def unique_runs(part: list[np.ndarray]) -> pa.RecordBatch:
-            key, doc, windows, before, text = part
-            unique = unique_windows(text.tolist(), before, key.tolist(), np.ones(len(key)), width)
+            kinds: dict[bytes, int] = {}
+            kind = np.array([kinds.setdefault(t, len(kinds)) for t in part[5]])
+            total = np.bincount(kind, part[1])
+            first = np.zeros(len(kinds), np.int64)
+            first[kind[::-1]] = np.arange(len(kind))[::-1]
+            key, _, doc, windows, before, text = (c[first] for c in part)
+            unique = unique_windows(text.tolist(), before, key.tolist(), total, width)
             edge = np.diff(np.pad(unique[:, ::-1].astype(np.int8), ((0, 0), (1, 1))))
             (row, first), (_, last) = np.nonzero(edge == 1), np.nonzero(edge == -1)
             start = (windows[row] >> 16) + before[row] - (width - GRAM) + first
@@ -266,7 +279,7 @@ def remove_repeated_strings(
         held: list[list[np.ndarray]] = []
         size = 0
         for batch in batches:
-            columns = [np.asarray(c) for c in batch.columns[:4]] + [batch.column(4).to_numpy(zero_copy_only=False)]
+            columns = [np.asarray(c) for c in batch.columns[:5]] + [batch.column(5).to_numpy(zero_copy_only=False)]
             cut = np.flatnonzero(columns[0][1:] != columns[0][:-1]) + 1
             if held and len(columns[0]) and held[-1][0][-1] != columns[0][0]:
                 cut = np.concatenate([[0], cut])
@@ -274,7 +287,7 @@ def remove_repeated_strings(
             for hi in [*cut.tolist(), len(columns[0])]:
                 if lo < hi:
                     held.append([c[lo:hi] for c in columns])
-                    size += sum(map(len, held[-1][4]))
+                    size += sum(map(len, held[-1][5]))
                 if size > SORT_BYTES and hi < len(columns[0]):
                     yield unique_runs([np.concatenate(c) for c in zip(*held)])
                     held, size = [], 0
@@ -282,7 +295,7 @@ def remove_repeated_strings(
         if held:
             yield unique_runs([np.concatenate(c) for c in zip(*held)])
 
-    compared = rows.where("text is not null").select("key", "doc", "windows", "before", "text")
+    compared = rows.where("text is not null").select("key", "copies", "doc", "windows", "before", "text")
     sorted_windows = compared.repartition("key").sortWithinPartitions("key").mapInArrow(sort_suffixes, "doc long, windows long")
     unique = (
         anchors.where("copies = 1").select("doc", "windows")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 BASE = 0x9E3779B97F4A7C15
 BYTE_CODES = np.random.default_rng(20260101).integers(1, 2**63, 256, dtype=np.uint64)
 
