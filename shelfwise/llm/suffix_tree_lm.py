@@ -26,10 +26,10 @@ from shelfwise.llm.text import BYTE_CODES, RollingHash, append_columns
 DEPTH = 4
 SYMBOL_BITS = 6
 SYMBOLS = 1 << SYMBOL_BITS
-LEAST_SHARE = 2.0**-18
-LEAST_DIVERGENCE = 8.0
-COMMON_WORDS = 1 << 20
-WORD_WEIGHT = 0.93
+LEAST_SHARE = 2.0**-17
+LEAST_DIVERGENCE = 20.0
+COMMON_WORDS = 1 << 18
+WORD_WEIGHT = 0.9
 TEXTS_AT_ONCE = 256
 END = b"\n"
 END_WORD = -1
@@ -153,11 +153,25 @@ def state_counts(counts: DataFrame) -> DataFrame:
     return level.join(kept, ["depth", "context"]).select("depth", "context", "symbol", "n")
 
 
+def longest_suffixes(names: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """By depth: its states, their contexts, and the longest suffix state of every context of that depth.
+
+    A depth's own states enter the last array after it is given out.
+    """
+    state = np.full(1, len(names), np.int32)
+    for depth in range(DEPTH + 1):
+        state = np.tile(state, SYMBOLS) if depth else state
+        here = np.flatnonzero(names >> (SYMBOL_BITS * DEPTH) == depth)
+        own = names[here] & ((1 << (SYMBOL_BITS * DEPTH)) - 1)
+        yield here, own, state
+        state[own] = here
+
+
 @dataclass
 class SuffixTree:
-    """``state`` has the longest suffix state of every context; ``logs`` each state's log10 chance of every symbol."""
+    """The states' depths and contexts, packed and in order, and each one's log10 chance of every symbol."""
 
-    state: np.ndarray
+    names: np.ndarray
     logs: np.ndarray
     byte_logs: np.ndarray
 
@@ -167,22 +181,23 @@ class SuffixTree:
         counts = np.zeros((len(names) + 1, SYMBOLS))
         counts[at, symbol] = n
         chance = np.full((len(names) + 1, SYMBOLS), 1 / SYMBOLS)
-        state = np.full(1, len(names), np.int32)
-        for d in range(DEPTH + 1):
-            if d:
-                state = np.tile(state, SYMBOLS)
-            here = np.flatnonzero(names >> (SYMBOL_BITS * DEPTH) == d)
-            own = names[here] & ((1 << (SYMBOL_BITS * DEPTH)) - 1)
+        for here, own, state in longest_suffixes(names):
             kinds = (counts[here] > 0).sum(1, keepdims=True)
             chance[here] = (counts[here] + kinds * chance[state[own]]) / (counts[here].sum(1, keepdims=True) + kinds)
-            state[own] = here
         size = np.bincount(SYMBOL_OF, seen + 1.0, SYMBOLS)
-        return cls(state, np.log10(chance).astype(np.float32), np.log10((seen + 1) / size[SYMBOL_OF]).astype(np.float32))
+        return cls(names, np.log10(chance).astype(np.float32), np.log10((seen + 1) / size[SYMBOL_OF]).astype(np.float32))
 
-    def spell(self, s: Sequences) -> tuple[np.ndarray, np.ndarray]:
+    def states(self) -> np.ndarray:
+        """The longest suffix state of every context of full depth."""
+        state = np.zeros(0, np.int32)
+        for _, _, state in longest_suffixes(self.names):
+            pass
+        return state
+
+    def spell(self, s: Sequences, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Text and log10 chance of each word with the space or end after it; a wordless text has its end alone."""
         context, byte = s.contexts()
-        logs = self.logs[self.state[context], SYMBOL_OF[byte]] + self.byte_logs[byte]
+        logs = self.logs[states[context], SYMBOL_OF[byte]] + self.byte_logs[byte]
         stop = (byte == 10) | (byte == 32)
         starts = np.flatnonzero(np.concatenate([[True], stop[:-1]]))
         return s.text[s.told][starts], np.add.reduceat(logs, starts, dtype=float)
@@ -196,6 +211,22 @@ def _learn(counts: DataFrame) -> SuffixTree:
     return SuffixTree.build(*states.T, seen)
 
 
+def _most_frequent(words: DataFrame) -> np.ndarray:
+    """Hash and count, by hash, of the most frequent words: at most ``COMMON_WORDS``, cut at a frequency."""
+    band = F.floor(F.log2("n") * 8)
+    held, least = 0, None
+    for row in sorted(words.groupBy(band.alias("band")).count().collect(), reverse=True):
+        held += row["count"]
+        if held > COMMON_WORDS:
+            break
+        least = row["band"]
+    if least is None:
+        return np.zeros((0, 2), np.int64)
+    table = words.where(band >= least).toArrow()
+    top = np.column_stack([np.asarray(c, np.int64) for c in table.columns])
+    return top[np.argsort(top[:, 0])]
+
+
 def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with log10 probabilities of each whole text under models learnt from all of ``training``.
 
@@ -211,19 +242,19 @@ def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text") ->
     counts = stored(count_corpus(training, text_col), "counts")
     tree = context.broadcast(_learn(counts))
     words = counts.where((F.col("kind") == WORD) & (F.col("n") > 0)).select(F.col("key").alias("word"), "n")
-    n_all, n_kinds = (int(x or 0) for x in words.agg(F.sum("n"), F.count("*")).first())
-    frequent = words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
-    top = np.column_stack([np.asarray(c, np.int64) for c in frequent.columns])
-    common = context.broadcast(top[np.argsort(top[:, 0])])
-    ends = int(top[top[:, 0] == END_WORD, 1].sum())
+    total = words.agg(F.sum("n"), F.count("*"), F.sum(F.when(F.col("word") == END_WORD, F.col("n")))).first()
+    n_all, n_kinds, ends = (int(x or 0) for x in total)
+    common = context.broadcast(_most_frequent(words))
     document = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
 
-    def find(word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each word is a common one, and where."""
-        names = common.value[:, 0]
+    def count_of(word: np.ndarray) -> np.ndarray:
+        """How often each word occurs in training if it is a common one, else 0."""
+        names, counted = common.value.T
+        if not len(names):
+            return np.zeros(len(word), np.int64)
         kinds, which = np.unique(word, return_inverse=True)
-        at = np.minimum(np.searchsorted(names, kinds), max(0, len(names) - 1))[which]
-        return (names[at] == word if len(names) else np.zeros(len(word), bool)), at
+        at = np.minimum(np.searchsorted(names, kinds), len(names) - 1)
+        return np.where(names[at] == kinds, counted[at], 0)[which]
 
     def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         roll = RollingHash()
@@ -231,7 +262,7 @@ def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text") ->
             ids, lo = np.asarray(batch.column(0)), 0
             for s in _sequences(batch.column(1)):
                 text, word = s.words(roll)
-                rare = ~find(word)[0]
+                rare = count_of(word) == 0
                 columns = [ids[lo + text[rare]], word[rare]]
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["document", "word"])
                 lo += len(s.sizes)
@@ -243,22 +274,22 @@ def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text") ->
     facts = facts.join(copies, "document")
 
     def score(rows: Iterator[list[pa.Array]]) -> Iterator[list[pa.Array]]:
-        roll = RollingHash()
+        roll, states = RollingHash(), tree.value.states()
         for (texts,) in rows:
             columns: list[list[np.ndarray]] = [[np.zeros(0)] for _ in range(4)]
             for s in _sequences(texts):
                 text, word = s.words(roll)
-                known, at = find(word)
-                logs = np.log10(common.value[at[known], 1] + 1.0)
+                times = count_of(word)
+                known = times > 0
                 n = len(s.sizes)
-                owner, spelt = tree.value.spell(s)
+                owner, spelt = tree.value.spell(s, states)
                 share = np.zeros(len(spelt))
-                share[s.n_words[owner] > 0] = np.where(known, common.value[at, 1], 0) / max(1, n_all)
+                share[s.n_words[owner] > 0] = times / max(1, n_all)
                 last = np.concatenate([owner[1:] != owner[:-1], [True]])
                 share *= np.where(last, ends, n_all - 2 * ends) / max(1, n_all - ends)
                 mixed = np.log10(WORD_WEIGHT * share + (1 - WORD_WEIGHT) * 10**spelt)
                 mixed = np.where(s.n_words[owner] > 0, np.maximum(mixed, np.log10(1 - WORD_WEIGHT) + spelt), spelt)
-                made = (s.n_words + 1, np.bincount(text[known], minlength=n), np.bincount(text[known], logs, n), np.bincount(owner, mixed, n))
+                made = (s.n_words + 1, np.bincount(text[known], minlength=n), np.bincount(text, np.log10(times + 1.0), n), np.bincount(owner, mixed, n))
                 for column, part in zip(columns, made):
                     column.append(part)
             yield [pa.array(np.concatenate(c).astype(t)) for c, t in zip(columns, (np.int64, np.int64, float, float))]
