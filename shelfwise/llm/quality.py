@@ -25,7 +25,10 @@ LATENT = 48
 NEIGHBOURS = 15
 
 SHAPE_OF_BYTE = np.array(
-    [ord("a") if chr(c).islower() or c > 127 else ord("A") if chr(c).isupper() else ord("0") if chr(c).isdigit() else c for c in range(256)],
+    [
+        ord("a") if chr(c).islower() or c > 127 else ord("A") if chr(c).isupper() else ord("0") if chr(c).isdigit() else c
+        for c in range(256)
+    ],
     np.uint32,
 )
 

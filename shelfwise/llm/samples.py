@@ -23,7 +23,9 @@ def labelled_features(
     text_col: str = "text",
     kind: str = "<f4",
 ) -> tuple[list[np.ndarray], list]:
-    """Feature vectors, of element type ``kind``, and labels of about ``per_label`` rows of each label, never over twice that number a label.
+    """Feature vectors, of element type ``kind``, and labels of about ``per_label`` rows of each label.
+
+    There are never more than twice ``per_label`` rows for each label overall.
 
     Rows are picked by a hash of their text and label count, so the same table
     gives the same sample.  Null labels and null texts are left out.
@@ -43,7 +45,8 @@ def labelled_features(
             lo = 0
             for block in text_blocks(batch.column(1), most=TEXTS_AT_ONCE):
                 rows = [r.tobytes() for r in features(block)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, len(block)), pa.array(rows, pa.binary())], names=["label", "x"])
+                labels = batch.column(0).slice(lo, len(block))
+                yield pa.RecordBatch.from_arrays([labels, pa.array(rows, pa.binary())], names=["label", "x"])
                 lo += len(block)
 
     schema = f"label {chosen.schema['label'].dataType.simpleString()}, x binary"

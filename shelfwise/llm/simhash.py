@@ -175,7 +175,8 @@ def one_per_group(docs: DataFrame, radius: int, id_col: str = "doc_id") -> DataF
     ids come last.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    marked = stored(docs.select(row, "fingerprint", F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("at")), "marked")
+    place = F.monotonically_increasing_id().alias("at")
+    marked = stored(docs.select(row, "fingerprint", F.col(id_col).alias("id"), place), "marked")
     groups = group_near_duplicates(marked.select("fingerprint", "id", "at"), radius, "id")
     first = groups.groupBy("group_root").agg(F.min(F.struct(F.col("id").isNull(), "id", "at"))["at"].alias("at"))
     return marked.join(first.select("at"), "at", "left_semi").select("row.*")

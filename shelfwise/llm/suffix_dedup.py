@@ -87,8 +87,9 @@ def repeated_anchor_filters(anchors: DataFrame) -> tuple[np.ndarray, np.ndarray]
                 np.bitwise_or.at(both[row], some >> 3, np.uint8(1) << (some & 7).astype(np.uint8))
         used = np.flatnonzero(both[0].reshape(-1, 4096).any(1))
         for page in used:
+            held = both[:, page * 4096 : (page + 1) * 4096]
             yield pa.RecordBatch.from_pydict(
-                {"page": [int(page)], "some": [both[0, page * 4096 :][:4096].tobytes()], "large": [both[1, page * 4096 :][:4096].tobytes()]}
+                {"page": [int(page)], "some": [held[0].tobytes()], "large": [held[1].tobytes()]}
             )
 
     filters = np.zeros((2, 2**FILTER_BITS // 8), np.uint8)
@@ -249,7 +250,8 @@ def remove_repeated_strings(
                     start = s.start[own] + step
                     hashes = mix(roll.slices(s.prefixes, start, start + width))
                     _, at, copies = np.unique(hashes, return_index=True, return_counts=True)
-                    made = (hashes[at].view(np.int64), copies, ids[s.text[own[at]]], (s.place[own] + step)[at] << 16 | 1, np.zeros(len(at), np.int64))
+                    place = (s.place[own] + step)[at] << 16 | 1
+                    made = (hashes[at].view(np.int64), copies, ids[s.text[own[at]]], place, np.zeros(len(at), np.int64))
                     yield pa.RecordBatch.from_arrays([*map(pa.array, made), pa.nulls(len(at), pa.binary())], names=names)
             if distinct:
                 kinds = [pa.int64()] * 5 + [pa.binary()]

@@ -289,7 +289,12 @@ def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text") ->
                 share *= np.where(last, ends, n_all - 2 * ends) / max(1, n_all - ends)
                 mixed = np.log10(WORD_WEIGHT * share + (1 - WORD_WEIGHT) * 10**spelt)
                 mixed = np.where(s.n_words[owner] > 0, np.maximum(mixed, np.log10(1 - WORD_WEIGHT) + spelt), spelt)
-                made = (s.n_words + 1, np.bincount(text[known], minlength=n), np.bincount(text, np.log10(times + 1.0), n), np.bincount(owner, mixed, n))
+                made = (
+                    s.n_words + 1,
+                    np.bincount(text[known], minlength=n),
+                    np.bincount(text, np.log10(times + 1.0), n),
+                    np.bincount(owner, mixed, n),
+                )
                 for column, part in zip(columns, made):
                     column.append(part)
             yield [pa.array(np.concatenate(c).astype(t)) for c, t in zip(columns, (np.int64, np.int64, float, float))]

@@ -100,11 +100,13 @@ def top_k(
                     at, score = max_score(v, one, k, np.flatnonzero(ids == name))
                     first = np.lexsort((ids[at], -score))[:k]
                     found.append((np.full(len(first), name), ids[at][first], score[first].astype(np.int64)))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["query_id", "vec_id", "score"])
+                columns = [pa.array(np.concatenate(c)) for c in zip(*found)]
+                yield pa.RecordBatch.from_arrays(columns, names=["query_id", "vec_id", "score"])
 
     # The queries are a stated set: each of their blocks meets each shard once.
     blocks = shards.repartition("shard_ids").crossJoin(asked.withColumnRenamed("length", "query_length"))
     pairs = blocks.where("length = query_length").select("length", "shard_ids", "shard", "query_ids", "query")
     best = pairs.mapInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", "vec_id", "score")
