@@ -2,34 +2,42 @@
 
 Each stage works on all that the one before it kept.  Stages may be run on
 their own: ``stage(spark, docs, tables_dir)`` returns the documents it keeps.
+Write a stage's result before the next stage begins, which deletes the working
+tables of the stages before it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.byte_bpe import decode_ids, encode_texts, ranks_file
-from shelfwise.llm.components import stored
+from shelfwise.llm.components import discard_stored, keep_stored
 from shelfwise.llm.decontaminate import mark_benchmark_passages
 from shelfwise.llm.language import UNDETERMINED, identify_language, learn_languages
 from shelfwise.llm.simhash import add_fingerprints, one_per_group
 from shelfwise.llm.suffix_dedup import remove_repeated_strings
+from shelfwise.plans.storage import table_location, write_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a determinable language: null texts and texts without a letter."""
+    keep_stored()
     found = identify_language(docs, learn_languages(docs))
     return found.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document of smallest id of each group linked by SimHash fingerprints."""
+    discard_stored(spark)
     return one_per_group(add_fingerprints(docs, shingle=3), radius=2).select(*docs.columns)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut every 200-byte string that occurs more than once out of the texts; characters cut in half go with it."""
+    discard_stored(spark)
     found = remove_repeated_strings(docs)
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
     cut = found.withColumn("text", F.when(F.col("n_removed") > 0, text).otherwise(F.col("text")))
@@ -38,12 +46,14 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
+    discard_stored(spark)
     items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
     return mark_benchmark_passages(docs, items).where(F.col("n_hit") == 0).select(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to exactly its text."""
+    discard_stored(spark)
     encoded = decode_ids(encode_texts(docs, ranks_file()), ranks_file())
     exact = F.col("decoded") == F.coalesce(F.col("text"), F.lit("")).cast("binary")
     return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", exact.alias("exact"))
@@ -61,6 +71,7 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run all stages on the ``documents`` table; each result is stored before the next stage reads it."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    folder = table_location(spark, "corpus", uuid.uuid4().hex)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), name)
+        docs = write_table(stage(spark, docs, tables_dir), f"{folder}/{name}")
     return docs

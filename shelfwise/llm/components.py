@@ -4,15 +4,32 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.plans.storage import table_location, write_table
 
+#: Folders that ``discard_stored`` may delete.
+MADE: list[str] = []
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder in the shared output location, and read back: later steps start from its rows."""
-    return write_table(df, table_location(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}"))
+    path = table_location(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}")
+    MADE.append(path)
+    return write_table(df, path)
+
+
+def keep_stored() -> None:
+    """Leave what ``stored`` has made so far in place, for results that may still read it."""
+    MADE.clear()
+
+
+def discard_stored(spark: SparkSession) -> None:
+    """Delete the folders that ``stored`` has made since ``keep_stored``; no result that reads them may be pending."""
+    while MADE:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(MADE.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -17,11 +17,14 @@ SPAN = 10
 GRAM = 5
 WINDOW = SPAN - GRAM + 1
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def words_of(text: Column) -> Column:
     """ASCII letters and digits and all other characters beyond ASCII make words; A-Z in lower case."""
-    lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    ascii_only = F.length(text) == F.octet_length(text)
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    lower = F.when(ascii_only, F.lower(text)).otherwise(letter_by_letter)
     return F.regexp_extract_all(F.coalesce(lower, F.lit("")), F.lit(f"({WORD})"), F.lit(1))
 
 
@@ -79,8 +82,10 @@ def mark_benchmark_passages(
     )
 
     places = (
-        texts.dropDuplicates(["document"])
+        docs.select(document.alias("document"), F.col(text_col).alias("text"))
         .join(suspects, "document", "left_semi")
+        .dropDuplicates(["document"])
+        .select("document", words_of(F.col("text")).alias("words"))
         .select("document", "words", F.posexplode("words").alias("start", "opening"))
         .select("document", "start", "opening", F.slice("words", F.col("start") + 1, SPAN).alias("ahead"))
     )
@@ -111,7 +116,7 @@ def mark_benchmark_passages(
     rows = docs.select(
         document.alias("document"),
         F.struct(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(kept)]).alias("row"),
-        F.size(words_of(F.col(text_col))).cast("long").alias("n_words"),
+        F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD_ANY_CASE)), F.lit(0)).cast("long").alias("n_words"),
     )
     return rows.join(facts, "document", "left").select(
         *[F.col("row").getField(f"c{i}").alias(c) for i, c in enumerate(kept)],
