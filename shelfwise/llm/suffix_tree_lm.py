@@ -4,9 +4,10 @@ The tree predicts the next byte from the longest suffix of the text so far that
 it keeps as a state.  A context becomes a state if it is frequent enough and
 its next-symbol distribution diverges from that of the context one byte
 shorter.  Each state's distribution is smoothed with the one it refines.
-A word's chance is a mixture of this spelling and, for the most frequent words,
-of the word's own share of the corpus.  A word-frequency baseline comes with the
-score.
+A word's chance is a mixture of this spelling and of the word's own share of the
+corpus.  Counts of the most frequent words are at hand everywhere; those of all
+others are joined to the texts that need them.  A word-frequency baseline comes
+with the score.
 """
 
 from __future__ import annotations
@@ -227,6 +228,16 @@ def _most_frequent(words: DataFrame) -> np.ndarray:
     return top[np.argsort(top[:, 0])]
 
 
+def _count_of(word: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Each word's count in a table of hashes and counts, ordered by hash; 0 for words that it lacks."""
+    if not len(table):
+        return np.zeros(len(word), np.int64)
+    names, counted = table.T
+    kinds, which = np.unique(word, return_inverse=True)
+    at = np.minimum(np.searchsorted(names, kinds), len(names) - 1)
+    return np.where(names[at] == kinds, counted[at], 0)[which]
+
+
 def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with log10 probabilities of each whole text under models learnt from all of ``training``.
 
@@ -247,40 +258,30 @@ def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text") ->
     common = context.broadcast(_most_frequent(words))
     document = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
 
-    def count_of(word: np.ndarray) -> np.ndarray:
-        """How often each word occurs in training if it is a common one, else 0."""
-        names, counted = common.value.T
-        if not len(names):
-            return np.zeros(len(word), np.int64)
-        kinds, which = np.unique(word, return_inverse=True)
-        at = np.minimum(np.searchsorted(names, kinds), len(names) - 1)
-        return np.where(names[at] == kinds, counted[at], 0)[which]
-
     def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         roll = RollingHash()
         for batch in batches:
             ids, lo = np.asarray(batch.column(0)), 0
             for s in _sequences(batch.column(1)):
                 text, word = s.words(roll)
-                rare = count_of(word) == 0
+                rare = _count_of(word, common.value) == 0
                 columns = [ids[lo + text[rare]], word[rare]]
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["document", "word"])
                 lo += len(s.sizes)
 
     once = docs.select(document.alias("document"), F.col(text_col).alias("text"))
     rare = once.mapInArrow(rare_words, "document long, word long").join(words, "word")
-    copies = once.groupBy("document").agg(F.count("*").alias("copies"))
-    facts = rare.groupBy("document").agg(F.sum(F.log10(F.col("n") + 1.0)).alias("rare_logs"), F.count("*").alias("rare_known"))
-    facts = facts.join(copies, "document")
+    facts = rare.groupBy("document").agg(F.collect_set(F.struct("word", "n")).alias("rare"))
 
     def score(rows: Iterator[list[pa.Array]]) -> Iterator[list[pa.Array]]:
         roll, states = RollingHash(), tree.value.states()
-        for (texts,) in rows:
-            columns: list[list[np.ndarray]] = [[np.zeros(0)] for _ in range(4)]
+        for texts, rare in rows:
+            found = np.column_stack([np.asarray(c, np.int64) for c in rare.flatten().flatten()])
+            found = found[np.unique(found[:, 0], return_index=True)[1]]
+            columns: list[list[np.ndarray]] = [[np.zeros(0)] for _ in range(5)]
             for s in _sequences(texts):
                 text, word = s.words(roll)
-                times = count_of(word)
-                known = times > 0
+                times = _count_of(word, common.value) + _count_of(word, found)
                 n = len(s.sizes)
                 owner, spelt = tree.value.spell(s, states)
                 share = np.zeros(len(spelt))
@@ -289,27 +290,20 @@ def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text") ->
                 share *= np.where(last, ends, n_all - 2 * ends) / max(1, n_all - ends)
                 mixed = np.log10(WORD_WEIGHT * share + (1 - WORD_WEIGHT) * 10**spelt)
                 mixed = np.where(s.n_words[owner] > 0, np.maximum(mixed, np.log10(1 - WORD_WEIGHT) + spelt), spelt)
+                n_tokens = s.n_words + 1
+                base = np.bincount(text, np.log10(times + 1.0), n) + np.log10(ends + 1)
                 made = (
-                    s.n_words + 1,
-                    np.bincount(text[known], minlength=n),
-                    np.bincount(text, np.log10(times + 1.0), n),
+                    n_tokens,
+                    np.bincount(text[times > 0], minlength=n) + int(ends > 0),
+                    np.full(n, n_all),
+                    base - n_tokens * np.log10(n_all + n_kinds + 1),
                     np.bincount(owner, mixed, n),
                 )
                 for column, part in zip(columns, made):
                     column.append(part)
-            yield [pa.array(np.concatenate(c).astype(t)) for c, t in zip(columns, (np.int64, np.int64, float, float))]
-
-    kinds = (("n_tokens", T.LongType()), ("n_known", T.LongType()), ("base_score", T.DoubleType()), ("score", T.DoubleType()))
-    scored = append_columns(docs.drop("train_tokens"), text_col, score, T.StructType([T.StructField(*k) for k in kinds]))
-    copied = F.coalesce("copies", F.lit(1))
-    base = F.col("base_score") + F.coalesce("rare_logs", F.lit(0.0)) / copied + float(np.log10(ends + 1))
-    row = F.struct(*[F.col(f"`{c}`") for c in scored.columns if c not in dict(kinds)]).alias("row")
-    packed = scored.select(row, document.alias("document"), *dict(kinds))
-    return packed.join(facts, "document", "left").select(
-        "row.*",
-        "n_tokens",
-        (F.col("n_known") + F.coalesce(F.col("rare_known") / copied, F.lit(0.0)).cast("long") + int(ends > 0)).alias("n_known"),
-        F.lit(n_all).cast("long").alias("train_tokens"),
-        (base - F.col("n_tokens") * float(np.log10(n_all + n_kinds + 1))).alias("base_score"),
-        "score",
-    )
+            yield [pa.array(np.concatenate(c).astype(t)) for c, t in zip(columns, (np.int64,) * 3 + (float,) * 2)]
+
+    kinds = [(name, T.LongType()) for name in ("n_tokens", "n_known", "train_tokens")]
+    kinds += [(name, T.DoubleType()) for name in ("base_score", "score")]
+    schema = T.StructType([T.StructField(*k) for k in kinds])
+    return append_columns(docs, text_col, score, schema, facts, {"document": document})

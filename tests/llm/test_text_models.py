@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from shelfwise.llm import suffix_tree_lm
 from shelfwise.llm.byte_bpe import SPLIT_PATTERN, PerfectHash, decode_ids, encode_texts, ranks_file, read_ranks
 from shelfwise.llm.decontaminate import mark_benchmark_passages
 from shelfwise.llm.language import identify_language, learn_languages
@@ -127,6 +128,20 @@ def test_language_model_baseline_and_probabilities(spark):
     assert score_texts(docs.limit(0), docs).count() == 0
 
 
+def test_scores_do_not_depend_on_which_words_count_as_common(spark, monkeypatch):
+    docs = documents(spark, odd_documents())
+    training = docs.where("doc_id % 2 = 0")
+
+    def scores():
+        rows = score_texts(docs, training).select("doc_id", "text", "n_known", "base_score", "score").collect()
+        return sorted(tuple(r)[2:] for r in rows)
+
+    expected = scores()
+    for most in (0, 100):
+        monkeypatch.setattr(suffix_tree_lm, "COMMON_WORDS", most)
+        assert np.allclose(scores(), expected)
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = [(i, [float(x) for x in rng.normal(size=6).round(1)]) for i in range(90)]
