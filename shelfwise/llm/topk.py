@@ -71,21 +71,23 @@ def max_score(vectors: np.ndarray, query: np.ndarray, k: int, own: np.ndarray) -
 def top_k(
     vectors: DataFrame, queries: Column, k: int, id_col: str = "vec_id", vector_col: str = "embedding", scale: int = 64
 ) -> DataFrame:
-    """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` best vectors for every row that ``queries`` picks.
+    """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` best vectors for every id that ``queries`` picks.
 
     Components become ``floor(scale * x)``; the score is their inner product.
     Every row but the query's own id is a candidate; ties go to the smaller id,
     and all candidates are returned if there are fewer than ``k``.  Vectors
     that are null or empty or hold a null or non-finite component take no
     part, nor do rows without an id; vectors meet only others of their length.
-    Repeated rows are candidates each.
+    Repeated rows are candidates each, but an id is searched for once: if its
+    rows differ, with the vector that comes first in order.
     """
     value = F.col(vector_col).cast("array<double>")
     usable = F.col(id_col).isNotNull() & F.forall(value, lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
     whole = F.transform(value, lambda x: F.floor(x * scale))
     rows = vectors.where(usable).select(F.col(id_col).cast("long").alias("id"), whole.alias("v"), queries.alias("asked"))
     shards = _packed(rows.select("id", "v"), SHARD_ROWS, "shard")
-    asked = _packed(rows.where("asked").select("id", "v").repartition("id"), QUERY_ROWS, "query")
+    once = rows.where("asked AND size(v) > 0").groupBy("id").agg(F.min("v").alias("v"))
+    asked = _packed(once, QUERY_ROWS, "query")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -156,3 +156,13 @@ def test_top_k_matches_brute_force(spark):
         found = top_k(frame, F.col("vec_id") % 10 == 0, k)
         assert sorted(map(tuple, found.collect())) == sorted(expected)
     assert top_k(frame.limit(0), F.col("vec_id") % 10 == 0, 3).count() == 0
+
+
+def test_a_repeated_query_row_keeps_all_its_neighbours(spark):
+    rng = np.random.default_rng(7)
+    vectors = [(i, [float(x) for x in rng.normal(size=6)]) for i in range(60)]
+    schema = "vec_id long, embedding array<double>"
+    single = top_k(spark.createDataFrame(vectors, schema), F.col("vec_id") == 20, 10).collect()
+    repeated = spark.createDataFrame([*vectors, vectors[20], (20, [])], schema)
+    found = top_k(repeated, F.col("vec_id") == 20, 10).collect()
+    assert len({r.vec_id for r in found}) == 10 and sorted(found) == sorted(single)
