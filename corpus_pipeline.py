@@ -25,7 +25,10 @@ from shelfwise.plans.storage import table_location, write_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a determinable language: null texts and texts without a letter."""
     keep_stored()
-    found = identify_language(docs, learn_languages(docs))
+    model = learn_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, model)
     return found.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
 
 

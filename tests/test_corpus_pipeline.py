@@ -1,0 +1,10 @@
+"""Stages of the corpus preparation on small rows."""
+
+from corpus_pipeline import keep_known_languages
+
+
+def test_texts_stay_when_no_row_names_its_language(spark):
+    texts = ["One text", "", None, "12 !?", "\u65e5\u672c", "\u00e9"]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 4, 5]
