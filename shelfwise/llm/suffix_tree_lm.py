@@ -34,7 +34,7 @@ WORD_WEIGHT = 0.9
 TEXTS_AT_ONCE = 256
 END = b"\n"
 END_WORD = -1
-WORD, GRAM, BYTE = 0, 1, 2
+WORD, GRAM, BYTE, TEXT = 0, 1, 2, 3
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
@@ -90,13 +90,13 @@ def _sequences(texts: pa.Array) -> Iterator[Sequences]:
 
 
 def count_corpus(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Counts of all words, grams of ``DEPTH + 1`` symbols, and bytes of the texts: ``kind``, ``key``, ``n``."""
+    """Counts of all words, grams of ``DEPTH + 1`` symbols, bytes, and texts with words: ``kind``, ``key``, ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         roll = RollingHash()
         for batch in batches:
             words, grams, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-            seen = np.zeros(256, np.int64)
+            seen, worded = np.zeros(256, np.int64), 0
             for s in _sequences(batch.column(0)):
                 context, byte = s.contexts()
                 gram, n = np.unique(context << SYMBOL_BITS | SYMBOL_OF[byte], return_counts=True)
@@ -104,6 +104,7 @@ def count_corpus(docs: DataFrame, text_col: str = "text") -> DataFrame:
                 sizes.append(n)
                 words.append(s.words(roll)[1])
                 seen += np.bincount(byte, minlength=256)
+                worded += np.count_nonzero(s.n_words)
             word, n_word = np.unique(np.concatenate(words), return_counts=True)
             gram, at = np.unique(np.concatenate(grams), return_inverse=True)
             n_gram = np.bincount(at, np.concatenate(sizes), len(gram)).astype(np.int64)
@@ -113,6 +114,7 @@ def count_corpus(docs: DataFrame, text_col: str = "text") -> DataFrame:
                 (WORD, np.array([END_WORD]), np.array([len(batch)])),
                 (GRAM, gram, n_gram),
                 (BYTE, found, seen[found]),
+                (TEXT, np.zeros(1), np.array([worded])),
             ):
                 columns = [np.full(len(key), kind, np.int32), key.astype(np.int64), n.astype(np.int64)]
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["kind", "key", "n"])
@@ -255,6 +257,7 @@ def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text") ->
     words = counts.where((F.col("kind") == WORD) & (F.col("n") > 0)).select(F.col("key").alias("word"), "n")
     total = words.agg(F.sum("n"), F.count("*"), F.sum(F.when(F.col("word") == END_WORD, F.col("n")))).first()
     n_all, n_kinds, ends = (int(x or 0) for x in total)
+    worded = int(counts.where(F.col("kind") == TEXT).agg(F.sum("n")).first()[0] or 0)
     common = context.broadcast(_most_frequent(words))
     document = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
 
@@ -287,7 +290,7 @@ def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text") ->
                 share = np.zeros(len(spelt))
                 share[s.n_words[owner] > 0] = times / max(1, n_all)
                 last = np.concatenate([owner[1:] != owner[:-1], [True]])
-                share *= np.where(last, ends, n_all - 2 * ends) / max(1, n_all - ends)
+                share *= np.where(last, worded, n_all - ends - worded) / max(1, n_all - ends)
                 mixed = np.log10(WORD_WEIGHT * share + (1 - WORD_WEIGHT) * 10**spelt)
                 mixed = np.where(s.n_words[owner] > 0, np.maximum(mixed, np.log10(1 - WORD_WEIGHT) + spelt), spelt)
                 n_tokens = s.n_words + 1

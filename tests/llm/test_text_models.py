@@ -142,6 +142,12 @@ def test_scores_do_not_depend_on_which_words_count_as_common(spark, monkeypatch)
         assert np.allclose(scores(), expected)
 
 
+def test_scores_are_finite_when_most_training_texts_are_null(spark):
+    rows = [(i, "one two three" if i < 3 else None, None, None, None, None) for i in range(30)]
+    docs = documents(spark, rows)
+    assert all(math.isfinite(r.score) and r.score < 0 for r in score_texts(docs, docs).collect())
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = [(i, [float(x) for x in rng.normal(size=6).round(1)]) for i in range(90)]
