@@ -23,7 +23,9 @@ from pyspark.sql import types as T
 from shelfwise.llm.text import BYTE_CODES, RollingHash, append_columns, mix
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_WORDS = 400_000
+KNOWN_BYTES = 16 << 20
+ENTRY_BYTES = 200
+PART_BYTES = 4 << 20
 TEXTS_AT_ONCE = 64
 
 
@@ -131,12 +133,19 @@ def merge_bytes(word: bytes, byte_ids: list[int], table: list[dict[int, int]]) -
 
 
 def encode_texts(
-    docs: DataFrame, ranks_path: str, text_col: str = "text", split_pattern: str = SPLIT_PATTERN
+    docs: DataFrame,
+    ranks_path: str,
+    text_col: str = "text",
+    split_pattern: str = SPLIT_PATTERN,
+    keep_text: bool = True,
+    check: bool = False,
 ) -> DataFrame:
     """``docs`` with ``token_ids``, each text's ids as packed little-endian unsigned 32-bit integers, and ``n_tokens``.
 
     No special tokens are produced or recognised.  A null or empty text has no
-    tokens.  Rows are independent: repeated rows give repeated results.
+    tokens.  Rows are independent: repeated rows give repeated results.  With
+    ``check``, the ids are decoded again, and ``exact`` says whether that gives
+    the text's bytes.  Without ``keep_text`` the texts are left out.
     """
     tokens = read_ranks(ranks_path)
     table = PerfectHash(tokens)
@@ -146,6 +155,7 @@ def encode_texts(
         merges = merge_table(tokens)
         byte_ids = [tokens.index(bytes([b])) for b in range(256)]
         merged: dict[str, bytes] = {}
+        held = 0
         for (texts,) in rows:
             ids: list[bytes] = []
             for lo in range(0, len(texts), TEXTS_AT_ONCE):
@@ -156,13 +166,25 @@ def encode_texts(
                     found = [i] if tokens[i] == b else merge_bytes(b, byte_ids, merges)
                     merged[w] = pack(f"<{len(found)}I", *found)
                 ids += [b"".join(map(merged.__getitem__, w)) for w in words]
-                if len(merged) > KNOWN_WORDS:
+                held += ENTRY_BYTES * len(new) + 5 * sum(map(len, raw))
+                if held > KNOWN_BYTES:
                     merged.clear()
-            counts = [len(x) // 4 for x in ids]
-            yield [pa.array(ids, pa.binary()), pa.array(counts, pa.int64())]
+                    held = 0
+            made = [pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64())]
+            if check:
+                pairs = zip(ids, texts)
+                made.append(pa.array([bytes_of(x, tokens) == (t.as_py() or "").encode() for x, t in pairs], pa.bool_()))
+            yield made
 
-    schema = T.StructType([T.StructField("token_ids", T.BinaryType()), T.StructField("n_tokens", T.LongType())])
-    return append_columns(docs, text_col, encode, schema)
+    schema = T.StructType().add("token_ids", "binary").add("n_tokens", "long")
+    if check:
+        schema = schema.add("exact", "boolean")
+    return append_columns(docs, text_col, encode, schema, keep_text=keep_text, part_bytes=PART_BYTES)
+
+
+def bytes_of(packed_ids: bytes | None, tokens: list[bytes]) -> bytes:
+    """The bytes that packed ids stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(packed_ids or b"", "<u4").tolist()))
 
 
 def decode_ids(docs: DataFrame, ranks_path: str, ids_col: str = "token_ids") -> DataFrame:
@@ -171,10 +193,10 @@ def decode_ids(docs: DataFrame, ranks_path: str, ids_col: str = "token_ids") ->
 
     def decode(rows: Iterator[list[pa.Array]]) -> Iterator[list[pa.Array]]:
         for (column,) in rows:
-            ids = (np.frombuffer(x.as_py() or b"", "<u4").tolist() for x in column)
-            yield [pa.array([b"".join(map(tokens.__getitem__, row)) for row in ids], pa.binary())]
+            yield [pa.array([bytes_of(x.as_py(), tokens) for x in column], pa.binary())]
 
-    return append_columns(docs, ids_col, decode, T.StructType([T.StructField("decoded", T.BinaryType())]))
+    schema = T.StructType([T.StructField("decoded", T.BinaryType())])
+    return append_columns(docs, ids_col, decode, schema, part_bytes=PART_BYTES)
 
 
 def ranks_file(folder: str | None = None) -> str:

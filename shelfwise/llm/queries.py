@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.byte_bpe import decode_ids, encode_texts, ranks_file
 from shelfwise.llm.components import stored
 from shelfwise.llm.decontaminate import mark_benchmark_passages
+from shelfwise.llm.jaccard_join import group_similar
 from shelfwise.llm.language import identify_language, learn_languages
 from shelfwise.llm.quality import learn_quality, score_quality
+from shelfwise.llm.resampling import resample
 from shelfwise.llm.simhash import add_fingerprints, group_near_duplicates
 from shelfwise.llm.suffix_dedup import remove_repeated_strings
 from shelfwise.llm.suffix_tree_lm import score_texts
 from shelfwise.llm.text import fold
 from shelfwise.llm.topk import top_k
 from shelfwise.llm.toxicity import grade_toxicity, learn_severity
+from shelfwise.llm.vector_clusters import cluster_vectors
 from shelfwise.llm.window_dedup import remove_repeated_windows
 
 
@@ -64,7 +69,7 @@ def repeated_strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes of every document."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    ids = encode_texts(docs, ranks_file()).select(
+    ids = encode_texts(docs, ranks_file(), keep_text=False).select(
         "doc_id", "n_tokens", "token_ids", F.sha2("token_ids", 256).alias("ids_sha256")
     )
     return decode_ids(ids, ranks_file()).select(
@@ -118,3 +123,29 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 vectors of highest integer inner product for every twentieth vector id."""
     return top_k(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of every document, over links between sets of 3-word shingles that are at least 90% alike."""
+    return group_similar(table(spark, tables_dir, "documents"), shingle=3, percent=90)
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw the tenth of the longer documents whose words are most like the benchmark's."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    drawn = resample(docs, table(spark, tables_dir, "benchmark"), percent=10, longest_run=1)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every 64-component vector, its squared distance, and each cluster's inertia and centroid digest."""
+    found = cluster_vectors(table(spark, tables_dir, "embeddings"), length=64, clusters=8, rounds=10)
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids]
+    facts = [F.struct(F.lit(i).alias("inertia"), F.lit(d).alias("digest")) for i, d in zip(found.inertia, digests)]
+    own = F.array(*facts)[F.col("cluster")] if facts else F.lit(None).cast("struct<inertia: long, digest: string>")
+    return found.assigned.select(
+        *("vec_id", "cluster", "distance"),
+        own["inertia"].cast("long").alias("cluster_inertia"),
+        F.lit(sum(found.inertia)).cast("long").alias("inertia"),
+        own["digest"].alias("centroid_sha256"),
+    )

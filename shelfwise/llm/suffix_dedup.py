@@ -184,7 +184,7 @@ def unique_windows(texts: list[bytes], left: np.ndarray, group: list[int], copie
 
 
 def remove_repeated_strings(
-    docs: DataFrame, width: int = 200, text_col: str = "text"
+    docs: DataFrame, width: int = 200, text_col: str = "text", whole_characters: bool = False
 ) -> DataFrame:
     """``docs`` with ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``: its UTF-8 bytes without repeated strings.
 
@@ -193,7 +193,8 @@ def remove_repeated_strings(
     occurrences go, judged on the input; matches never cross texts.
     ``n_spans`` counts the maximal removed runs.  Null counts as empty, and
     texts shorter than ``width`` keep everything.  Rows with equal texts repeat
-    each other, whatever their ids.
+    each other, whatever their ids.  With ``whole_characters``, a character
+    that loses one byte goes entirely, so that ``kept`` stays readable text.
     """
     context = docs.sparkSession.sparkContext
     document = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
@@ -321,6 +322,9 @@ def remove_repeated_strings(
                 cover[repeated] += 1
                 cover[repeated + width] -= 1
                 gone = np.cumsum(cover[:-1]) > 0
+                if whole_characters and gone.any():
+                    character = np.cumsum(data & 0xC0 != 0x80)
+                    gone = np.isin(character, character[gone])
                 spans = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[:1].sum())
                 made.append((len(data), int(gone.sum()), spans, data[~gone].tobytes()))
             yield [pa.array(c, t) for c, t in zip(zip(*made), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]

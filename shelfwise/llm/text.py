@@ -107,6 +107,8 @@ def append_columns(
     schema: T.StructType,
     facts: DataFrame | None = None,
     keys: dict[str, Column] | None = None,
+    keep_text: bool = True,
+    part_bytes: int | None = None,
 ) -> DataFrame:
     """``docs`` with the columns that ``function`` computes from each whole text.
 
@@ -114,7 +116,8 @@ def append_columns(
     the new columns for each.  ``facts`` holds at most one row of further
     columns per ``keys`` value; they follow the texts, null where there are
     none.  All columns of ``docs`` are kept; one that has a new column's name
-    (in any case) is replaced.
+    (in any case) is replaced.  Without ``keep_text``, the texts are left out of
+    the result, which spares sending them back.
     """
     new = {f.name.lower() for f in schema}
     kept = [c for c in docs.columns if c.lower() not in new]
@@ -126,19 +129,29 @@ def append_columns(
         extras = [c for c in facts.columns if c not in keys]
         packed = packed.join(facts, list(keys), "left").select("row", *extras)
 
+    def row_of(*columns: pa.Array) -> pa.StructArray:
+        return pa.StructArray.from_arrays(columns, names=[f"c{i}" for i in range(len(columns))])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
 
-        def columns() -> Iterator[list[pa.Array]]:
+        def parts() -> Iterator[pa.RecordBatch]:
             for b in batches:
-                rows.append(b.column(0))
-                yield [b.column(0).field(0), *b.columns[1:]]
+                step = max(1, len(b) * part_bytes // max(1, b.nbytes)) if part_bytes else max(1, len(b))
+                yield from (b.slice(lo, step) for lo in range(0, len(b), step))
+
+        def columns() -> Iterator[list[pa.Array]]:
+            for b in parts():
+                texts, *others = b.column(0).flatten()
+                rows.append(b.column(0) if keep_text else row_of(pa.nulls(len(texts), texts.type), *others))
+                yield [texts, *b.columns[1:]]
 
         for made in function(columns()):
             yield pa.RecordBatch.from_arrays([rows.pop(), *made], names=["row", *schema.names])
 
     out = packed.mapInArrow(run, T.StructType([packed.schema["row"], *schema.fields]))
     place = {c: i for i, c in enumerate(carried)}
+    kept = [c for c in kept if keep_text or c != text_col]
     return out.select(*[F.col("row").getField(f"c{place[c]}").alias(c) for c in kept], *schema.names)
 
 
