@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.byte_bpe import decode_ids, encode_texts, ranks_file
+from shelfwise.llm.byte_bpe import encode_texts, ranks_file
 from shelfwise.llm.components import discard_stored, keep_stored
 from shelfwise.llm.decontaminate import mark_benchmark_passages
 from shelfwise.llm.language import UNDETERMINED, identify_language, learn_languages
@@ -41,9 +41,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut every 200-byte string that occurs more than once out of the texts; characters cut in half go with it."""
     discard_stored(spark)
-    found = remove_repeated_strings(docs)
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    cut = found.withColumn("text", F.when(F.col("n_removed") > 0, text).otherwise(F.col("text")))
+    found = remove_repeated_strings(docs, whole_characters=True)
+    cut = found.withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text")))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
@@ -57,9 +56,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to exactly its text."""
     discard_stored(spark)
-    encoded = decode_ids(encode_texts(docs, ranks_file()), ranks_file())
-    exact = F.col("decoded") == F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", exact.alias("exact"))
+    encoded = encode_texts(docs, ranks_file(), keep_text=False, check=True)
+    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", "exact")
 
 
 STAGES = [
