@@ -88,6 +88,44 @@ def earlier_total(df: DataFrame, group: list[str], order_by: str, value: str, na
     return summed.select(*df.columns, total.alias(name))
 
 
+def next_in_group(df: DataFrame, group: list[str], order_by: str, values: list[str], previous: str) -> DataFrame:
+    """Replace nulls in ``values`` by the group's next value in ``order_by`` order; add ``previous``, the row before's ``order_by``.
+
+    ``order_by`` must be unique in its group.  As in ``earlier_total``, rows
+    are range-partitioned, so a group may span any number of tasks: each fills
+    its own piece, and takes what it lacks from the pieces around it.
+    """
+    ranged = df.repartitionByRange(*group, order_by).withColumn("_piece", F.spark_partition_id())
+    staged = stage_table(ranged, "ranges")
+    pieces = staged.groupBy(*group, "_piece").agg(
+        F.max(order_by).alias("_last"),
+        *[F.min_by(v, F.when(F.col(v).isNotNull(), F.col(order_by))).alias(f"_first_{v}") for v in values],
+    )
+    # Frames that start at the first row cost one step a row, so values are looked up in descending order.
+    back = Window.partitionBy(*group).orderBy(F.desc("_piece")).rowsBetween(Window.unboundedPreceding, -1)
+    around = pieces.select(
+        *group,
+        "_piece",
+        F.lag("_last").over(Window.partitionBy(*group).orderBy("_piece")).alias("_last"),
+        *[F.last(f"_first_{v}", ignorenulls=True).over(back).alias(f"_next_{v}") for v in values],
+    )
+    own = Window.partitionBy(*group, "_piece").orderBy(F.desc(order_by))
+    so_far = own.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = staged.select(
+        *group,
+        "_piece",
+        order_by,
+        F.lead(order_by).over(own).alias("_before"),
+        *[F.last(v, ignorenulls=True).over(so_far).alias(v) for v in values],
+    )
+    return filled.join(around, [*group, "_piece"]).select(
+        *group,
+        order_by,
+        *[F.coalesce(v, f"_next_{v}").alias(v) for v in values],
+        F.coalesce("_before", "_last").alias(previous),
+    )
+
+
 def date_spine(spark: SparkSession, start: dt.date, end: dt.date, name: str = "snapshot_date") -> DataFrame:
     """Every day from ``start`` to ``end``, both included (at most a few thousand rows)."""
     if start > end:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import month_start
 from shelfwise.horizon import YEAR_2026
-from shelfwise.operators import counts, ledger, logistics, master_data, measures, purchasing, quality
+from shelfwise.operators import counts, ledger, logistics, master_data, measures, purchasing, quality, restatement, supply
+from shelfwise.plans.csv_io import export_sorted_csv
 from shelfwise.plans.model import InventoryModel
 from shelfwise.plans.storage import table_location, write_table
 from shelfwise.sources.raw import RAW_TABLES, RawTables
@@ -114,6 +115,50 @@ def inventory_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written.drop("month")
 
 
+def trace_receipts_to_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Received POs and the store orders that their units filled, as a recall of a faulty delivery needs."""
+    m = _model(spark, tables_dir)
+    return supply.trace_receipts_to_orders(m.allocated, m.valid_pos, m.opening, H)
+
+
+def stock_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age of the stock left at the end of 2026 per stock key, when the oldest units leave first."""
+    m = _model(spark, tables_dir)
+    return supply.stock_age(m.positions, m.valid_pos, H)
+
+
+def lost_sales_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lost units by what supply was doing: a PO late, the last one short, not yet due, or none open."""
+    m = _model(spark, tables_dir)
+    return supply.lost_sales_causes(m.positions, m.valid_pos, H)
+
+
+def count_corrected_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily ledger when each observed count corrects the stock that later orders draw on."""
+    m = _model(spark, tables_dir)
+    return restatement.count_corrected_ledger(m.positions, restatement.count_corrections(m.raw.physical_counts))
+
+
+def month_close_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far order lines loaded after month end changed each month's fills and closing stock."""
+    m = _model(spark, tables_dir)
+    m.stage_ledger()
+    return restatement.month_close_restatement(m.valid_orders, m.positions, H)
+
+
+def export_sorted_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales orders by date and snapshots by stock key as sorted CSV, with an index to find lines."""
+    tables = {
+        "sales_orders": (sales_orders_resolved(spark, tables_dir), ["order_date", "order_id"]),
+        "inventory_snapshots": (inventory_snapshots(spark, tables_dir), [*KEY, "snapshot_date"]),
+    }
+    indexes = [
+        export_sorted_csv(df, table_location(spark, "sorted", f"{name}.csv"), order).select(F.lit(name).alias("table_name"), "*")
+        for name, (df, order) in tables.items()
+    ]
+    return indexes[0].unionByName(indexes[1])
+
+
 def carry_in_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key-days where counting POs ordered before the horizon changes in-transit quantity."""
     pos = _model(spark, tables_dir, literal_transit=True).positions

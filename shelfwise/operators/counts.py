@@ -62,17 +62,27 @@ def count_schedule(ledger: DataFrame, products: DataFrame, horizon: Horizon) ->
     )
 
 
-def expected_count_qty(stock: Column, days_since: Column, daily_rate: float = 0.003) -> Column:
-    """``max(0, trunc(t - t * rate * n))`` in double precision, in that order."""
-    return F.greatest(F.lit(0).cast("long"), (stock - stock * F.lit(daily_rate) * days_since).cast("long"))
+def expected_count_qty(
+    stock: Column, days_since: Column, daily_rate: float = 0.003, noise: Column | None = None
+) -> Column:
+    """``max(0, trunc(t - t * rate * n + noise))`` in double precision, in that order; null noise counts as 0."""
+    expected = stock - stock * F.lit(daily_rate) * days_since
+    if noise is not None:
+        expected = expected + F.coalesce(noise, F.lit(0.0))
+    return F.greatest(F.lit(0).cast("long"), expected.cast("long"))
 
 
-def expected_counts(scheduled: DataFrame, daily_rate: float = 0.003) -> DataFrame:
-    """Expected shelf quantity on each count day after linear shrinkage since the previous count."""
+def expected_counts(scheduled: DataFrame, daily_rate: float = 0.003, noise_col: str | None = None) -> DataFrame:
+    """Expected shelf quantity on each count day after linear shrinkage since the previous count.
+
+    ``noise_col`` names a column of ``scheduled`` with the counting error, in
+    units, to add to each expected count.
+    """
     t, n = F.col("theoretical_stock"), F.col("days_since_count")
+    noise = F.col(noise_col) if noise_col else None
     return (
         scheduled.filter(F.col("is_counted"))
-        .withColumn("counted_qty", expected_count_qty(t, n, daily_rate))
+        .withColumn("counted_qty", expected_count_qty(t, n, daily_rate, noise))
         .withColumn("shrinkage_qty", t - F.col("counted_qty"))
     )
 

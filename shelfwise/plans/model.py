@@ -95,14 +95,18 @@ class InventoryModel:
     def ledger(self) -> DataFrame:
         return self.positions.select(*LEDGER_COLUMNS)
 
-    @cached_property
-    def allocated(self) -> DataFrame:
-        """Per-order fills, from staged orders and a staged ledger, as allocation reads both repeatedly."""
+    def stage_ledger(self) -> None:
+        """Store the validated orders and the ledger, for results that read them repeatedly."""
         if not self.staged:
             self.validated_orders = stage_table(self.validated_orders, "validated_orders")
             for name in ("valid_orders", "keys", "policy", "positions"):
                 self.__dict__.pop(name, None)
             self.positions = stage_table(self.positions, "positions")
+
+    @cached_property
+    def allocated(self) -> DataFrame:
+        """Per-order fills, from staged orders and a staged ledger, as allocation reads both repeatedly."""
+        self.stage_ledger()
         return self._stage("allocated", ledger.allocate_orders(self.valid_orders, self.positions, self.horizon))
 
     @cached_property
