@@ -32,6 +32,7 @@ FRAGMENTS = 8
 SLICES = 64
 BLOCK_ROWS = 1000
 SALTS = 16
+SEEN_SETS = 100_000
 
 
 def shingle_hashes(block: TextBlock, roll: RollingHash, shingle: int) -> Iterator[np.ndarray]:
@@ -106,6 +107,21 @@ def count_order(docs: DataFrame, shingle: int, text_col: str, order_bits: int) -
     return GlobalOrder(total.ravel())
 
 
+def only_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows, sorted by their first column, whose value occurs again; those at a partition's ends may do so elsewhere."""
+    held: list[pa.RecordBatch] = []
+    linked = True
+    for batch in batches:
+        if len(batch):
+            rows = pa.concat_batches([*held, batch])
+            value = np.asarray(rows.column(0))
+            same = value[1:] == value[:-1]
+            before = np.concatenate([[linked], same])
+            yield rows.slice(0, len(rows) - 1).filter(pa.array(before[:-1] | same))
+            held, linked = [rows.slice(len(rows) - 1)], before[-1]
+    yield from held
+
+
 def least_overlap(size: Column, other: Column, percent: int) -> Column:
     """How many n-grams sets of these sizes must share to be ``percent`` similar."""
     return F.ceil(percent * (size + other) / (100 + percent))
@@ -188,7 +204,7 @@ def group_similar(
     shared_order = docs.sparkSession.sparkContext.broadcast(order)
 
     def describe(rows: Iterator[list[pa.Array]]) -> Iterator[list[pa.Array]]:
-        order, roll = shared_order.value, RollingHash()
+        order, roll, seen = shared_order.value, RollingHash(), set()
         for (texts,) in rows:
             sets: list[bytes | None] = []
             sizes, lengths, grams, places = [], [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
@@ -196,8 +212,13 @@ def group_similar(
                 for hashes in shingle_hashes(block, roll, shingle):
                     own, often = order.sort(hashes)
                     size = len(own)
-                    first = np.flatnonzero(often[: size - (percent * size + 99) // 100 + 1] > 1) if size else places[0]
                     sets.append(xxhash.xxh3_128_digest(own.tobytes()) if size else None)
+                    # One of a task's copies stands for all of them.
+                    new = size and sets[-1] not in seen
+                    first = np.flatnonzero(often[: size - (percent * size + 99) // 100 + 1] > 1) if new else places[0]
+                    if len(seen) > SEEN_SETS:
+                        seen.clear()
+                    seen.add(sets[-1])
                     sizes.append(size)
                     lengths.append(len(first))
                     grams.append(own[first])
@@ -230,12 +251,14 @@ def group_similar(
         append_columns(docs.withColumn("text_key", text_key), "text", describe, described, keep_text=False), "sets"
     )
 
-    heads = facts.where("size > 0").select("set", "size", F.inline(F.arrays_zip("grams", "places")))
-    heads = heads.toDF("set", "size", "gram", "place").dropDuplicates(["gram", "set"])
+    heads = facts.select(F.inline(F.arrays_zip("grams", "places")), "set", "size").toDF("gram", "place", "set", "size")
     # Rows of a bucket lie side by side, so a block holds a bounded piece of a bucket of any size.
-    position = F.monotonically_increasing_id()
     ranged = heads.repartitionByRange("gram", "set").sortWithinPartitions("gram", "set")
-    placed = stored(ranged.withColumn("block", F.floor(position / BLOCK_ROWS)), "heads")
+    shared = ranged.mapInArrow(only_shared, heads.schema)
+    block = F.floor(F.monotonically_increasing_id() / BLOCK_ROWS)
+    placed = stored(shared.withColumn("block", block), "heads").groupBy("gram", "set").agg(
+        *[F.min(c).alias(c) for c in ("place", "size", "block")]
+    )
     spans = placed.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
     blocks = placed.select("gram", "block").distinct().join(spans, "gram")
     buckets = stored(placed.join(blocks, ["gram", "block"]), "buckets")
@@ -245,6 +268,7 @@ def group_similar(
         pairs = stored(pairs, "pairs")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
         keys = facts.join(wanted, "set", "left_semi").groupBy("set").agg(F.min("text_key").alias("text_key"))
+        keys = stored(keys.select("text_key"), "keys")
         texts = docs.select("text", text_key.alias("text_key")).join(keys, "text_key", "left_semi")
         once = texts.groupBy("text_key").agg(F.first("text").alias("text"))
         made = T.StructType().add("set", "binary").add("size", "long").add("segments", T.ArrayType(longs))
