@@ -33,6 +33,8 @@ SLICES = 64
 BLOCK_ROWS = 1000
 SALTS = 16
 SEEN_SETS = 100_000
+MARK_BITS = 512
+LEVEL = 8
 
 
 def shingle_hashes(block: TextBlock, roll: RollingHash, shingle: int) -> Iterator[np.ndarray]:
@@ -50,28 +52,27 @@ def shingle_hashes(block: TextBlock, roll: RollingHash, shingle: int) -> Iterato
 class GlobalOrder:
     """The order of all n-grams: by how often their cell of a count sketch was hit, then by hash.
 
-    The order is the same for all documents whatever the sketch holds, so its
-    size affects speed only.
+    Counts are kept as rounded logarithms, one byte a cell.  The order is the
+    same for all documents whatever the sketch holds, so its size affects speed
+    only.
     """
 
-    def __init__(self, counts: np.ndarray) -> None:
-        self.counts = np.minimum(counts, 2**32 - 1).astype(np.uint32)
-        self.shift = np.uint64(65 - len(counts).bit_length())
-        self.levels, cells = np.unique(self.counts, return_counts=True)
-        self.weight = self.levels * cells.astype(float)
+    def __init__(self, levels: np.ndarray) -> None:
+        self.levels = levels
+        self.shift = np.uint64(65 - len(levels).bit_length())
+        self.weight = np.bincount(levels, minlength=256) * (2.0 ** (np.arange(256) / LEVEL) - 1)
         self.before = np.cumsum(self.weight) - self.weight
 
     def sort(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct n-grams in global order, and their cells' counts."""
+        """Distinct n-grams in global order, and their cells' levels."""
         grams = np.unique(grams)
-        often = self.counts[grams >> self.shift]
+        often = self.levels[grams >> self.shift]
         order = np.argsort(often, kind="stable")
         return grams[order], often[order]
 
     def fragment(self, grams: np.ndarray, often: np.ndarray) -> np.ndarray:
         """The fragment of each n-gram; the cuts part the corpus into about equal numbers of n-grams."""
-        level = np.searchsorted(self.levels, often)
-        place = self.before[level] + self.weight[level] * (grams / 2.0**64)
+        place = self.before[often] + self.weight[often] * (grams / 2.0**64)
         return np.minimum(place * FRAGMENTS / max(1.0, self.weight.sum()), FRAGMENTS - 1).astype(np.int64)
 
 
@@ -80,12 +81,12 @@ def count_order(docs: DataFrame, shingle: int, text_col: str, order_bits: int) -
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         roll, shift = RollingHash(), np.uint64(64 - order_bits)
-        counts = np.zeros(1 << order_bits, np.int64)
+        counts = np.zeros(1 << order_bits, np.uint32)
         for batch in batches:
             for block in text_blocks(batch.column(0)):
                 grams = np.concatenate(list(shingle_hashes(block, roll, shingle)))
                 cells, hits = np.unique(grams >> shift, return_counts=True)
-                counts[cells] += hits
+                counts[cells] += hits.astype(np.uint32)
         if counts.any():
             parts = [p.astype(np.min_scalar_type(p.max())) for p in np.split(counts, SLICES)]
             columns = [np.arange(SLICES), [p.itemsize for p in parts], [p.tobytes() for p in parts]]
@@ -96,14 +97,13 @@ def count_order(docs: DataFrame, shingle: int, text_col: str, order_bits: int) -
         for batch in batches:
             for part, width, cells in zip(*(c.to_pylist() for c in batch.columns)):
                 sums[part] = sums.get(part, 0) + np.frombuffer(cells, f"u{width}").astype(np.int64)
-        yield pa.RecordBatch.from_pydict(
-            {"slice": pa.array(list(sums), pa.int64()), "cells": pa.array([s.tobytes() for s in sums.values()], pa.binary())}
-        )
+        levels = [np.round(LEVEL * np.log2(1 + s)).astype(np.uint8).tobytes() for s in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(levels, pa.binary())], names=["slice", "cells"])
 
     sent = docs.select(text_col).mapInArrow(count, "slice long, width long, cells binary")
-    total = np.zeros((SLICES, (1 << order_bits) // SLICES), np.int64)
+    total = np.zeros((SLICES, (1 << order_bits) // SLICES), np.uint8)
     for row in sent.repartition(SLICES // 4, "slice").mapInArrow(add, "slice long, cells binary").collect():
-        total[row["slice"]] = np.frombuffer(row["cells"], np.int64)
+        total[row["slice"]] = np.frombuffer(row["cells"], np.uint8)
     return GlobalOrder(total.ravel())
 
 
@@ -122,6 +122,22 @@ def only_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from held
 
 
+def parity_marks(grams: np.ndarray) -> list[int]:
+    """A bit for each of ``MARK_BITS`` cells: whether it holds an odd number of the set's n-grams.
+
+    Two sets' marks differ in at most as many bits as the sets do in n-grams.
+    """
+    odd = np.bincount((grams & np.uint64(MARK_BITS - 1)).astype(np.int64), minlength=MARK_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
+def near_marks(a: str, b: str, words: int, percent: int) -> Column:
+    """Whether the first ``words`` longs of two sets' marks differ in no more bits than similar sets may."""
+    apart = sum((F.bit_count(F.col(f"{a}.marks")[i].bitwiseXOR(F.col(f"{b}.marks")[i])) for i in range(words)), F.lit(0))
+    sizes = F.col(f"{a}.size") + F.col(f"{b}.size")
+    return apart <= sizes - 2 * least_overlap(F.col(f"{a}.size"), F.col(f"{b}.size"), percent)
+
+
 def least_overlap(size: Column, other: Column, percent: int) -> Column:
     """How many n-grams sets of these sizes must share to be ``percent`` similar."""
     return F.ceil(percent * (size + other) / (100 + percent))
@@ -145,7 +161,7 @@ def leader_pairs(buckets: DataFrame, percent: int) -> DataFrame:
     ).distinct()
 
 
-def pairs_between_groups(buckets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def pairs_between_groups(buckets: DataFrame, roots: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
     """Every pair of sets that share a bucket but no group yet.
 
     The sets outside a bucket's largest group visit all blocks of the bucket;
@@ -158,12 +174,14 @@ def pairs_between_groups(buckets: DataFrame, roots: DataFrame, percent: int) ->
     shares = grouped.groupBy("gram", "root").agg(F.count("*").alias("n"))
     mixed = shares.groupBy("gram").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("groups"))
     blocks = buckets.select("gram", "block").distinct().join(mixed.where("groups > 1"), "gram")
-    open_sets = stored(grouped.join(blocks, ["gram", "block"]), "open-sets")
+    short = marks.select("set", F.slice("marks", 1, 2).alias("marks"))
+    open_sets = stored(grouped.join(blocks, ["gram", "block"]).join(short, "set"), "open-sets")
     visitors = open_sets.where("root <> main").drop("block").join(
         open_sets.select("gram", "block").distinct(), "gram"
     )
     both = open_sets.alias("a").join(visitors.alias("b"), ["gram", "block"])
-    return both.where((F.col("a.root") != F.col("b.root")) & may_link("a", "b", percent)).select(
+    apart = F.col("a.root") != F.col("b.root")
+    return both.where(apart & may_link("a", "b", percent) & near_marks("a", "b", 2, percent)).select(
         F.least("a.set", "b.set").alias("a"), F.greatest("a.set", "b.set").alias("b")
     ).distinct()
 
@@ -185,7 +203,7 @@ def group_similar(
     percent: int = 80,
     id_col: str = "doc_id",
     text_col: str = "text",
-    order_bits: int = 22,
+    order_bits: int = 24,
 ) -> DataFrame:
     """``id_col``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -207,7 +225,7 @@ def group_similar(
         order, roll, seen = shared_order.value, RollingHash(), set()
         for (texts,) in rows:
             sets: list[bytes | None] = []
-            sizes, lengths, grams, places = [], [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            sizes, lengths, marks, grams, places = [], [], [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for block in text_blocks(texts):
                 for hashes in shingle_hashes(block, roll, shingle):
                     own, often = order.sort(hashes)
@@ -215,11 +233,12 @@ def group_similar(
                     sets.append(xxhash.xxh3_128_digest(own.tobytes()) if size else None)
                     # One of a task's copies stands for all of them.
                     new = size and sets[-1] not in seen
-                    first = np.flatnonzero(often[: size - (percent * size + 99) // 100 + 1] > 1) if new else places[0]
+                    first = np.flatnonzero(often[: size - (percent * size + 99) // 100 + 1] > LEVEL) if new else places[0]
                     if len(seen) > SEEN_SETS:
                         seen.clear()
                     seen.add(sets[-1])
                     sizes.append(size)
+                    marks.append(parity_marks(own))
                     lengths.append(len(first))
                     grams.append(own[first])
                     places.append(first)
@@ -227,6 +246,7 @@ def group_similar(
             yield [
                 pa.array(sets, pa.binary()),
                 pa.array(sizes, pa.int64()),
+                pa.array(marks, pa.list_(pa.int64())),
                 pa.ListArray.from_arrays(ends, pa.array(np.concatenate(grams).view(np.int64))),
                 pa.ListArray.from_arrays(ends, pa.array(np.concatenate(places))),
             ]
@@ -245,7 +265,7 @@ def group_similar(
             yield [pa.array(sets, pa.binary()), pa.array(sizes, pa.int64()), pa.array(segments, pa.list_(pa.list_(pa.int64())))]
 
     longs = T.ArrayType(T.LongType())
-    described = T.StructType().add("set", "binary").add("size", "long").add("grams", longs).add("places", longs)
+    described = T.StructType().add("set", "binary").add("size", "long").add("marks", longs).add("grams", longs).add("places", longs)
     text_key = F.xxhash64("text")
     facts = stored(
         append_columns(docs.withColumn("text_key", text_key), "text", describe, described, keep_text=False), "sets"
@@ -263,9 +283,15 @@ def group_similar(
     blocks = placed.select("gram", "block").distinct().join(spans, "gram")
     buckets = stored(placed.join(blocks, ["gram", "block"]), "buckets")
 
+    marks = facts.where("size > 0").groupBy("set").agg(F.first("size").alias("size"), F.first("marks").alias("marks"))
+    marks = stored(marks.join(buckets, "set", "left_semi"), "marks")
+
     def linked(pairs: DataFrame) -> DataFrame:
-        """Count the overlaps of ``pairs``, from one text for each set that occurs in them."""
-        pairs = stored(pairs, "pairs")
+        """Count the overlaps of ``pairs`` whose marks are near, from one text for each set that occurs in them."""
+        marked = pairs.join(marks.select(F.col("set").alias("a"), F.struct("size", "marks").alias("x")), "a").join(
+            marks.select(F.col("set").alias("b"), F.struct("size", "marks").alias("y")), "b"
+        )
+        pairs = stored(marked.where(near_marks("x", "y", MARK_BITS // 64, percent)).select("a", "b"), "pairs")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
         keys = facts.join(wanted, "set", "left_semi").groupBy("set").agg(F.min("text_key").alias("text_key"))
         keys = stored(keys.select("text_key"), "keys")
@@ -278,7 +304,7 @@ def group_similar(
 
     links = linked(leader_pairs(buckets, percent))
     roots = connected_components(links)
-    links = links.union(linked(pairs_between_groups(buckets, roots, percent)))
+    links = links.union(linked(pairs_between_groups(buckets, roots, marks, percent)))
     roots = connected_components(links)
 
     groups = facts.where("size > 0").groupBy("set").agg(F.min("id").alias("least"), F.count("*").alias("n"))
