@@ -568,7 +568,8 @@ def stream_order_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     from shelfwise.streaming.orders import order_intake
 
     clean, _ = order_intake(spark, tables_dir, table_location(spark, "streams", "order_intake"))
-    return clean
+    first = ["order_id", "sku_id", "store_id", "warehouse_id"]
+    return clean.select(*first, *[c for c in clean.columns if c not in first])
 
 
 def stream_daily_demand(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,7 +60,8 @@ def reorder_feedback_ledger(
     is lost), and if stock plus everything on order is at or below the
     reorder point, a PO for ``order-up-to - position`` units is placed, where
     ``order-up-to = reorder_point + ceil(avg_daily_demand * (lead + review))``.
-    The lead time is the product's main supplier's promised lead time.
+    The lead time is the product's main supplier's promised lead time.  POs are
+    placed at the end of a day, so one with a lead time of 0 arrives the next day.
 
     This is a true day-by-day recurrence, so each key runs as one pandas
     group; a group is one row per day of the horizon whatever the order
@@ -104,7 +105,8 @@ def reorder_feedback_ledger(
             if position <= rop:
                 placed = max(up_to - position, 0)
                 if placed:
-                    arriving[i + lead] = arriving.get(i + lead, 0) + placed
+                    due = i + max(lead, 1)
+                    arriving[due] = arriving.get(due, 0) + placed
                     outstanding += placed
             rows.append(
                 (r.sku_id, r.warehouse_id, r.snapshot_date, int(r.requested_qty), int(r.received_qty), extra,

@@ -66,7 +66,6 @@ def recommended_conf(cores: int = 8) -> dict[str, str]:
     """
     return {
         "spark.sql.shuffle.partitions": str(8 * max(cores, 8)),
-        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
