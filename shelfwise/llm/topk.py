@@ -1,14 +1,17 @@
 """Exact top-k search by integer inner product, with MaxScore.
 
-A vector's components are its terms.  For each query, a shard's terms are split
-by how much each can add to a score: the query's essential terms are traversed
-for all of the shard's vectors, and the others are looked up only for vectors
-that can still reach the best ``k`` seen so far.  Shards then merge their lists.
+A vector's components are its terms, and a shard of vectors keeps one posting
+list a term.  For each query, the terms are ordered by how much they can add to
+a score.  Those that cannot lift any vector to the ``k``-th best score seen so
+far, even together, are non-essential.  The other terms' postings are traversed
+for all of the shard's vectors, and non-essential ones are looked up only for
+vectors that can still reach that score.  Shards then merge their lists.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +19,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-SHARD_ROWS = 16_384
+SHARD_ROWS = 4096
 QUERY_ROWS = 512
 EXACT_SINGLE = 2.0**23
 STEP = 8
 
 
+def _narrow(block: np.ndarray) -> np.ndarray:
+    """Whole numbers in the shortest signed type that holds them all."""
+    low, high = block.min(), block.max()
+    kinds = (np.int8, np.int16, np.int32)
+    return block.astype(next((k for k in kinds if np.iinfo(k).min <= low and high <= np.iinfo(k).max), np.int64))
+
+
+def _unpacked(ids: bytes, block: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and components of a packed block."""
+    names = np.frombuffer(ids, np.int64)
+    return names, np.frombuffer(block, f"i{len(block) // (len(names) * length)}").reshape(-1, length)
+
+
 def _packed(rows: DataFrame, size: int, name: str) -> DataFrame:
-    """Blocks of up to ``size`` rows: packed ids, and packed 64-bit components, with the vectors' length."""
+    """Blocks of up to ``size`` rows: packed ids, and components packed as small as they fit, with the vectors' length."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -36,36 +52,61 @@ def _packed(rows: DataFrame, size: int, name: str) -> DataFrame:
                 for lo in range(0, len(same), size):
                     rows = same[lo : lo + size]
                     block = flat[starts[rows][:, None] + np.arange(length)]
-                    columns = {f"{name}_ids": [ids[rows].tobytes()], name: [block.astype(np.int64).tobytes()]}
+                    columns = {f"{name}_ids": [ids[rows].tobytes()], name: [_narrow(block).tobytes()]}
                     yield pa.RecordBatch.from_pydict({"length": pa.array([length], pa.int64()), **columns})
 
     return rows.mapInArrow(pack, f"length long, {name}_ids binary, {name} binary")
 
 
-def max_score(vectors: np.ndarray, query: np.ndarray, k: int, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and scores of every vector that can be among the best ``k``; ``own`` rows take no part."""
-    high, low = vectors.max(0), vectors.min(0)
-    bound = np.maximum(query * high, query * low)
-    order = np.argsort(-np.abs(query) * (high - low), kind="stable")
-    rest = np.concatenate([np.cumsum(bound[order][::-1])[::-1], [0]])
-    essential = len(query) // 2
-    score = vectors[:, order[:essential]] @ query[order[:essential]]
-    score[own] = -np.inf
-    rows = np.arange(len(vectors))
-    if len(rows) - len(own) > k:
-        probe = np.argpartition(score, -k)[-k:]
-        threshold = (vectors[probe] @ query).min()
-        for lo in range(essential, len(query), STEP):
+@dataclass
+class Shard:
+    """Some vectors by term, with each term's smallest and largest component."""
+
+    postings: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: np.ndarray) -> Shard:
+        return cls(np.ascontiguousarray(vectors.T), vectors.min(0), vectors.max(0))
+
+    def max_score(self, query: np.ndarray, k: int, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and scores of every vector that can be among the best ``k``; ``own`` rows take no part."""
+        n_terms, n_rows = self.postings.shape
+        if n_rows - len(own) <= k:
+            rows = np.setdiff1d(np.arange(n_rows), own)
+            return rows, query @ self.postings[:, rows]
+        ends = query * self.low, query * self.high
+        least, most = np.minimum(*ends), np.maximum(*ends)
+        order = np.argsort(least - most, kind="stable")
+        # What the terms from each place on can add at most, and those before it at least.
+        rest = np.append(np.cumsum(most[order][::-1])[::-1], 0)
+        base = np.append(0, np.cumsum(least[order]))
+
+        def traverse(lo: int, hi: int) -> np.ndarray:
+            return query[order[lo:hi]] @ self.postings[order[lo:hi]]
+
+        def kth_best(partial: np.ndarray) -> float:
+            """A score that ``k`` vectors reach: the lowest of those that lead so far."""
+            lead = np.argpartition(partial, -k)[-k:]
+            return (query @ self.postings[:, lead]).min()
+
+        first = min(STEP, n_terms)
+        score = traverse(0, first)
+        score[own] = -np.inf
+        threshold = kth_best(score)
+        essential = min(n_terms, max(first, np.count_nonzero(base + rest >= threshold)))
+        if essential > first:
+            score = score + traverse(first, essential)
+            threshold = max(threshold, kth_best(score))
+        rows = np.arange(n_rows)
+        for lo in range(essential, n_terms, STEP):
             open_rows = score + rest[lo] >= threshold
             rows, score = rows[open_rows], score[open_rows]
             terms = order[lo : lo + STEP]
-            score = score + vectors[np.ix_(rows, terms)] @ query[terms]
+            score = score + query[terms] @ self.postings[np.ix_(terms, rows)]
         best = score >= threshold
-        rows, score = rows[best], score[best]
-    else:
-        rows = np.setdiff1d(rows, own)
-        score = vectors[rows] @ query
-    return rows, score
+        return rows[best], score[best]
 
 
 def top_k(
@@ -91,23 +132,25 @@ def top_k(
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for length, shard_ids, shard, query_ids, query in zip(*(c.to_pylist() for c in batch.columns)):
-                ids, wanted = np.frombuffer(shard_ids, np.int64), np.frombuffer(query_ids, np.int64)
-                v, q = (np.frombuffer(x, np.int64).reshape(-1, length) for x in (shard, query))
-                largest = float(np.abs(v).max()) * float(np.abs(q).max()) * length
+            for i in range(len(batch)):
+                length, *packed = (c[i].as_py() for c in batch.columns)
+                (ids, v), (wanted, q) = _unpacked(*packed[:2], length), _unpacked(*packed[2:], length)
+                largest = float(max(v.max(), -float(v.min()))) * float(max(q.max(), -float(q.min()))) * length
                 kind = np.float32 if largest < EXACT_SINGLE else np.float64 if largest < 2.0**52 else object
-                v, q = v.astype(kind), q.astype(kind)
-                found = []
-                for name, one in zip(wanted, q):
-                    at, score = max_score(v, one, k, np.flatnonzero(ids == name))
+                shard, found = Shard.of(v.astype(kind)), []
+                for name, one in zip(wanted, q.astype(kind)):
+                    at, score = shard.max_score(one, k, np.flatnonzero(ids == name))
                     first = np.lexsort((ids[at], -score))[:k]
                     found.append((np.full(len(first), name), ids[at][first], score[first].astype(np.int64)))
                 columns = [pa.array(np.concatenate(c)) for c in zip(*found)]
                 yield pa.RecordBatch.from_arrays(columns, names=["query_id", "vec_id", "score"])
 
-    # The queries are a stated set: each of their blocks meets each shard once.
-    blocks = shards.repartition("shard_ids").crossJoin(asked.withColumnRenamed("length", "query_length"))
-    pairs = blocks.where("length = query_length").select("length", "shard_ids", "shard", "query_ids", "query")
+    # The queries are a stated set: each of their blocks goes to every lane, and meets each of the lane's shards once.
+    lanes = 2 * (vectors.count() // SHARD_ROWS + 1)
+    dealt = shards.withColumn("lane", F.pmod(F.xxhash64("shard_ids"), F.lit(lanes)))
+    copies = asked.withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1).cast("long"))))
+    dealt, copies = (side.repartition(lanes, "lane", "length") for side in (dealt, copies))
+    pairs = dealt.join(copies, ["lane", "length"]).select("length", "shard_ids", "shard", "query_ids", "query")
     best = pairs.mapInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -11,6 +11,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from shelfwise.llm import suffix_tree_lm
+from shelfwise.llm import topk
 from shelfwise.llm.byte_bpe import SPLIT_PATTERN, PerfectHash, decode_ids, encode_texts, ranks_file, read_ranks
 from shelfwise.llm.decontaminate import mark_benchmark_passages
 from shelfwise.llm.language import identify_language, learn_languages
@@ -172,3 +173,39 @@ def test_a_repeated_query_row_keeps_all_its_neighbours(spark):
     repeated = spark.createDataFrame([*vectors, vectors[20], (20, [])], schema)
     found = top_k(repeated, F.col("vec_id") == 20, 10).collect()
     assert len({r.vec_id for r in found}) == 10 and sorted(found) == sorted(single)
+
+
+def test_search_spreads_over_tasks_and_breaks_ties_by_id(spark, monkeypatch):
+    monkeypatch.setattr(topk, "SHARD_ROWS", 50)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rng = np.random.default_rng(8)
+        whole = rng.integers(-3, 4, (600, 24))
+        whole[100:400:3] = whole[100]
+        whole[7, 0] = 1 << 40
+        frame = spark.createDataFrame([(i, [x / 64 for x in v]) for i, v in enumerate(whole.tolist())], "vec_id long, embedding array<double>")
+        found = top_k(frame, F.col("vec_id") % 20 == 0, 10)
+        assert found.select("query_id").distinct().count() == 30
+        scores = whole @ whole.T
+        expected = []
+        for q in range(0, 600, 20):
+            best = [i for i in np.lexsort((np.arange(600), -scores[q])) if i != q][:10]
+            expected += [(q, n + 1, int(i), int(scores[q, i])) for n, i in enumerate(best)]
+        assert sorted(map(tuple, found.collect())) == expected
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "REPARTITION_BY_NUM" in plan and "NestedLoop" not in plan and "Cartesian" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_few_terms_are_essential_where_they_decide():
+    rng = np.random.default_rng(9)
+    vectors = rng.integers(-9, 10, (500, 32)).astype(np.float64)
+    vectors[:, :4] *= 50
+    query = np.concatenate([np.full(4, 60.0), np.ones(28)])
+    rows, score = topk.Shard.of(vectors).max_score(query, 5, np.array([3]))
+    exact = vectors @ query
+    exact[3] = -np.inf
+    assert set(np.argsort(-exact)[:5]) <= set(rows) and (score == exact[rows]).all()
+    assert len(rows) < 50
