@@ -596,6 +596,13 @@ def incremental_stock_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run(spark, tables_dir, table_location(spark, "incremental", "stock_ledger"), H)
 
 
+def incremental_allocation_by_load_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allocation brought up to date with the orders loaded since the last run; a backlog is worked off two months at a time."""
+    from shelfwise.plans.incremental_allocation import allocate_by_load_date
+
+    return allocate_by_load_date(spark, tables_dir, table_location(spark, "incremental", "allocation"), H, days_per_batch=62)
+
+
 # -- models and planning -----------------------------------------------------
 
 

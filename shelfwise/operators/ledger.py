@@ -237,14 +237,13 @@ def daily_positions(
     )
 
 
-def allocate_orders(valid_orders: DataFrame, positions: DataFrame, horizon: Horizon) -> DataFrame:
-    """First come, first served fill of every valid order.
+def fill_orders(valid_orders: DataFrame, positions: DataFrame, horizon: Horizon) -> DataFrame:
+    """``valid_orders`` with ``fulfilled_qty``, a first come, first served fill of every order.
 
     Within a day and key, orders are served in ascending ``order_id`` from the
     stock available after that day's receipts:
     ``fulfilled_qty = min(requested, max(available - requested by earlier orders, 0))``.
-    Orders dated outside the horizon get 0.  ``actual_delivery_date`` is the
-    order date plus ``delivery_lag_days`` when anything was filled.
+    Orders dated outside the horizon get 0.
 
     The daily ledger already tells how much of each (key, day) is filled, which
     settles the orders of days with enough stock or none.  Only days that run
@@ -271,8 +270,16 @@ def allocate_orders(valid_orders: DataFrame, positions: DataFrame, horizon: Hori
     ).drop("_before")
     outside = valid_orders.filter(~horizon.contains("order_date")).withColumn("fulfilled_qty", F.lit(0).cast("long"))
     served = settled.unionByName(shared).drop("available_qty", "_filled")
-    allocated = served.unionByName(outside)
-    return allocated.select(
+    return served.unionByName(outside)
+
+
+def allocate_orders(valid_orders: DataFrame, positions: DataFrame, horizon: Horizon) -> DataFrame:
+    """The fill of every valid order (``fill_orders``) with its promised and actual delivery date.
+
+    ``actual_delivery_date`` is the order date plus ``delivery_lag_days`` when
+    anything was filled.
+    """
+    return fill_orders(valid_orders, positions, horizon).select(
         "order_id",
         "sku_id",
         "store_id",

@@ -10,6 +10,8 @@ from shelfwise.functions.ids import date_spine, month_spine
 from shelfwise.horizon import Horizon
 
 KEY = ["sku_id", "warehouse_id"]
+#: Log2 of the hashes that a distinct-count sketch keeps.
+SKETCH_LOG_SIZE = 12
 
 
 def _in(allocated: DataFrame, horizon: Horizon) -> DataFrame:
@@ -365,14 +367,15 @@ def late_arrival_profile(sales_orders: DataFrame) -> DataFrame:
 
 
 def distinct_skus_per_store(valid_orders: DataFrame, horizon: Horizon) -> DataFrame:
-    """Orders and distinct SKUs per store in the horizon.
+    """Orders and estimated distinct SKUs per store in the horizon.
 
-    The distinct count is exact: Spark plans it as a partial aggregate on
-    (store, sku) followed by a count per store, so the shuffle carries at most
-    one row per store and SKU per task.
+    Each task sends one theta sketch per store to the shuffle, at most 64 KB,
+    however many SKUs and orders it has seen.  The count is exact up to
+    ``2 ** SKETCH_LOG_SIZE`` SKUs of a store; beyond, its standard error is 1.6%.
     """
+    sketch = F.theta_sketch_agg("sku_id", F.lit(SKETCH_LOG_SIZE))
     return (
         valid_orders.filter(horizon.contains("order_date"))
         .groupBy("store_id")
-        .agg(F.count(F.lit(1)).alias("order_count"), F.count_distinct("sku_id").alias("distinct_skus"))
+        .agg(F.count(F.lit(1)).alias("order_count"), F.theta_sketch_estimate(sketch).alias("distinct_skus"))
     )

@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from shelfwise import jobs
+from shelfwise.horizon import YEAR_2026
+from shelfwise.operators.measures import distinct_skus_per_store
 from shelfwise.operators.planning import demand_forecast
 from shelfwise.plans.model import InventoryModel
 from shelfwise.sources.raw import RAW_TABLES
@@ -84,6 +86,12 @@ def test_distinct_skus_per_store_match_exact(spark, data_root):
     assert got == exact
 
 
+def test_distinct_skus_of_a_large_store_are_close(spark):
+    orders = spark.range(60_000).selectExpr("id % 2 AS store_id", "id % 40000 AS sku_id", "DATE'2026-03-01' AS order_date")
+    found = distinct_skus_per_store(orders, YEAR_2026).collect()
+    assert all(r.order_count == 30_000 and abs(r.distinct_skus - 20_000) < 2_000 for r in found) and len(found) == 2
+
+
 def test_duplicate_report_matches_pandas(spark, data_root):
     tables = os.path.join(data_root, "odd")
     got = {r.table_name: r for r in jobs.duplicate_row_report(spark, tables).collect()}

@@ -1,5 +1,6 @@
 """Streaming jobs rerun safely and agree with the batch results; the monthly ledger resumes."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -8,6 +9,7 @@ import pytest
 from shelfwise import jobs
 from shelfwise.horizon import YEAR_2026
 from shelfwise.plans.incremental import incremental_stock_ledger
+from shelfwise.plans.incremental_allocation import allocate_by_load_date
 from shelfwise.streaming.orders import daily_demand_stream, order_intake
 from tests.tables import D, base_rows, order, po, write_tables
 
@@ -44,6 +46,22 @@ def test_monthly_ledger_resumes_and_equals_full_run(spark, data_root):
     assert again.count() == len(expected)
 
 
+ALLOCATED = ["order_id", "sku_id", "warehouse_id", "order_date", "requested_qty", "fulfilled_qty", "actual_delivery_date"]
+
+
+def test_allocation_by_load_date_resumes_and_equals_full_run(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    expected = sorted(map(tuple, jobs.allocate_orders(spark, tables).select(*ALLOCATED).collect()), key=str)
+    partial = allocate_by_load_date(spark, tables, folder, YEAR_2026, days_per_batch=100, stop_after=2)
+    assert 0 < partial.count() < len(expected)
+    full = allocate_by_load_date(spark, tables, folder, YEAR_2026, days_per_batch=150)
+    assert sorted(map(tuple, full.collect()), key=str) == expected
+    assert len(os.listdir(os.path.join(folder, "log"))) == 4
+    again = allocate_by_load_date(spark, tables, folder, YEAR_2026, stop_after=0)
+    assert sorted(map(tuple, again.collect()), key=str) == expected
+
+
 def _two_orders() -> dict[str, list[tuple]]:
     rows = base_rows()
     rows["sales_orders"] = [order(1, 1, 100, D(2026, 3, 2), 5), order(2, 1, 100, D(2026, 5, 2), 4)]
@@ -51,6 +69,27 @@ def _two_orders() -> dict[str, list[tuple]]:
     return rows
 
 
+def test_late_order_takes_stock_back_and_changed_input_is_redone(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    late = dt.datetime(2026, 5, 3, 12, tzinfo=dt.timezone.utc)
+    rows = _two_orders()
+    rows["sales_orders"].append(order(3, 1, 100, D(2026, 2, 1), 6, loaded=late))
+    tables = write_tables(spark, rows)
+
+    def fills(**options):
+        found = allocate_by_load_date(spark, tables, folder, YEAR_2026, n_buckets=4, **options).collect()
+        return {r.order_id: r.fulfilled_qty for r in found}
+
+    assert fills(stop_after=2) == {1: 5, 2: 3}
+    assert fills() == {1: 2, 2: 0, 3: 6}
+    first_batch = os.path.join(folder, "log", "batch=0")
+    written = os.listdir(first_batch)
+    rows["sales_orders"][2] = order(3, 1, 100, D(2026, 2, 1), 1, loaded=late)
+    write_tables(spark, rows, tables)
+    assert fills() == {1: 5, 2: 2, 3: 1}
+    assert os.listdir(first_batch) == written
+
+
 def test_streams_read_folders_of_files_and_keep_inputs_apart(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     rows = _two_orders()
