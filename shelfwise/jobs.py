@@ -576,7 +576,7 @@ def stream_daily_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requested units per stock key and order day, kept current as lines stream in."""
     from shelfwise.streaming.orders import daily_demand_stream
 
-    return daily_demand_stream(spark, tables_dir, table_location(spark, "streams", "daily_demand"))
+    return daily_demand_stream(spark, tables_dir, table_location(spark, "streams", "daily_demand_by_key"))
 
 
 def stream_stock_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -597,10 +597,10 @@ def incremental_stock_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_allocation_by_load_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Allocation brought up to date with the orders loaded since the last run; a backlog is worked off two months at a time."""
+    """Allocation brought up to date with the orders loaded since the last run; a backlog is worked off 100 days at a time."""
     from shelfwise.plans.incremental_allocation import allocate_by_load_date
 
-    return allocate_by_load_date(spark, tables_dir, table_location(spark, "incremental", "allocation"), H, days_per_batch=62)
+    return allocate_by_load_date(spark, tables_dir, table_location(spark, "incremental", "allocation"), H, days_per_batch=100)
 
 
 # -- models and planning -----------------------------------------------------

@@ -6,7 +6,8 @@ job runs until the input available at start is processed
 stopped run resumes where it stopped and a second run over the same input
 changes nothing.  Sinks write one folder per micro-batch and replace that
 folder if a batch is replayed after a failure, which makes every batch
-exactly-once; readers take the union of the batch folders.
+exactly-once.  Readers take the union of the batch folders, or, for daily
+demand, each bucket of keys as the latest batch that changed it left it.
 
 Re-sent copies of an order line are dropped with streaming de-duplication on
 ``order_id``.  Because a copy may arrive at any time, the de-duplication state
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.validation import store_locations
+from shelfwise.plans.buckets import BucketTable, UpsertLog
 from shelfwise.plans.storage import stage_table
 from shelfwise.sources.raw import RAW_SCHEMAS, read_raw
 
@@ -133,12 +135,15 @@ def order_intake(spark: SparkSession, tables_dir: str, folder: str) -> tuple[Dat
     return clean.select(*clean_schema.fieldNames()), quarantine.select(*checked.schema.fieldNames())
 
 
-def daily_demand_stream(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+DEMAND_SCHEMA = "sku_id bigint, warehouse_id bigint, order_date date, order_count bigint, requested_qty bigint"
+
+
+def daily_demand_stream(spark: SparkSession, tables_dir: str, folder: str, n_buckets: int = 64) -> DataFrame:
     """Keep requested units per stock key and order day current as lines stream in.
 
-    Each micro-batch emits the groups it changed (update mode) into its own
-    folder; the current value of a group is the one from its latest batch.
-    Late lines update the day they belong to; no watermark drops them.
+    Each micro-batch gets the groups it changed (update mode) and merges them by
+    key and day into the result table, whose buckets of other keys stay as they
+    are.  Late lines update the day they belong to; no watermark drops them.
     """
     _use_rocksdb(spark)
     folder = input_folder(folder, tables_dir)
@@ -148,20 +153,10 @@ def daily_demand_stream(spark: SparkSession, tables_dir: str, folder: str) -> Da
         .groupBy("sku_id", "warehouse_id", "order_date")
         .agg(F.count(F.lit(1)).alias("order_count"), F.sum("requested_qty").alias("requested_qty"))
     )
-    _run(agg, folder, _batch_writer(folder, split=False), mode="update")
-    updates = _read_batches(
-        spark,
-        f"{folder}/updates",
-        "sku_id bigint, warehouse_id bigint, order_date date, order_count bigint, requested_qty bigint, batch int",
-    )
-    latest = updates.groupBy("sku_id", "warehouse_id", "order_date").agg(
-        F.max_by(F.struct("order_count", "requested_qty"), "batch").alias("v")
-    )
-    return latest.select(
-        "sku_id", "warehouse_id", "order_date",
-        F.col("v.order_count").cast("long").alias("order_count"),
-        F.col("v.requested_qty").cast("long").alias("requested_qty"),
-    )
+    table = BucketTable(f"{folder}/demand", DEMAND_SCHEMA, ("sku_id", "warehouse_id"), n_buckets)
+    log = UpsertLog(table, f"{folder}/demand_log")
+    _run(agg, folder, lambda changed, batch: log.upsert(changed, batch, ["sku_id", "warehouse_id", "order_date"]), mode="update")
+    return table.read(spark, log.versions(spark))
 
 
 ALLOCATION_SCHEMA = (

@@ -8,6 +8,7 @@ import pytest
 
 from shelfwise import jobs
 from shelfwise.horizon import YEAR_2026
+from shelfwise.plans.buckets import BucketTable, UpsertLog
 from shelfwise.plans.incremental import incremental_stock_ledger
 from shelfwise.plans.incremental_allocation import allocate_by_load_date
 from shelfwise.streaming.orders import daily_demand_stream, order_intake
@@ -34,6 +35,21 @@ def test_streamed_demand_equals_batch_demand(spark, data_root):
     assert set(map(tuple, streamed.collect())) == set(map(tuple, batch.collect()))
 
 
+def test_upserts_rewrite_only_changed_buckets_and_can_be_repeated(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = "k long, day long, n long"
+    table = BucketTable(f"{folder}/rows", schema, ("k",), 8)
+    log = UpsertLog(table, f"{folder}/log")
+    log.upsert(spark.createDataFrame([(k, d, 1) for k in range(40) for d in range(2)], schema), 0, ["k", "day"])
+    for _ in range(2):
+        log.upsert(spark.createDataFrame([(5, 1, 7), (5, 2, 8)], schema), 1, ["k", "day"])
+    log.upsert(spark.createDataFrame([], schema), 2, ["k", "day"])
+    expected = {(k, d): 1 for k in range(40) for d in range(2)} | {(5, 1): 7, (5, 2): 8}
+    found = table.read(spark, log.versions(spark)).collect()
+    assert len(found) == len(expected) and {(r.k, r.day): r.n for r in found} == expected
+    assert sorted(log.versions(spark).values()) == [0] * 7 + [1]
+
+
 def test_monthly_ledger_resumes_and_equals_full_run(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
