@@ -374,7 +374,7 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_skus_per_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Orders and distinct SKUs per store in 2026 from one aggregate pass."""
+    """Orders and estimated distinct SKUs per store in 2026 from one aggregate pass."""
     return measures.distinct_skus_per_store(_model(spark, tables_dir).valid_orders, H)
 
 
