@@ -583,7 +583,7 @@ def stream_stock_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fill of each valid order decided when it arrives, first come first served by arrival."""
     from shelfwise.streaming.orders import allocation_stream
 
-    return allocation_stream(spark, tables_dir, table_location(spark, "streams", "stock_allocation"), H)
+    return allocation_stream(spark, tables_dir, table_location(spark, "streams", "stock_fills"), H)
 
 
 # -- incremental runs --------------------------------------------------------

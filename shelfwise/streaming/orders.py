@@ -20,12 +20,20 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.validation import store_locations
+from shelfwise.functions.ids import date_spine
+from shelfwise.horizon import Horizon
+from shelfwise.operators.ledger import fill_orders
+from shelfwise.operators.validation import (
+    dedupe_opening_stock,
+    store_locations,
+    valid_purchase_orders,
+    validate_purchase_orders,
+)
 from shelfwise.plans.buckets import BucketTable, UpsertLog
-from shelfwise.plans.storage import stage_table
+from shelfwise.plans.storage import stage_table, write_table
 from shelfwise.sources.raw import RAW_SCHEMAS, read_raw
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -84,19 +92,16 @@ def checked_stream(spark: SparkSession, tables_dir: str, lines: DataFrame) -> Da
     )
 
 
-def _batch_writer(folder: str, split: bool):
+def _split_writer(folder: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        if split:
-            batch.persist()
-            batch.filter(F.col("status") == "valid").drop("status").write.mode("overwrite").parquet(
-                f"{folder}/clean/batch={batch_id}"
-            )
-            batch.filter(F.col("status") != "valid").write.mode("overwrite").parquet(
-                f"{folder}/quarantine/batch={batch_id}"
-            )
-            batch.unpersist()
-        else:
-            batch.write.mode("overwrite").parquet(f"{folder}/updates/batch={batch_id}")
+        batch.persist()
+        batch.filter(F.col("status") == "valid").drop("status").write.mode("overwrite").parquet(
+            f"{folder}/clean/batch={batch_id}"
+        )
+        batch.filter(F.col("status") != "valid").write.mode("overwrite").parquet(
+            f"{folder}/quarantine/batch={batch_id}"
+        )
+        batch.unpersist()
 
     return write
 
@@ -128,7 +133,7 @@ def order_intake(spark: SparkSession, tables_dir: str, folder: str) -> tuple[Dat
     _use_rocksdb(spark)
     folder = input_folder(folder, tables_dir)
     checked = checked_stream(spark, tables_dir, order_stream(spark, tables_dir))
-    _run(checked, folder, _batch_writer(folder, split=True))
+    _run(checked, folder, _split_writer(folder))
     clean_schema = checked.drop("status").schema
     clean = _read_batches(spark, f"{folder}/clean", clean_schema)
     quarantine = _read_batches(spark, f"{folder}/quarantine", checked.schema)
@@ -161,20 +166,16 @@ def daily_demand_stream(spark: SparkSession, tables_dir: str, folder: str, n_buc
 
 ALLOCATION_SCHEMA = (
     "order_id bigint, sku_id bigint, warehouse_id bigint, order_date date, loaded_at timestamp, "
-    "requested_qty bigint, available_qty bigint, fulfilled_qty bigint"
+    "requested_qty bigint, fulfilled_qty bigint"
 )
 
 
-def supply_by_day(spark: SparkSession, tables_dir: str, horizon) -> DataFrame:
+def supply_by_day(spark: SparkSession, tables_dir: str, horizon: Horizon) -> DataFrame:
     """Opening stock plus valid receipts up to each day, per stock key with any supply.
 
     A static table of at most (keys x days of the horizon) rows, joined to
     the stream by key and order date.
     """
-    from shelfwise.functions.ids import date_spine
-    from shelfwise.operators.validation import dedupe_opening_stock, valid_purchase_orders, validate_purchase_orders
-    from pyspark.sql import Window
-
     pos = valid_purchase_orders(
         validate_purchase_orders(
             read_raw(spark, tables_dir, "purchase_orders"),
@@ -201,19 +202,50 @@ def supply_by_day(spark: SparkSession, tables_dir: str, horizon) -> DataFrame:
     )
 
 
-def allocation_stream(spark: SparkSession, tables_dir: str, folder: str, horizon) -> DataFrame:
-    """Allocate stock to valid orders as they arrive, emitting each order's fill in its micro-batch.
+def serve_arrivals(orders: DataFrame, supply: DataFrame, given: DataFrame, horizon: Horizon) -> DataFrame:
+    """``orders`` that arrived together, with ``fulfilled_qty``, from the stock that earlier arrivals left.
 
-    Per stock key the state is the number of units already given out.  An
-    arriving order may take the key's opening stock plus the receipts up to
-    its order date, less what earlier arrivals took; orders dated outside the
-    horizon get nothing.  Orders are served in arrival (``loaded_at``) order, so
-    a late-arriving order can find stock taken by orders dated after it: the
-    streaming rule is first come, first served by arrival, which the batch
-    allocation by order date refines once all lines are in.
+    ``supply`` holds each stock key's opening stock and receipts up to each day,
+    ``given`` the units handed out to it before.  Orders are served by order date,
+    then ``order_id``.  What a key lost up to a day is the largest excess of
+    demand over the stock left, up to that day; so only daily totals pass through
+    a window, and ``fill_orders`` shares out the days that run short.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
+    key = ["sku_id", "warehouse_id"]
+    days = (
+        orders.filter(horizon.contains("order_date"))
+        .groupBy(*key, "order_date")
+        .agg(F.count(F.lit(1)).alias("order_count"), F.sum("requested_qty").alias("requested_qty"))
+    )
+    left = F.coalesce("supply", F.lit(0)) - F.coalesce("given_qty", F.lit(0))
+    left = days.join(supply, [*key, "order_date"], "left").join(given, key, "left").withColumn("left", F.greatest(left, F.lit(0)))
+    by_day = Window.partitionBy(*key).orderBy("order_date")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    asked = left.withColumn("asked", F.sum("requested_qty").over(so_far))
+    lost = asked.withColumn("lost", F.greatest(F.max(F.col("asked") - F.col("left")).over(so_far), F.lit(0)))
+    lost = lost.withColumn("lost_before", F.lag("lost", 1, 0).over(by_day))
+    taken_before = F.col("asked") - F.col("requested_qty") - F.col("lost_before")
+    positions = lost.select(
+        *key,
+        F.col("order_date").alias("snapshot_date"),
+        "order_count",
+        "requested_qty",
+        (F.col("requested_qty") - F.col("lost") + F.col("lost_before")).alias("fulfilled_qty"),
+        (F.col("left") - taken_before).alias("available_qty"),
+    )
+    return fill_orders(orders, positions, horizon)
+
+
+def allocation_stream(spark: SparkSession, tables_dir: str, folder: str, horizon: Horizon) -> DataFrame:
+    """Allocate stock to valid orders as they arrive, emitting each order's fill in its micro-batch.
 
+    A table kept by stock key holds the units already given out.  An arriving
+    order may take the key's opening stock plus the receipts up to its order
+    date, less what earlier micro-batches and earlier orders of its own took;
+    orders dated outside the horizon get nothing.  A late order can thus find
+    stock taken by orders dated after it, which the batch allocation by order
+    date refines once all lines are in.
+    """
     _use_rocksdb(spark)
     folder = input_folder(folder, tables_dir)
     checked = checked_stream(spark, tables_dir, order_stream(spark, tables_dir))
@@ -221,40 +253,19 @@ def allocation_stream(spark: SparkSession, tables_dir: str, folder: str, horizon
         "order_id", "sku_id", "warehouse_id", "order_date", "loaded_at", "requested_qty"
     )
     supply = stage_table(supply_by_day(spark, tables_dir, horizon), "supply")
-    supplied = valid.join(supply, ["sku_id", "warehouse_id", "order_date"], "left")
-    # Defined here so that Spark ships the function itself to the Python
-    # workers, which need not have this package installed.
-    def _allocate_group(key, batches, state):
-        """Serve one key's newly arrived orders in arrival order from the stock not yet given out."""
-        import pandas as pd
-
-        given = int(state.get[0]) if state.exists else 0
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        df = pd.concat(frames).sort_values(["loaded_at", "order_id"], kind="stable")
-        supply = df["supply"].to_numpy()
-        has_supply = df["supply"].notna().to_numpy()
-        requested = df["requested_qty"].to_numpy()
-        avail_out, fill_out = [], []
-        for s, ok, q in zip(supply, has_supply, requested):
-            avail = max(int(s) - given, 0) if ok else 0
-            fill = min(int(q), avail)
-            given += fill
-            avail_out.append(avail)
-            fill_out.append(fill)
-        state.update((given,))
-        out = df[["order_id", "sku_id", "warehouse_id", "order_date", "loaded_at", "requested_qty"]].copy()
-        out["available_qty"] = avail_out
-        out["fulfilled_qty"] = fill_out
-        yield out
-
-    fills = supplied.groupBy("sku_id", "warehouse_id").applyInPandasWithState(
-        _allocate_group,
-        outputStructType=ALLOCATION_SCHEMA,
-        stateStructType="given bigint",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    _run(fills, folder, _batch_writer(folder, split=False))
-    return _read_batches(spark, f"{folder}/updates", ALLOCATION_SCHEMA + ", batch int").drop("batch")
+    key = ["sku_id", "warehouse_id"]
+    balances = BucketTable(f"{folder}/given", "sku_id bigint, warehouse_id bigint, given_qty bigint", tuple(key), 64)
+    log = UpsertLog(balances, f"{folder}/given_log")
+
+    def serve(arrived: DataFrame, batch: int) -> None:
+        arrived = arrived.persist()
+        # A repeated batch starts from the balances before it, whatever it had written.
+        given = balances.read(arrived.sparkSession, log.versions(arrived.sparkSession, before=batch))
+        fills = write_table(serve_arrivals(arrived, supply, given, horizon), f"{folder}/fills/batch={batch}")
+        arrived.unpersist()
+        taken = fills.filter("fulfilled_qty > 0").select(*key, F.col("fulfilled_qty").alias("given_qty"))
+        known = given.join(taken.select(*key).distinct(), key, "left_semi")
+        log.upsert(taken.unionByName(known).groupBy(*key).agg(F.sum("given_qty").alias("given_qty")), batch, key)
+
+    _run(valid, folder, serve)
+    return _read_batches(spark, f"{folder}/fills", ALLOCATION_SCHEMA + ", batch int").drop("batch")

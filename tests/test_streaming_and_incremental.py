@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 import pytest
@@ -11,7 +12,7 @@ from shelfwise.horizon import YEAR_2026
 from shelfwise.plans.buckets import BucketTable, UpsertLog
 from shelfwise.plans.incremental import incremental_stock_ledger
 from shelfwise.plans.incremental_allocation import allocate_by_load_date
-from shelfwise.streaming.orders import daily_demand_stream, order_intake
+from shelfwise.streaming.orders import allocation_stream, daily_demand_stream, order_intake, serve_arrivals
 from tests.tables import D, base_rows, order, po, write_tables
 
 
@@ -138,3 +139,38 @@ def test_replaced_input_files_give_fresh_results(spark):
     write_tables(spark, rows, tables)
     assert results() == [(15, 8)]
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_arrivals_are_served_like_one_order_after_another(spark):
+    rng = random.Random(5)
+    day = [D(2026, 1, 1) + dt.timedelta(days=i) for i in range(12)] + [D(2025, 12, 30)]
+    supply = {(k, d): s for k in range(6) for d, s in zip(day[:-1], sorted(rng.randint(-20, 90) for _ in day[:-1]))}
+    given = {k: rng.randint(0, 40) for k in range(4)}
+    orders = [(i, rng.randint(0, 7), 10, rng.choice(day), rng.randint(1, 12)) for i in range(400)]
+    found = serve_arrivals(
+        spark.createDataFrame(orders, "order_id long, sku_id long, warehouse_id long, order_date date, requested_qty long"),
+        spark.createDataFrame([(k, 10, d, s) for (k, d), s in supply.items()], "sku_id long, warehouse_id long, order_date date, supply long"),
+        spark.createDataFrame([(k, 10, n) for k, n in given.items()], "sku_id long, warehouse_id long, given_qty long"),
+        YEAR_2026,
+    )
+    expected, taken = {}, dict(given)
+    for i, k, _, d, asked in sorted(orders, key=lambda o: (o[3], o[0])):
+        expected[i] = min(asked, max(supply.get((k, d), 0) - taken.get(k, 0), 0))
+        taken[k] = taken.get(k, 0) + expected[i]
+    assert {r.order_id: r.fulfilled_qty for r in found.collect()} == expected
+    assert 0 < sum(expected.values()) < sum(o[4] for o in orders)
+
+
+def test_stream_allocation_keeps_what_earlier_arrivals_took(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables = write_tables(spark, _two_orders())
+
+    def fills():
+        return {r.order_id: r.fulfilled_qty for r in allocation_stream(spark, tables, folder, YEAR_2026).collect()}
+
+    assert fills() == {1: 5, 2: 3}
+    # Dated before the others, but the stock is gone when it arrives; a repeated line changes nothing.
+    late = write_tables(spark, {"sales_orders": [order(3, 1, 100, D(2026, 2, 1), 6), order(1, 1, 100, D(2026, 3, 2), 5)]})
+    spark.read.parquet(f"{late}/sales_orders.parquet").write.parquet(f"{tables}/sales_orders_late.parquet")
+    assert fills() == {1: 5, 2: 3, 3: 0}
+    assert fills() == {1: 5, 2: 3, 3: 0}
