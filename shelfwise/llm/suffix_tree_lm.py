@@ -1,13 +1,17 @@
 """Language-model scores of whole texts from a probabilistic suffix tree.
 
-The tree predicts the next byte from the longest suffix of the text so far that
-it keeps as a state.  A context becomes a state if it is frequent enough and
-its next-symbol distribution diverges from that of the context one byte
-shorter.  Each state's distribution is smoothed with the one it refines.
-A word's chance is a mixture of this spelling and of the word's own share of the
-corpus.  Counts of the most frequent words are at hand everywhere; those of all
-others are joined to the texts that need them.  A word-frequency baseline comes
-with the score.
+The tree predicts what comes next from the longest suffix of the text so far
+that it keeps as a state.  A context becomes a state if it is frequent enough and
+the distribution of what follows it diverges from that of the next shorter
+context.  Each state's distribution is smoothed with the one it refines.
+
+The upper part of the tree predicts words: a state is the word before, and what
+it has not seen falls back to each word's share of the corpus.  The lower part
+spells words that the corpus lacks, byte by byte, after up to ``DEPTH`` bytes.
+Word states need a fixed number of occurrences, so the tree grows with the corpus.
+Counts of the most frequent words and word pairs are at hand everywhere; those of
+all others are joined to the texts that need them.  A word-frequency baseline
+comes with the score.
 """
 
 from __future__ import annotations
@@ -17,7 +21,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +35,9 @@ SYMBOLS = 1 << SYMBOL_BITS
 LEAST_SHARE = 2.0**-17
 LEAST_DIVERGENCE = 20.0
 COMMON_WORDS = 1 << 18
-WORD_WEIGHT = 0.9
+COMMON_PAIRS = 1 << 21
+LEAST_PAIR = 4
+STATE = 0x2545F4914F6CDD1D
 TEXTS_AT_ONCE = 256
 END = b"\n"
 END_WORD = -1
@@ -84,6 +91,27 @@ class Sequences:
         return self.text[starts], (hashes >> np.uint64(1)).astype(np.int64)
 
 
+def _before(text: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The word before each word of its text; ``END_WORD`` before the first."""
+    before = np.full(len(word), END_WORD, np.int64)
+    same = text[1:] == text[:-1]
+    before[1:][same] = word[:-1][same]
+    return before
+
+
+def _pair_names(before: np.ndarray, word: np.ndarray | int) -> np.ndarray:
+    """One hash for two; with ``STATE`` as the second, the name of the first one's state."""
+    turned = before.view(np.uint64)
+    turned = (turned << np.uint64(21) | turned >> np.uint64(43)).view(np.int64)
+    return (turned ^ word) & np.int64(2**63 - 1)
+
+
+def _pair_name(before: str, word: Column) -> Column:
+    """``_pair_names`` as a column."""
+    turned = F.shiftleft(before, 21).bitwiseOR(F.shiftrightunsigned(before, 43))
+    return turned.bitwiseXOR(word).bitwiseAND(F.lit(2**63 - 1))
+
+
 def _sequences(texts: pa.Array) -> Iterator[Sequences]:
     for lo in range(0, len(texts), TEXTS_AT_ONCE):
         yield Sequences(texts[lo : lo + TEXTS_AT_ONCE].to_pylist())
@@ -214,13 +242,13 @@ def _learn(counts: DataFrame) -> SuffixTree:
     return SuffixTree.build(*states.T, seen)
 
 
-def _most_frequent(words: DataFrame) -> np.ndarray:
-    """Hash and count, by hash, of the most frequent words: at most ``COMMON_WORDS``, cut at a frequency."""
+def _most_frequent(words: DataFrame, most: int) -> np.ndarray:
+    """Hash and count, by hash, of the most frequent words: at most ``most``, cut at a frequency."""
     band = F.floor(F.log2("n") * 8)
     held, least = 0, None
     for row in sorted(words.groupBy(band.alias("band")).count().collect(), reverse=True):
         held += row["count"]
-        if held > COMMON_WORDS:
+        if held > most:
             break
         least = row["band"]
     if least is None:
@@ -240,11 +268,68 @@ def _count_of(word: np.ndarray, table: np.ndarray) -> np.ndarray:
     return np.where(names[at] == kinds, counted[at], 0)[which]
 
 
+@dataclass
+class Counts:
+    """Counts by hash, in order of hash; ``whole`` if no hash with a count of ``LEAST_PAIR`` or more is missing."""
+
+    table: np.ndarray
+    whole: bool
+
+    @classmethod
+    def most_frequent(cls, words: DataFrame, most: int) -> Counts:
+        table = _most_frequent(words, most)
+        return cls(table, words.where(F.col("n") >= LEAST_PAIR).count() == np.count_nonzero(table[:, 1] >= LEAST_PAIR))
+
+    def may_pair(self, text: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Whether a word and the one before it may both occur ``LEAST_PAIR`` times, as frequent pairs do."""
+        times = _count_of(word, self.table)
+        often = (times >= LEAST_PAIR) | ((times == 0) & (not self.whole))
+        before = np.concatenate([[True], often[:-1] | (text[1:] != text[:-1])])[: len(often)]
+        return often & before
+
+
+def count_pairs(docs: DataFrame, common: Broadcast[Counts], text_col: str = "text") -> DataFrame:
+    """``before``, ``word`` and ``n`` of all pairs of neighbouring words that occur ``LEAST_PAIR`` times or more."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        roll = RollingHash()
+        for batch in batches:
+            for s in _sequences(batch.column(0)):
+                text, word = s.words(roll)
+                asked = common.value.may_pair(text, word)
+                before, word = _before(text, word)[asked], word[asked]
+                _, first, n = np.unique(_pair_names(before, word), return_index=True, return_counts=True)
+                columns = [before[first], word[first], n.astype(np.int64)]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["before", "word", "n"])
+
+    pairs = docs.select(text_col).mapInArrow(count, "before long, word long, n long")
+    return pairs.groupBy("before", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_PAIR)
+
+
+def word_states(pairs: DataFrame, words: DataFrame, n_all: int) -> DataFrame:
+    """The states of one word before, as named counts: ``word`` and ``n``.
+
+    A state is kept if its count times the divergence of what follows it from
+    the words' shares of the corpus is at least ``LEAST_DIVERGENCE``.  Each
+    of its pairs gives up one occurrence; these and the occurrences outside its
+    pairs are the state's own count, the weight of the shares below it.
+    """
+    before = words.select(F.col("word").alias("before"), F.col("n").alias("n_before"))
+    both = pairs.join(before, "before").join(words.withColumnRenamed("n", "n_word"), "word")
+    gain = F.sum(F.col("n") * F.log(F.col("n") / F.col("n_before") / F.col("n_word") * n_all))
+    left = (F.first("n_before") - F.sum(F.col("n") - 1)).alias("left")
+    states = both.groupBy("before").agg(gain.alias("gain"), left).where(F.col("gain") >= LEAST_DIVERGENCE)
+    kept = pairs.join(states.select("before"), "before", "left_semi")
+    named = kept.select(_pair_name("before", F.col("word")).alias("word"), (F.col("n") - 1).alias("n"))
+    return named.union(states.select(_pair_name("before", F.lit(STATE)), "left"))
+
+
 def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with log10 probabilities of each whole text under models learnt from all of ``training``.
 
     A text's tokens are its words, runs without white space with A-Z in lower
-    case, and one end.  ``score`` is the suffix tree's log10 probability;
+    case, and one end.  ``score`` is the suffix tree's log10 probability, in which
+    the chance of a new word is the share of words that training saw once;
     ``base_score`` adds log10((c + 1) / (N + V + 1)) over the tokens, where a
     token occurs c times among the N training tokens, V of them distinct.
     ``n_tokens``, ``n_known`` (tokens with c > 0) and ``train_tokens`` (N) come
@@ -258,7 +343,12 @@ def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text") ->
     total = words.agg(F.sum("n"), F.count("*"), F.sum(F.when(F.col("word") == END_WORD, F.col("n")))).first()
     n_all, n_kinds, ends = (int(x or 0) for x in total)
     worded = int(counts.where(F.col("kind") == TEXT).agg(F.sum("n")).first()[0] or 0)
-    common = context.broadcast(_most_frequent(words))
+    new = (words.where("n = 1").count() + 1) / (n_all + 2)
+    common = context.broadcast(Counts.most_frequent(words, COMMON_WORDS))
+    pairs = stored(count_pairs(training, common, text_col), "pairs")
+    states = stored(word_states(pairs, words, n_all), "states")
+    common_pairs = context.broadcast(_most_frequent(states, COMMON_PAIRS))
+    all_pairs = states.count() == len(common_pairs.value)
     document = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
 
     def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -267,32 +357,50 @@ def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text") ->
             ids, lo = np.asarray(batch.column(0)), 0
             for s in _sequences(batch.column(1)):
                 text, word = s.words(roll)
-                rare = _count_of(word, common.value) == 0
-                columns = [ids[lo + text[rare]], word[rare]]
+                rare = _count_of(word, common.value.table) == 0
+                owners, names = [text[rare]], [word[rare]]
+                if not all_pairs:
+                    asked = common.value.may_pair(text, word)
+                    before = _before(text, word)[asked]
+                    for name in (_pair_names(before, word[asked]), _pair_names(before, STATE)):
+                        rare = _count_of(name, common_pairs.value) == 0
+                        owners.append(text[asked][rare])
+                        names.append(name[rare])
+                columns = [ids[lo + np.concatenate(owners)], np.concatenate(names)]
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["document", "word"])
                 lo += len(s.sizes)
 
     once = docs.select(document.alias("document"), F.col(text_col).alias("text"))
-    rare = once.mapInArrow(rare_words, "document long, word long").join(words, "word")
+    rare = once.mapInArrow(rare_words, "document long, word long")
+    rare = rare.join(words if all_pairs else words.union(states), "word")
     facts = rare.groupBy("document").agg(F.collect_set(F.struct("word", "n")).alias("rare"))
 
     def score(rows: Iterator[list[pa.Array]]) -> Iterator[list[pa.Array]]:
-        roll, states = RollingHash(), tree.value.states()
+        roll, spelling = RollingHash(), tree.value.states()
         for texts, rare in rows:
             found = np.column_stack([np.asarray(c, np.int64) for c in rare.flatten().flatten()])
             found = found[np.unique(found[:, 0], return_index=True)[1]]
             columns: list[list[np.ndarray]] = [[np.zeros(0)] for _ in range(5)]
             for s in _sequences(texts):
                 text, word = s.words(roll)
-                times = _count_of(word, common.value) + _count_of(word, found)
+                times = _count_of(word, common.value.table) + _count_of(word, found)
                 n = len(s.sizes)
-                owner, spelt = tree.value.spell(s, states)
-                share = np.zeros(len(spelt))
-                share[s.n_words[owner] > 0] = times / max(1, n_all)
-                last = np.concatenate([owner[1:] != owner[:-1], [True]])
+                owner, spelt = tree.value.spell(s, spelling)
+                worded_rows = s.n_words[owner] > 0
+                before = _before(text, word)
+                n_before = np.where(before == END_WORD, ends, np.concatenate([[0], times[:-1]])[: len(times)])
+                pair, left = (
+                    _count_of(name, common_pairs.value) + _count_of(name, found)
+                    for name in (_pair_names(before, word), _pair_names(before, STATE))
+                )
+                # Without a state for the word before, all weight is on the words' own shares.
+                back = np.where(left > 0, left / np.maximum(n_before, 1), 1.0)
+                share = pair / np.maximum(n_before, 1) + back * (1 - new) * times / max(1, n_all)
+                last = np.concatenate([text[1:] != text[:-1], [True]])[: len(text)]
                 share *= np.where(last, worded, n_all - ends - worded) / max(1, n_all - ends)
-                mixed = np.log10(WORD_WEIGHT * share + (1 - WORD_WEIGHT) * 10**spelt)
-                mixed = np.where(s.n_words[owner] > 0, np.maximum(mixed, np.log10(1 - WORD_WEIGHT) + spelt), spelt)
+                unseen = np.log10(back * new) + spelt[worded_rows]
+                mixed = spelt.copy()
+                mixed[worded_rows] = np.maximum(np.log10(share + 10**unseen), unseen)
                 n_tokens = s.n_words + 1
                 base = np.bincount(text, np.log10(times + 1.0), n) + np.log10(ends + 1)
                 made = (

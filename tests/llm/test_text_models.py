@@ -138,11 +138,49 @@ def test_scores_do_not_depend_on_which_words_count_as_common(spark, monkeypatch)
         return sorted(tuple(r)[2:] for r in rows)
 
     expected = scores()
-    for most in (0, 100):
-        monkeypatch.setattr(suffix_tree_lm, "COMMON_WORDS", most)
+    for words, pairs in ((0, 1 << 21), (100, 3), (1 << 18, 0)):
+        monkeypatch.setattr(suffix_tree_lm, "COMMON_WORDS", words)
+        monkeypatch.setattr(suffix_tree_lm, "COMMON_PAIRS", pairs)
         assert np.allclose(scores(), expected)
 
 
+def test_words_are_predicted_from_the_word_before(spark):
+    """Pairs, states and scores against a plain count over made-up sentences."""
+    rng = np.random.default_rng(3)
+    follows = {"red": ["fox", "sun"], "fox": ["ran", "hid"], "sun": ["set"], "ran": ["red"], "hid": ["red"], "set": ["red"]}
+
+    def sentence(n):
+        words = ["red"]
+        while len(words) < n:
+            words.append(str(rng.choice(follows[words[-1]])))
+        return words
+
+    texts = [sentence(int(n)) for n in rng.integers(5, 40, 60)]
+    training = documents(spark, [(i, " ".join(t), None, None, None, None) for i, t in enumerate(texts)])
+    words = Counter(w for t in texts for w in [*t, None])
+    pairs = Counter(p for t in texts for p in zip([None, *t], t))
+    total = sum(words.values())
+    common = spark.sparkContext.broadcast(suffix_tree_lm.Counts(np.zeros((0, 2), np.int64), False))
+    found = suffix_tree_lm.count_pairs(training, common)
+    assert sorted(r.n for r in found.collect()) == sorted(n for n in pairs.values() if n >= suffix_tree_lm.LEAST_PAIR)
+
+    ordered = sentence(30)
+    mixed = [str(w) for w in rng.permutation(ordered)]
+    docs = documents(spark, [(i, " ".join(t), None, None, None, None) for i, t in enumerate((ordered, mixed))])
+    scores = {r.doc_id: r for r in score_texts(docs, training).collect()}
+    assert scores[0].base_score == pytest.approx(scores[1].base_score)
+    assert scores[0].score > scores[1].score + 10
+
+    chance = 0.0
+    for i, (a, b) in enumerate(zip([None, *ordered], ordered)):
+        kinds = sum(before == a for before, _ in pairs)
+        told = sum(n for (before, _), n in pairs.items() if before == a) - kinds
+        share = (pairs[a, b] - 1) / words[a] + (1 - told / words[a]) * words[b] / total
+        stop = (len(texts) if i == len(ordered) - 1 else total - 2 * len(texts)) / (total - len(texts))
+        chance += math.log10(share * stop)
+    assert scores[0].score == pytest.approx(chance, abs=0.5)
+
+
 def test_scores_are_finite_when_most_training_texts_are_null(spark):
     rows = [(i, "one two three" if i < 3 else None, None, None, None, None) for i in range(30)]
     docs = documents(spark, rows)
