@@ -36,7 +36,7 @@ LEAST_SHARE = 2.0**-17
 LEAST_DIVERGENCE = 20.0
 COMMON_WORDS = 1 << 18
 COMMON_PAIRS = 1 << 21
-LEAST_PAIR = 4
+LEAST_PAIR = 12
 STATE = 0x2545F4914F6CDD1D
 TEXTS_AT_ONCE = 256
 END = b"\n"
@@ -112,6 +112,14 @@ def _pair_name(before: str, word: Column) -> Column:
     return turned.bitwiseXOR(word).bitwiseAND(F.lit(2**63 - 1))
 
 
+def _pack_places(before: np.ndarray, word: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """The places of both words in ``names``, which is in order, as one number; -1 if it lacks one."""
+    if not len(names):
+        return np.full(len(word), -1, np.int64)
+    first, second = (np.minimum(np.searchsorted(names, w), len(names) - 1) for w in (before, word))
+    return np.where((names[first] == before) & (names[second] == word), first << 31 | second, -1)
+
+
 def _sequences(texts: pa.Array) -> Iterator[Sequences]:
     for lo in range(0, len(texts), TEXTS_AT_ONCE):
         yield Sequences(texts[lo : lo + TEXTS_AT_ONCE].to_pylist())
@@ -289,7 +297,11 @@ class Counts:
 
 
 def count_pairs(docs: DataFrame, common: Broadcast[Counts], text_col: str = "text") -> DataFrame:
-    """``before``, ``word`` and ``n`` of all pairs of neighbouring words that occur ``LEAST_PAIR`` times or more."""
+    """``before``, ``word`` and ``n`` of all pairs of neighbouring words that occur ``LEAST_PAIR`` times or more.
+
+    Two words of the common table travel as one small number made of their
+    places in it, ``both``, which halves what is shuffled.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         roll = RollingHash()
@@ -299,11 +311,23 @@ def count_pairs(docs: DataFrame, common: Broadcast[Counts], text_col: str = "tex
                 asked = common.value.may_pair(text, word)
                 before, word = _before(text, word)[asked], word[asked]
                 _, first, n = np.unique(_pair_names(before, word), return_index=True, return_counts=True)
-                columns = [before[first], word[first], n.astype(np.int64)]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["before", "word", "n"])
-
-    pairs = docs.select(text_col).mapInArrow(count, "before long, word long, n long")
-    return pairs.groupBy("before", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_PAIR)
+                before, word = before[first], word[first]
+                both = _pack_places(before, word, common.value.table[:, 0])
+                apart = both < 0
+                columns = [both, before * apart, word * apart, n.astype(np.int64)]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["both", "before", "word", "n"])
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = common.value.table[:, 0]
+        for batch in batches:
+            both, before, word, n = (np.array(c) for c in batch.columns)
+            known = both >= 0
+            before[known], word[known] = names[both[known] >> 31], names[both[known] & (2**31 - 1)]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, (before, word, n))), names=["before", "word", "n"])
+
+    pairs = docs.select(text_col).mapInArrow(count, "both long, before long, word long, n long")
+    frequent = pairs.groupBy("both", "before", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_PAIR)
+    return frequent.mapInArrow(name, "before long, word long, n long")
 
 
 def word_states(pairs: DataFrame, words: DataFrame, n_all: int) -> DataFrame:

@@ -160,9 +160,15 @@ def test_words_are_predicted_from_the_word_before(spark):
     words = Counter(w for t in texts for w in [*t, None])
     pairs = Counter(p for t in texts for p in zip([None, *t], t))
     total = sum(words.values())
-    common = spark.sparkContext.broadcast(suffix_tree_lm.Counts(np.zeros((0, 2), np.int64), False))
-    found = suffix_tree_lm.count_pairs(training, common)
-    assert sorted(r.n for r in found.collect()) == sorted(n for n in pairs.values() if n >= suffix_tree_lm.LEAST_PAIR)
+    counts = suffix_tree_lm.count_corpus(training).where(F.col("kind") == suffix_tree_lm.WORD).select("key", "n")
+    expected = sorted(n for n in pairs.values() if n >= suffix_tree_lm.LEAST_PAIR)
+    named = []
+    for most in (0, 4, 100):
+        common = spark.sparkContext.broadcast(suffix_tree_lm.Counts.most_frequent(counts, most))
+        found = suffix_tree_lm.count_pairs(training, common).collect()
+        assert sorted(r.n for r in found) == expected
+        named.append(sorted(map(tuple, found)))
+    assert named[0] == named[1] == named[2]
 
     ordered = sentence(30)
     mixed = [str(w) for w in rng.permutation(ordered)]
