@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfwise import jobs
 from shelfwise.functions.ids import sequential_ids
+from shelfwise.operators.validation import validate_sales_orders
+from shelfwise.sources.raw import RawTables
+
+from tests.tables import D, base_rows, order, write_tables
 
 
 def test_sequential_ids_are_gap_free_in_order(spark):
@@ -42,3 +46,11 @@ def test_raw_scans_are_pruned(spark, data_root):
     for line in plan.splitlines():
         if "FileScan parquet" in line and "sales_orders" in line:
             assert "note" not in line.split("ReadSchema:")[-1]
+
+
+def test_order_ids_are_held_by_more_tasks_when_the_input_has_more_splits(spark):
+    raw = RawTables(spark, write_tables(spark, base_rows() | {"sales_orders": [order(i, 1, 100, D(2026, 3, 2), 5) for i in range(90)]}))
+    for splits in (1, 3):
+        checked = validate_sales_orders(raw.sales_orders.repartition(splits), raw.products, raw.stores, raw.warehouses)
+        assert checked.count() == 90
+        assert checked.rdd.getNumPartitions() == 8 * splits
