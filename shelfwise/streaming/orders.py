@@ -23,7 +23,6 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.ids import date_spine
 from shelfwise.horizon import Horizon
 from shelfwise.operators.ledger import fill_orders
 from shelfwise.operators.validation import (
@@ -171,10 +170,10 @@ ALLOCATION_SCHEMA = (
 
 
 def supply_by_day(spark: SparkSession, tables_dir: str, horizon: Horizon) -> DataFrame:
-    """Opening stock plus valid receipts up to each day, per stock key with any supply.
+    """Opening stock plus valid receipts up to each day on which they grow, per stock key with any supply.
 
-    A static table of at most (keys x days of the horizon) rows, joined to
-    the stream by key and order date.
+    The opening stock counts from the first day of the horizon.  Days without a
+    receipt have no row: they keep the supply of the day before.
     """
     pos = valid_purchase_orders(
         validate_purchase_orders(
@@ -185,42 +184,44 @@ def supply_by_day(spark: SparkSession, tables_dir: str, horizon: Horizon) -> Dat
     )
     opening = dedupe_opening_stock(read_raw(spark, tables_dir, "opening_stock"))
     key = ["sku_id", "warehouse_id"]
-    receipts = (
-        pos.filter(horizon.contains("received_date"))
-        .groupBy(*key, F.col("received_date").alias("order_date"))
-        .agg(F.sum(F.coalesce("received_qty", F.lit(0))).alias("r"))
-    )
-    keys = receipts.select(*key).union(opening.select(*key)).distinct()
-    grid = keys.join(opening, key, "left").crossJoin(
-        F.broadcast(date_spine(spark, horizon.start, horizon.end, "order_date"))
+    gained = pos.filter(horizon.contains("received_date")).select(
+        *key, F.col("received_date").alias("order_date"), F.coalesce("received_qty", F.lit(0)).alias("units")
     )
+    gained = gained.unionByName(opening.select(*key, horizon.start_lit().alias("order_date"), F.col("opening_stock").alias("units")))
     run = Window.partitionBy(*key).orderBy("order_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return grid.join(receipts, key + ["order_date"], "left").select(
-        *key,
-        "order_date",
-        (F.coalesce("opening_stock", F.lit(0)) + F.sum(F.coalesce("r", F.lit(0))).over(run)).cast("long").alias("supply"),
+    return (
+        gained.groupBy(*key, "order_date")
+        .agg(F.sum("units").alias("units"))
+        .select(*key, "order_date", F.sum("units").over(run).cast("long").alias("supply"))
     )
 
 
 def serve_arrivals(orders: DataFrame, supply: DataFrame, given: DataFrame, horizon: Horizon) -> DataFrame:
     """``orders`` that arrived together, with ``fulfilled_qty``, from the stock that earlier arrivals left.
 
-    ``supply`` holds each stock key's opening stock and receipts up to each day,
-    ``given`` the units handed out to it before.  Orders are served by order date,
-    then ``order_id``.  What a key lost up to a day is the largest excess of
-    demand over the stock left, up to that day; so only daily totals pass through
-    a window, and ``fill_orders`` shares out the days that run short.
+    ``supply`` holds each stock key's opening stock and receipts up to each day
+    (a day without a row has those of the latest day before it), ``given`` the
+    units handed out to it before.  Orders are served by order date, then
+    ``order_id``.  What a key lost up to a day is the largest excess of demand
+    over the stock left, up to that day; so only daily totals pass through a
+    window, and ``fill_orders`` shares out the days that run short.
     """
     key = ["sku_id", "warehouse_id"]
+    demand = orders.filter(horizon.contains("order_date")).select(
+        *key, "order_date", "requested_qty", F.lit(1).alias("n"), F.lit(None).cast("long").alias("supply")
+    )
+    # Supply joins the orders as further rows, so that it is never sent whole to every task.
+    levels = supply.select(*key, "order_date", F.lit(0).alias("requested_qty"), F.lit(0).alias("n"), "supply")
     days = (
-        orders.filter(horizon.contains("order_date"))
+        demand.unionByName(levels)
         .groupBy(*key, "order_date")
-        .agg(F.count(F.lit(1)).alias("order_count"), F.sum("requested_qty").alias("requested_qty"))
+        .agg(F.sum("n").alias("order_count"), F.sum("requested_qty").alias("requested_qty"), F.max("supply").alias("supply"))
     )
-    left = F.coalesce("supply", F.lit(0)) - F.coalesce("given_qty", F.lit(0))
-    left = days.join(supply, [*key, "order_date"], "left").join(given, key, "left").withColumn("left", F.greatest(left, F.lit(0)))
     by_day = Window.partitionBy(*key).orderBy("order_date")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = days.withColumn("supply", F.last("supply", ignorenulls=True).over(so_far)).filter("order_count > 0")
+    left = F.coalesce("supply", F.lit(0)) - F.coalesce("given_qty", F.lit(0))
+    left = days.join(given, key, "left").withColumn("left", F.greatest(left, F.lit(0)))
     asked = left.withColumn("asked", F.sum("requested_qty").over(so_far))
     lost = asked.withColumn("lost", F.greatest(F.max(F.col("asked") - F.col("left")).over(so_far), F.lit(0)))
     lost = lost.withColumn("lost_before", F.lag("lost", 1, 0).over(by_day))

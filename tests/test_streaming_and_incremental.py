@@ -12,7 +12,7 @@ from shelfwise.horizon import YEAR_2026
 from shelfwise.plans.buckets import BucketTable, UpsertLog
 from shelfwise.plans.incremental import incremental_stock_ledger
 from shelfwise.plans.incremental_allocation import allocate_by_load_date
-from shelfwise.streaming.orders import allocation_stream, daily_demand_stream, order_intake, serve_arrivals
+from shelfwise.streaming.orders import allocation_stream, daily_demand_stream, order_intake, serve_arrivals, supply_by_day
 from tests.tables import D, base_rows, order, po, write_tables
 
 
@@ -174,3 +174,9 @@ def test_stream_allocation_keeps_what_earlier_arrivals_took(spark):
     spark.read.parquet(f"{late}/sales_orders.parquet").write.parquet(f"{tables}/sales_orders_late.parquet")
     assert fills() == {1: 5, 2: 3, 3: 0}
     assert fills() == {1: 5, 2: 3, 3: 0}
+
+
+def test_streamed_supply_has_a_row_only_for_days_on_which_it_grows(spark):
+    tables = write_tables(spark, _two_orders() | {"opening_stock": [(1, 10, 5, D(2025, 12, 31))]})
+    supply = supply_by_day(spark, tables, YEAR_2026).collect()
+    assert sorted((r.order_date, r.supply) for r in supply) == [(D(2026, 1, 1), 5), (D(2026, 1, 9), 13)]
