@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from shelfwise import jobs
 from shelfwise.functions.ids import sequential_ids
 from shelfwise.operators.validation import validate_sales_orders
+from shelfwise.plans.buckets import merge_rows
+from shelfwise.plans.storage import stage_table
 from shelfwise.sources.raw import RawTables
 
 from tests.tables import D, base_rows, order, write_tables
@@ -54,3 +56,15 @@ def test_order_ids_are_held_by_more_tasks_when_the_input_has_more_splits(spark):
         checked = validate_sales_orders(raw.sales_orders.repartition(splits), raw.products, raw.stores, raw.warehouses)
         assert checked.count() == 90
         assert checked.rdd.getNumPartitions() == 8 * splits
+
+
+def test_idle_days_are_added_after_the_last_shuffle_of_the_ledger(spark):
+    plan = _plan(jobs.daily_stock_ledger(spark, write_tables(spark, base_rows())))
+    assert "explode(sequence(" in plan.split("Exchange")[0]
+
+
+def test_merging_stored_rows_sends_no_table_whole_to_every_task(spark):
+    rows = stage_table(spark.range(100), "rows")
+    merged = merge_rows(rows, rows.filter("id < 10"), ["id"])
+    assert merged.count() == 100
+    assert "Broadcast" not in _plan(merged)
