@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,8 +47,12 @@ FEEDBACK_SCHEMA = (
 )
 
 
+# Keys that a task steps through side by side; bounds its memory.
+KEYS_AT_ONCE = 1000
+
+
 def reorder_feedback_ledger(
-    positions: DataFrame,
+    busy_days: DataFrame,
     policy: DataFrame,
     products: DataFrame,
     suppliers: DataFrame,
@@ -63,55 +69,84 @@ def reorder_feedback_ledger(
     The lead time is the product's main supplier's promised lead time.  POs are
     placed at the end of a day, so one with a lead time of 0 arrives the next day.
 
-    This is a true day-by-day recurrence, so each key runs as one pandas
-    group; a group is one row per day of the horizon whatever the order
-    volume, because demand and receipts arrive pre-aggregated per day.
+    This is a true day-by-day recurrence, but keys are independent: each task
+    steps through the days for many keys at once.  A key arrives as one row that
+    lists its ``busy_days`` (see ``ledger.busy_days``), which together span the
+    horizon; the idle days between them are added here.
     """
     lead = products.select("sku_id", "supplier_id").join(
         suppliers.select("supplier_id", "promised_lead_time_days"), "supplier_id", "left"
     ).select("sku_id", F.coalesce("promised_lead_time_days", F.lit(default_lead_days)).cast("int").alias("lead_days"))
-    daily = (
-        positions.select(*KEY, "snapshot_date", "opening_stock", "received_qty", "requested_qty", "in_transit_qty")
-        .join(policy.select(*KEY, "reorder_point", "avg_daily_demand"), KEY, "left")
-        .join(lead, "sku_id", "left")
+    policies = (
+        policy.join(lead, "sku_id", "left")
+        .withColumn("lead_days", F.coalesce("lead_days", F.lit(default_lead_days)))
+        .select(
+            *KEY,
+            "reorder_point",
+            (F.col("reorder_point") + F.ceil(F.col("avg_daily_demand") * (F.col("lead_days") + F.lit(review_days))))
+            .cast("long")
+            .alias("order_up_to"),
+            F.greatest("lead_days", F.lit(1)).alias("lead_days"),
+        )
+    )
+    span = (F.datediff("last_date", "snapshot_date") + 1).alias("span")
+    listed = ("snapshot_date", "span", "received_qty", "requested_qty", "in_transit_qty")
+    days = F.array_sort(F.collect_list(F.struct("snapshot_date", span, *listed[2:])))
+    per_key = (
+        busy_days.groupBy(*KEY)
+        .agg(F.max("opening_stock").alias("opening_stock"), days.alias("days"))
+        .join(policies, KEY)
         .select(
-            *KEY, "snapshot_date", "opening_stock", "received_qty", "requested_qty", "in_transit_qty",
-            F.coalesce("reorder_point", F.lit(0)).alias("reorder_point"),
-            F.coalesce("avg_daily_demand", F.lit(0.0)).alias("avg_daily_demand"),
-            F.coalesce("lead_days", F.lit(default_lead_days)).alias("lead_days"),
-            F.lit(review_days).alias("review_days"),
+            *KEY, "opening_stock", "reorder_point", "order_up_to", "lead_days", *[F.col(f"days.{c}").alias(c) for c in listed]
         )
     )
-    # Defined here so that Spark ships the function itself to the Python
+    # Defined here so that Spark ships the functions themselves to the Python
     # workers, which need not have this package installed.
-    def _run_key(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Day-by-day ledger of one key where reaching the reorder point places a PO."""
-        pdf = pdf.sort_values("snapshot_date")
-        stock = int(pdf["opening_stock"].iloc[0])
-        rop = int(pdf["reorder_point"].iloc[0])
-        lead = int(pdf["lead_days"].iloc[0])
-        up_to = rop + int(-(-float(pdf["avg_daily_demand"].iloc[0]) * (lead + pdf["review_days"].iloc[0]) // 1))
-        arriving: dict[int, int] = {}
-        outstanding = 0
-        rows = []
-        for i, r in enumerate(pdf.itertuples(index=False)):
-            extra = arriving.pop(i, 0)
-            outstanding -= extra
-            stock += int(r.received_qty) + extra
-            fill = min(int(r.requested_qty), max(stock, 0))
-            stock -= fill
-            position = stock + int(r.in_transit_qty) + outstanding
-            placed = 0
-            if position <= rop:
-                placed = max(up_to - position, 0)
-                if placed:
-                    due = i + max(lead, 1)
-                    arriving[due] = arriving.get(due, 0) + placed
-                    outstanding += placed
-            rows.append(
-                (r.sku_id, r.warehouse_id, r.snapshot_date, int(r.requested_qty), int(r.received_qty), extra,
-                 fill, stock, int(r.in_transit_qty) + outstanding, placed)
-            )
-        return pd.DataFrame(rows, columns=[c.split()[0] for c in FEEDBACK_SCHEMA.split(", ")])
-
-    return daily.groupBy(*KEY).applyInPandas(_run_key, FEEDBACK_SCHEMA)
+    def _run_keys(batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Day-by-day ledger of many keys side by side, as arrays of (day, key)."""
+        n_keys = batch.num_rows
+        span = batch["span"].flatten().to_numpy()
+        first = np.cumsum(span) - span
+        n_days = int(span.sum()) // n_keys
+
+        def by_day(flat: np.ndarray) -> np.ndarray:
+            return np.ascontiguousarray(flat.reshape(n_keys, n_days).T)
+
+        def on_first(name: str) -> np.ndarray:
+            flat = np.zeros(n_keys * n_days, dtype=np.int64)
+            flat[first] = batch[name].flatten().to_numpy()
+            return by_day(flat)
+
+        received, requested = on_first("received_qty"), on_first("requested_qty")
+        transit = by_day(np.repeat(batch["in_transit_qty"].flatten().to_numpy(), span))
+        stock, point, up_to, lead_days = (
+            batch[c].to_numpy().astype(np.int64)
+            for c in ("opening_stock", "reorder_point", "order_up_to", "lead_days")
+        )
+        arriving, filled, left, on_order, placed = (np.zeros((n_days, n_keys), dtype=np.int64) for _ in range(5))
+        outstanding = np.zeros(n_keys, dtype=np.int64)
+        for day in range(n_days):
+            outstanding -= arriving[day]
+            stock = stock + received[day] + arriving[day]
+            filled[day] = np.minimum(requested[day], np.maximum(stock, 0))
+            stock = stock - filled[day]
+            position = stock + transit[day] + outstanding
+            placed[day] = np.where(position <= point, np.maximum(up_to - position, 0), 0)
+            outstanding += placed[day]
+            due = day + lead_days
+            inside = np.flatnonzero(due < n_days)
+            arriving[due[inside], inside] += placed[day][inside]
+            left[day], on_order[day] = stock, transit[day] + outstanding
+        columns = [np.repeat(batch[c].to_numpy(), n_days) for c in KEY]
+        columns.append(np.tile(np.datetime64(batch["snapshot_date"].flatten()[0].as_py()) + np.arange(n_days), n_keys))
+        columns += [grid.T.ravel() for grid in (requested, received, arriving, filled, left, on_order, placed)]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
+
+    names = [c.split()[0] for c in FEEDBACK_SCHEMA.split(", ")]
+
+    def _run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, KEYS_AT_ONCE):
+                yield _run_keys(batch.slice(start, KEYS_AT_ONCE))
+
+    return per_key.mapInArrow(_run, FEEDBACK_SCHEMA)
