@@ -7,6 +7,7 @@ import pytest
 from shelfwise import jobs
 from shelfwise.horizon import YEAR_2026
 from shelfwise.plans import pipeline
+from shelfwise.plans.model import InventoryModel
 from shelfwise.streaming.orders import allocation_stream
 
 from tests.tables import D, base_rows, order, po, write_tables
@@ -79,3 +80,10 @@ def test_stream_allocation_gives_out_stock_once(spark):
     tables = write_tables(spark, _rows())
     fills = allocation_stream(spark, tables, tempfile.mkdtemp(prefix="run-", dir="/tmp"), YEAR_2026).collect()
     assert {r.order_id: r.fulfilled_qty for r in fills} == {1: 6, 2: 4, 3: 0}
+
+
+def test_the_stored_ledger_leaves_out_idle_days(spark):
+    model = InventoryModel(spark, write_tables(spark, _rows()), staged=True)
+    # SKU 1 opens and has three order days; SKU 2 opens, orders and receives.
+    assert model.busy_days.count() == 4 + 3
+    assert model.positions.count() == 2 * 365
