@@ -87,3 +87,9 @@ def test_the_stored_ledger_leaves_out_idle_days(spark):
     # SKU 1 opens and has three order days; SKU 2 opens, orders and receives.
     assert model.busy_days.count() == 4 + 3
     assert model.positions.count() == 2 * 365
+
+
+def test_allocation_stores_only_the_order_columns_that_it_needs(spark):
+    model = InventoryModel(spark, write_tables(spark, _rows()))
+    assert model.allocated.count() == 3
+    assert not {"note", "loaded_at"} & set(model.validated_orders.columns)
