@@ -6,6 +6,7 @@ import pytest
 
 from shelfwise import jobs
 from shelfwise.horizon import YEAR_2026
+from shelfwise.operators import logistics
 from shelfwise.plans import pipeline
 from shelfwise.plans.model import InventoryModel
 from shelfwise.streaming.orders import allocation_stream
@@ -93,3 +94,11 @@ def test_allocation_stores_only_the_order_columns_that_it_needs(spark):
     model = InventoryModel(spark, write_tables(spark, _rows()))
     assert model.allocated.count() == 3
     assert not {"note", "loaded_at"} & set(model.validated_orders.columns)
+
+
+def test_date_agreement_allocates_without_joining_orders_again(spark):
+    model = InventoryModel(spark, write_tables(spark, _rows()))
+    shipments = model.shipments_with_plan
+    assert [tuple(r) for r in shipments.select("order_id", "order_day").collect()] == [(1, D(2026, 3, 4))]
+    found = logistics.delivery_date_agreement(shipments)
+    assert [r.mean_gap_days for r in found.collect()] == [-1.0]
