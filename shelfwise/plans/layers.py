@@ -14,13 +14,20 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.sources.raw import RAW_TABLES, table_path
+from shelfwise.sources.raw import RAW_SCHEMAS, RAW_TABLES, table_path
+
+
+def without_repeats(table: str, *key: str) -> str:
+    """SQL for one row per ``key``, as rows that share it are copies; a reader only moves the columns that it uses."""
+    columns = [c if c in key else f"any_value({c}) AS {c}" for c in RAW_SCHEMAS[table].names]
+    return f"SELECT {', '.join(columns)} FROM {{raw}}.{table} GROUP BY {', '.join(key)}"
+
 
 STAGING_VIEWS = {
-    "stg_sales_orders": "SELECT DISTINCT * FROM {raw}.sales_orders",
-    "stg_purchase_orders": "SELECT DISTINCT * FROM {raw}.purchase_orders",
-    "stg_opening_stock": "SELECT DISTINCT * FROM {raw}.opening_stock",
-    "stg_dispatches": "SELECT DISTINCT * FROM {raw}.dispatches",
+    "stg_sales_orders": without_repeats("sales_orders", "order_id"),
+    "stg_purchase_orders": without_repeats("purchase_orders", "po_id"),
+    "stg_opening_stock": without_repeats("opening_stock", "sku_id", "warehouse_id"),
+    "stg_dispatches": without_repeats("dispatches", "order_id"),
     "stg_products": (
         "SELECT sku_id, trim(sku_name) AS sku_name, lower(trim(category)) AS category, supplier_id, unit_cost,"
         " weight_kg, CASE WHEN upper(trim(abc_curve)) IN ('A', 'B', 'C') THEN upper(trim(abc_curve)) END AS abc_curve"

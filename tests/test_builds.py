@@ -96,6 +96,15 @@ def test_allocation_stores_only_the_order_columns_that_it_needs(spark):
     assert not {"note", "loaded_at"} & set(model.validated_orders.columns)
 
 
+def test_counting_a_staging_view_moves_only_its_key(spark):
+    rows = _rows()
+    rows["sales_orders"] *= 2
+    objects = {r.name: r for r in jobs.publish_layers(spark, write_tables(spark, rows)).collect()}
+    assert objects["stg_sales_orders"].row_count == 3 and objects["int_order_lines"].row_count == 3
+    plan = spark.table("staging.stg_sales_orders").groupBy().count()._jdf.queryExecution().optimizedPlan().toString()
+    assert "order_id" in plan and "note" not in plan.split("Relation")[0]
+
+
 def test_date_agreement_allocates_without_joining_orders_again(spark):
     model = InventoryModel(spark, write_tables(spark, _rows()))
     shipments = model.shipments_with_plan
