@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from shelfwise.llm.text import BYTE_CODES, RollingHash, append_columns, mix
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_BYTES = 16 << 20
+KNOWN_BYTES = 32 << 20
 ENTRY_BYTES = 200
 PART_BYTES = 4 << 20
 TEXTS_AT_ONCE = 64
@@ -110,9 +110,12 @@ def merge_bytes(word: bytes, byte_ids: list[int], table: list[dict[int, int]]) -
     """
     n = len(word)
     ids = [byte_ids[b] for b in word]
-    after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-    heap = [r * n + i for i, r in enumerate(map(lambda a, b: table[a].get(b), ids, ids[1:])) if r is not None]
+    pairs = enumerate(zip(ids, ids[1:]))
+    heap = [rank * n + i for i, (a, b) in pairs if (rank := table[a].get(b)) is not None]
+    if not heap:
+        return ids
     heapq.heapify(heap)
+    after, before = list(range(1, n + 1)), list(range(-1, n - 1))
     while heap:
         rank, i = divmod(heapq.heappop(heap), n)
         j = after[i]
@@ -122,13 +125,11 @@ def merge_bytes(word: bytes, byte_ids: list[int], table: list[dict[int, int]]) -
         after[i] = j = after[j]
         if j < n:
             before[j] = i
-            r = table[rank].get(ids[j])
-            if r is not None:
+            if (r := table[rank].get(ids[j])) is not None:
                 heapq.heappush(heap, r * n + i)
-        if before[i] >= 0:
-            r = table[ids[before[i]]].get(rank)
-            if r is not None:
-                heapq.heappush(heap, r * n + before[i])
+        j = before[i]
+        if j >= 0 and (r := table[ids[j]].get(rank)) is not None:
+            heapq.heappush(heap, r * n + j)
     return [i for i in ids if i >= 0]
 
 
@@ -154,22 +155,26 @@ def encode_texts(
         split = regex.compile(split_pattern).findall
         merges = merge_table(tokens)
         byte_ids = [tokens.index(bytes([b])) for b in range(256)]
+        # Words seen lately, and those seen before them: a word in use is not merged again when the oldest are dropped.
         merged: dict[str, bytes] = {}
+        older: dict[str, bytes] = {}
         held = 0
         for (texts,) in rows:
             ids: list[bytes] = []
             for lo in range(0, len(texts), TEXTS_AT_ONCE):
                 words = [split(t or "") for t in texts[lo : lo + TEXTS_AT_ONCE].to_pylist()]
-                new = list(set().union(*words).difference(merged))
+                added = set().union(*words).difference(merged)
+                known = added & older.keys()
+                merged.update((w, older[w]) for w in known)
+                new = list(added - known)
                 raw = [w.encode() for w in new]
                 for w, b, i in zip(new, raw, table.candidates(raw).tolist()):
                     found = [i] if tokens[i] == b else merge_bytes(b, byte_ids, merges)
                     merged[w] = pack(f"<{len(found)}I", *found)
                 ids += [b"".join(map(merged.__getitem__, w)) for w in words]
-                held += ENTRY_BYTES * len(new) + 5 * sum(map(len, raw))
-                if held > KNOWN_BYTES:
-                    merged.clear()
-                    held = 0
+                held += sum(ENTRY_BYTES + 4 * len(w) + len(merged[w]) for w in added)
+                if held > KNOWN_BYTES // 2:
+                    older, merged, held = merged, {}, 0
             made = [pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64())]
             if check:
                 pairs = zip(ids, texts)
