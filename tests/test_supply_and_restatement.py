@@ -10,6 +10,8 @@ from collections import Counter, defaultdict, deque
 import pytest
 
 from shelfwise import jobs
+from shelfwise.functions.ids import earlier_total
+from shelfwise.operators import supply
 
 from tests.tables import D, base_rows, order, po, write_tables
 from tests.test_allocation_properties import _random_rows
@@ -112,6 +114,23 @@ def test_recall_example(spark):
     assert sorted((r.po_id, r.order_id, r.units) for r in found) == [(1, 11, 3), (1, 12, 7), (2, 12, 2)]
 
 
+def test_only_days_with_several_deliveries_have_their_orders_cut_up(spark, monkeypatch):
+    rows = base_rows()
+    rows["opening_stock"] = [(1, 10, 5, D(2025, 12, 31))]
+    rows["purchase_orders"] = [po(1, 1, 10, D(2026, 1, 1), D(2026, 1, 2), D(2026, 1, 2), 10, 10)]
+    rows["sales_orders"] = [order(11, 1, 100, D(2026, 1, 3), 8)] + [order(i, 1, 100, D(2026, 1, 4), 2) for i in (12, 13, 14)]
+    totalled = []
+
+    def counted(df, *args):
+        totalled.append({r.order_id for r in df.collect()} if "order_id" in df.columns else set())
+        return earlier_total(df, *args)
+
+    monkeypatch.setattr(supply, "earlier_total", counted)
+    found = jobs.trace_receipts_to_orders(spark, write_tables(spark, rows)).collect()
+    assert sorted((r.po_id, r.order_id, r.units) for r in found) == [(1, 11, 3), (1, 12, 2), (1, 13, 2), (1, 14, 2)]
+    assert totalled == [{11}, set()]
+
+
 def test_age_of_the_units_left(spark, folder, keys):
     expected = {}
     for k, key in keys.items():
