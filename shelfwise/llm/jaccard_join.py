@@ -6,8 +6,8 @@ overlap of two documents is counted segment by segment and summed per pair.
 
 Which pairs to count follows from the same order: two sets that are similar
 enough share one of their first n-grams.  Documents that hold such an n-gram
-form a bucket.  Each bucket first meets its leaders; after that, only documents
-that are still in different groups are compared.  A bucket of near copies
+form a bucket.  Each document first meets a leader of its buckets, twice; after
+that, only documents that are still in different groups are compared.  A bucket of near copies
 therefore costs about one comparison for each of its documents, not for each
 pair.
 """
@@ -122,6 +122,11 @@ def only_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from held
 
 
+def set_key(grams: np.ndarray) -> int:
+    """What names a set of n-grams: 64 bits, like the n-grams themselves, as a signed number."""
+    return xxhash.xxh3_64_intdigest(grams.tobytes()) - 2**63
+
+
 def parity_marks(grams: np.ndarray) -> list[int]:
     """A bit for each of ``MARK_BITS`` cells: whether it holds an odd number of the set's n-grams.
 
@@ -152,13 +157,31 @@ def may_link(a: str, b: str, percent: int) -> Column:
     )
 
 
-def leader_pairs(buckets: DataFrame, percent: int) -> DataFrame:
-    """Each bucket block's first set beside every other set of the block."""
-    first = buckets.groupBy("gram", "block").agg(F.min(F.struct("set", "size", "place")).alias("first"))
-    both = buckets.alias("b").join(first.select("gram", "block", "first.*").alias("a"), ["gram", "block"])
-    return both.where((F.col("a.set") < F.col("b.set")) & may_link("a", "b", percent)).select(
-        F.col("a.set").alias("a"), F.col("b.set").alias("b")
-    ).distinct()
+def with_groups(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """``buckets`` with the group that each set belongs to so far, as ``root``, and how many others the group has."""
+    others = roots.groupBy("root").agg(F.count("*").alias("others"))
+    members = roots.join(others, "root").select(F.col("node").alias("set"), "root", "others")
+    known = members.union(others.select("root", "root", "others"))
+    return buckets.join(known, "set", "left").withColumns(
+        {"root": F.coalesce("root", "set"), "others": F.coalesce("others", F.lit(0))}
+    )
+
+
+def leader_pairs(grouped: DataFrame, percent: int) -> DataFrame:
+    """Each set beside one leader of another group: of the leaders of its bucket blocks, the one that it meets most often.
+
+    A block is led by a set of its largest group, the one in which the block's
+    n-gram comes first.  Near copies have rare n-grams of their own before
+    those that they share, so most others of the block are similar to this set.
+    """
+    order = F.struct("others", (-F.col("place")).alias("early"), "set")
+    first = grouped.groupBy("gram", "block").agg(F.max_by(F.struct("set", "size", "place", "root"), order).alias("first"))
+    both = grouped.alias("b").join(first.select("gram", "block", "first.*").alias("a"), ["gram", "block"])
+    met = both.where((F.col("a.root") != F.col("b.root")) & may_link("a", "b", percent)).groupBy(
+        F.col("a.set").alias("leader"), F.col("b.set").alias("set")
+    )
+    led = met.agg(F.count("*").alias("n")).groupBy("set").agg(F.max_by("leader", F.struct("n", "leader")).alias("leader"))
+    return led.select(F.least("set", "leader").alias("a"), F.greatest("set", "leader").alias("b")).distinct()
 
 
 def pairs_between_groups(buckets: DataFrame, roots: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
@@ -168,9 +191,7 @@ def pairs_between_groups(buckets: DataFrame, roots: DataFrame, marks: DataFrame,
     the largest group's own sets, which may be a large part of the corpus, stay
     where they are.
     """
-    grouped = buckets.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn(
-        "root", F.coalesce("root", "set")
-    )
+    grouped = with_groups(buckets, roots).drop("others")
     shares = grouped.groupBy("gram", "root").agg(F.count("*").alias("n"))
     mixed = shares.groupBy("gram").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("groups"))
     blocks = buckets.select("gram", "block").distinct().join(mixed.where("groups > 1"), "gram")
@@ -224,16 +245,16 @@ def group_similar(
     def describe(rows: Iterator[list[pa.Array]]) -> Iterator[list[pa.Array]]:
         order, roll, seen = shared_order.value, RollingHash(), set()
         for (texts,) in rows:
-            sets: list[bytes | None] = []
+            sets: list[int | None] = []
             sizes, lengths, marks, grams, places = [], [], [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for block in text_blocks(texts):
                 for hashes in shingle_hashes(block, roll, shingle):
-                    own, often = order.sort(hashes)
+                    own, _ = order.sort(hashes)
                     size = len(own)
-                    sets.append(xxhash.xxh3_128_digest(own.tobytes()) if size else None)
+                    sets.append(set_key(own) if size else None)
                     # One of a task's copies stands for all of them.
                     new = size and sets[-1] not in seen
-                    first = np.flatnonzero(often[: size - (percent * size + 99) // 100 + 1] > LEVEL) if new else places[0]
+                    first = np.arange(size - (percent * size + 99) // 100 + 1) if new else places[0]
                     if len(seen) > SEEN_SETS:
                         seen.clear()
                     seen.add(sets[-1])
@@ -244,7 +265,7 @@ def group_similar(
                     places.append(first)
             ends = pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32))
             yield [
-                pa.array(sets, pa.binary()),
+                pa.array(sets, pa.int64()),
                 pa.array(sizes, pa.int64()),
                 pa.array(marks, pa.list_(pa.int64())),
                 pa.ListArray.from_arrays(ends, pa.array(np.concatenate(grams).view(np.int64))),
@@ -259,13 +280,13 @@ def group_similar(
                 for hashes in shingle_hashes(block, roll, shingle):
                     own, often = order.sort(hashes)
                     cuts = np.searchsorted(order.fragment(own, often), np.arange(1, FRAGMENTS))
-                    sets.append(xxhash.xxh3_128_digest(own.tobytes()))
+                    sets.append(set_key(own))
                     sizes.append(len(own))
                     segments.append([s.view(np.int64) for s in np.split(own, cuts)])
-            yield [pa.array(sets, pa.binary()), pa.array(sizes, pa.int64()), pa.array(segments, pa.list_(pa.list_(pa.int64())))]
+            yield [pa.array(sets, pa.int64()), pa.array(sizes, pa.int64()), pa.array(segments, pa.list_(pa.list_(pa.int64())))]
 
     longs = T.ArrayType(T.LongType())
-    described = T.StructType().add("set", "binary").add("size", "long").add("marks", longs).add("grams", longs).add("places", longs)
+    described = T.StructType().add("set", "long").add("size", "long").add("marks", longs).add("grams", longs).add("places", longs)
     text_key = F.xxhash64("text")
     facts = stored(
         append_columns(docs.withColumn("text_key", text_key), "text", describe, described, keep_text=False), "sets"
@@ -297,12 +318,15 @@ def group_similar(
         keys = stored(keys.select("text_key"), "keys")
         texts = docs.select("text", text_key.alias("text_key")).join(keys, "text_key", "left_semi")
         once = texts.groupBy("text_key").agg(F.first("text").alias("text"))
-        made = T.StructType().add("set", "binary").add("size", "long").add("segments", T.ArrayType(longs))
+        made = T.StructType().add("set", "long").add("size", "long").add("segments", T.ArrayType(longs))
         segments = append_columns(once, "text", cut, made, keep_text=False).select("set", "size", F.posexplode("segments"))
-        segments = stored(segments.toDF("set", "size", "fragment", "grams").dropDuplicates(["set", "fragment"]), "segments")
+        segments = stored(segments.toDF("set", "size", "fragment", "grams"), "segments")
         return stored(similar_pairs(pairs, segments, percent), "links")
 
-    links = linked(leader_pairs(buckets, percent))
+    links = linked(leader_pairs(buckets.withColumns({"root": F.col("set"), "others": F.lit(0)}), percent))
+    roots = connected_components(links)
+    # Groups that grew around different leaders meet the largest one's before all their sets are compared.
+    links = links.union(linked(leader_pairs(with_groups(buckets, roots), percent)))
     roots = connected_components(links)
     links = links.union(linked(pairs_between_groups(buckets, roots, marks, percent)))
     roots = connected_components(links)

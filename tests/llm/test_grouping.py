@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from shelfwise.llm import jaccard_join, queries
-from shelfwise.llm.jaccard_join import group_similar
+from shelfwise.llm.jaccard_join import group_similar, leader_pairs
 from shelfwise.llm.resampling import resample
 from shelfwise.llm.simhash import LOWER
 from shelfwise.llm.vector_clusters import candidates, cluster_vectors, hilbert_keys, nearest
@@ -147,3 +147,12 @@ def test_empty_tables_and_published_columns(spark, tmp_path):
     assert drawn.columns == ["doc_id", "n_features", "weight", "score", "rank"] and drawn.count() == len(odd_documents()) - 1
     row = queries.vector_clusters(spark, str(tmp_path)).where("vec_id = 0").first()
     assert (row.distance, row.cluster_inertia) == (0, 0) and len(row.centroid_sha256) == 64
+
+
+def test_a_set_meets_one_leader_however_many_buckets_it_is_in(spark):
+    # Bucket g lacks set g, and its n-gram comes first in set g + 1.
+    rows = [(g, 0, s, (s - g) % 6, 100, s, 0) for g in range(6) for s in range(6) if s != g]
+    buckets = spark.createDataFrame(rows, "gram long, block long, set long, place long, size long, root long, others long")
+    pairs = leader_pairs(buckets, 80).collect()
+    assert {s for pair in pairs for s in pair} == set(range(6))
+    assert len(pairs) <= 6
